@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _clamp(r: Column, lo: float, hi: float) -> Column:
+    # least/greatest skip nulls, so an undefined value must stay null explicitly.
+    return F.when(r.isNotNull(), F.greatest(F.lit(lo), F.least(F.lit(hi), r)))
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation of columns ``x`` and ``y``; 0.0 when undefined.
 
@@ -18,7 +23,7 @@ def pearson(x: str, y: str) -> Column:
     sxx = F.regr_sxx(F.col(y), F.col(x))
     syy = F.regr_syy(F.col(y), F.col(x))
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.coalesce(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)), F.lit(0.0))
+    return F.coalesce(_clamp(r, -1.0, 1.0), F.lit(0.0))
 
 
 def ols(x: str, y: str) -> dict[str, Column]:
@@ -32,5 +37,5 @@ def ols(x: str, y: str) -> dict[str, Column]:
     syy = F.regr_syy(F.col(y), F.col(x))
     slope = F.try_divide(sxy, sxx)
     intercept = F.regr_avgy(F.col(y), F.col(x)) - slope * F.regr_avgx(F.col(y), F.col(x))
-    r2 = F.least(F.lit(1.0), F.try_divide(sxy * sxy, sxx * syy))
+    r2 = _clamp(F.try_divide(sxy * sxy, sxx * syy), 0.0, 1.0)
     return {"slope": slope, "intercept": intercept, "r2": r2}
