@@ -109,17 +109,10 @@ def clean_lyft_pickups(raw: DataFrame) -> DataFrame:
     return _clean_rides(raw, "lyft", "time_of_trip", "start_lat", "start_lng", LYFT_TIME_FORMATS)
 
 
-def clean_permits(raw: DataFrame) -> DataFrame:
-    """Distinct raw permit lines, typed, with the event's first place as address.
-
-    Exact repeats of a raw line (all columns, null equal to null) count once.
-    Lines that fail are dropped before the de-duplicating shuffle, which is
-    equivalent because the checks depend on the line alone, and the shuffle then
-    carries only lines that are kept.
-    """
-    raw_cols = raw.columns
+def checked_permits(raw: DataFrame) -> DataFrame:
+    """Raw permit lines that pass the checks, with the parsed columns beside them."""
     parsed = raw.select(
-        *raw_cols,
+        *raw.columns,
         F.col("event_id").alias("_permit_id"),
         strip_text(F.col("event_type")).alias("_kind"),
         parse_wallclock(F.col("start_date_time"), PERMIT_TIME_FORMATS).alias("_start_ts"),
@@ -127,9 +120,24 @@ def clean_permits(raw: DataFrame) -> DataFrame:
         normalise_address(F.col("event_location")).alias("_address"),
         strip_text(F.col("event_borough")).alias("_borough"),
     )
-    kept = parsed.where(F.col("_start_ts").isNotNull() & F.col("_end_ts").isNotNull()
+    return parsed.where(F.col("_start_ts").isNotNull() & F.col("_end_ts").isNotNull()
                         & F.col("_address").isNotNull())
-    return kept.dropDuplicates(raw_cols).select(*[F.col("_" + c).alias(c) for c in PERMIT_COLUMNS])
+
+
+def permit_output(checked: DataFrame) -> DataFrame:
+    """The cleaned permit columns of checked lines."""
+    return checked.select(*[F.col("_" + c).alias(c) for c in PERMIT_COLUMNS])
+
+
+def clean_permits(raw: DataFrame) -> DataFrame:
+    """Distinct raw permit lines, typed, with the event's first place as address.
+
+    Exact repeats of a raw line (all columns, null equal to null) count once.
+    Lines that fail are dropped before the de-duplicating shuffle, which is
+    equivalent because the checks depend on the line alone, and the shuffle then
+    carries only lines that are kept.
+    """
+    return permit_output(checked_permits(raw).dropDuplicates(raw.columns))
 
 
 def clean_licences(raw: DataFrame) -> DataFrame:

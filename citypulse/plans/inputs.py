@@ -18,10 +18,19 @@ from citypulse.sources.tables import read_raw
 class Inputs:
     """Raw tables under ``base`` and everything derived from them."""
 
-    def __init__(self, spark: SparkSession, base: str, tables: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base: str, tables: dict[str, DataFrame] | None = None,
+                 cleaned: dict[str, DataFrame] | None = None):
+        """``tables`` replaces raw tables and ``cleaned`` replaces cleaned or derived ones.
+
+        A stage that reads what an earlier stage wrote passes those tables in
+        ``cleaned`` under the attribute names below (``trips``, ``permits``,
+        ``address_zip_map`` ...), so nothing is recomputed from raw input.
+        """
         self.spark = spark
         self.base = base
         self._tables = dict(tables or {})
+        for name, df in (cleaned or {}).items():
+            self.__dict__[name] = df
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
