@@ -5,7 +5,7 @@ its row instead of failing the job, and every cleaner is one narrow projection
 and filter (the permit cleaner alone shuffles, to drop repeated raw lines).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.constants import (
@@ -39,9 +39,21 @@ from citypulse.schemas import (
 )
 
 
+def parsed_once(*named: Column) -> Column:
+    """Columns computed once per row, even when later filters test them.
+
+    Filters are normally pushed below projections with the projected expressions
+    substituted in, so each parse would run once per test that reads it. Emitting
+    the values through a one-element ``inline`` keeps them behind a generator that
+    filters on its outputs cannot pass.
+    """
+    return F.inline(F.array(F.struct(*named)))
+
+
 def _in_years(ts, years):
     lo, hi = years
-    return F.year(ts).between(lo, hi)
+    # One membership test, so the parsed time is referenced once by the check.
+    return F.year(ts).isin(list(range(lo, hi + 1)))
 
 
 def checked_trips(raw: DataFrame, years=TRIP_YEARS) -> DataFrame:
@@ -49,15 +61,14 @@ def checked_trips(raw: DataFrame, years=TRIP_YEARS) -> DataFrame:
 
     ``reason`` names the first check a line fails and is null for a kept line.
     """
-    parsed = raw.select(
-        *[F.col(c) for c in TAXI_RAW.names],
+    parsed = raw.select(*[F.col(c) for c in TAXI_RAW.names], parsed_once(
         parse_int(F.col("vendor_id")).alias("_vendor_id"),
         parse_wallclock(F.col("pickup_datetime"), TAXI_TIME_FORMATS).alias("_pickup_ts"),
         parse_wallclock(F.col("dropoff_datetime"), TAXI_TIME_FORMATS).alias("_dropoff_ts"),
         parse_int(F.col("passenger_count")).alias("_passengers"),
         parse_int(F.col("pu_location_id")).alias("_pu_zone"),
         parse_int(F.col("do_location_id")).alias("_do_zone"),
-    )
+    ))
     reason = (
         F.when(F.col("_vendor_id").isNull(), "bad vendor_id")
         .when(F.col("_pickup_ts").isNull(), "bad pickup_datetime")
@@ -89,12 +100,12 @@ def taxi_rejects(raw: DataFrame, years=TRIP_YEARS) -> DataFrame:
 
 def _clean_rides(raw: DataFrame, provider: str, time_col: str, lat_col: str, lon_col: str,
                  layouts) -> DataFrame:
-    rides = raw.select(
+    rides = raw.select(parsed_once(
         F.lit(provider).alias("provider"),
         parse_wallclock(strip_text(F.col(time_col)), layouts).alias("pickup_ts"),
         parse_decimal(strip_text(F.col(lat_col))).alias("lat"),
         parse_decimal(strip_text(F.col(lon_col))).alias("lon"),
-    )
+    ))
     return rides.where(F.col("pickup_ts").isNotNull() & F.col("lat").isNotNull()
                        & F.col("lon").isNotNull()).select(*RIDE_COLUMNS)
 

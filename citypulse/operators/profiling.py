@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MONTH_NAME = F.upper(F.date_format(F.col("_t"), "MMMM"))
+
+
+def _month_name(c: str):
+    """Upper-case English month name of a time column."""
+    return F.upper(F.date_format(F.col(c), "MMMM"))
 
 
 def column_rows(dataset: str, metric: str, columns) -> DataFrame | list:
@@ -20,7 +24,7 @@ def month_histogram(df: DataFrame, dataset: str, cols) -> DataFrame:
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("timestamp_ntz").alias("t")) for c in cols
     ])).alias("m")).select(F.col("m.c").alias("_c"), F.col("m.t").alias("_t")).where(F.col("_t").isNotNull())
-    return stacked.groupBy("_c", _MONTH_NAME.alias("_m")).agg(F.count(F.lit(1)).alias("value")).select(
+    return stacked.groupBy("_c", _month_name("_t").alias("_m")).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit(dataset).alias("dataset"), F.lit("month").alias("metric"),
         F.concat("_c", F.lit(":"), "_m").alias("key"), "value")
 

@@ -113,12 +113,16 @@ def locate_points(points: DataFrame, shapes: DataFrame, key: str, x: str, y: str
     return out.select(*cols)
 
 
-@pandas_udf("double")
-def _overlap_fraction(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
+def _overlap_batch(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
     return pd.Series([polygon_overlap_fraction(a1, a2, b1, b2) for a1, a2, b1, b2 in zip(ax, ay, bx, by)],
                      dtype="float64")
 
 
+def _overlap_fraction(*cols: str) -> Column:
+    """Arrow-batched overlap fraction of candidate shape pairs."""
+    return pandas_udf(_overlap_batch, "double")(*cols)
+
+
 def _coords(rings: Column, axis: str) -> Column:
     return F.transform(rings, lambda r: F.transform(r, lambda p: p[axis]))
 

@@ -10,9 +10,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Raw tables whose rows need per-row parsing work; shape tables are small and fixed.
+ROW_TABLES = {"taxi_trips", "uber_pickups", "lyft_pickups", "flights", "permits", "licences", "geocode_replies"}
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read raw table ``name`` with its declared schema; columns are bound by name."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base, name))
+    """Read raw table ``name`` with its declared schema; columns are bound by name.
+
+    A row table whose files give fewer input splits than the cluster has cores
+    (a small input, such as one file of one row group) is spread round-robin over
+    all cores so its parsing runs in parallel. Large inputs already have at least
+    as many splits as cores and are never reshuffled.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base, name))
+    if name in ROW_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_text(spark: SparkSession, glob: str) -> DataFrame:
