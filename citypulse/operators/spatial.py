@@ -162,19 +162,31 @@ def zones_to_zip(zones: DataFrame, zips: DataFrame, cell: float = DEFAULT_CELL)
                       _coords(F.col("rings"), "y").alias("ay"))
     pr = zips.select(F.col("object_id").alias("zip_obj"), _coords(F.col("rings"), "x").alias("bx"),
                      _coords(F.col("rings"), "y").alias("by"))
+    # The pair table is small, so adaptive execution would pack it into one task;
+    # an explicit partition count keeps the exact area work spread over all cores.
+    spread = zones.sparkSession.sparkContext.defaultParallelism * 2
     scored = (pairs.join(zr, "zone_obj").join(pr, "zip_obj")
+              .repartition(spread, "zone_obj", "zip_obj")
               .withColumn("frac", _overlap_fraction("ax", "ay", "bx", "by")))
     candidates = (scored.where(F.col("frac") > MIN_OVERLAP_FRACTION)
                   .groupBy("location_id").agg(F.array_sort(F.collect_set("zipcode")).alias("cands")))
-    centroids = area_centroids(zones, "location_id").withColumnRenamed("key", "location_id")
-    holders = locate_points(centroids, zips, "zipcode", "cx", "cy", cell, keep_keys=True)
+    # ZIP pieces containing the zone's centroid: the centroid's grid cell is joined
+    # to the pieces' cells, then tested against that piece's rings.
+    centroids = (area_centroids(zones, "location_id").withColumnRenamed("key", "location_id")
+                 .withColumn("cx_cell", F.floor(F.col("cx") / cell)).withColumn("cy_cell", F.floor(F.col("cy") / cell)))
+    cx, cy = F.col("cx"), F.col("cy")
+    piece_cells = pc.select("zipcode", "zip_obj", F.col("cx").alias("cx_cell"), F.col("cy").alias("cy_cell"))
+    tested = (centroids.join(piece_cells, ["cx_cell", "cy_cell"])
+              .join(zips.select(F.col("object_id").alias("zip_obj"), "rings"), "zip_obj")
+              .where(inside_edges(ring_edges(F.get(F.col("rings"), 0)), cx, cy)
+                     & ~F.exists(F.slice(F.col("rings"), 2, 1 << 30), lambda r: inside_edges(ring_edges(r), cx, cy))))
+    holders = tested.groupBy("location_id").agg(F.collect_set("zipcode").alias("match_keys"))
     attrs = zones.groupBy("location_id").agg(F.first("zone").alias("zone"), F.first("borough").alias("borough"))
-    j = (attrs.join(candidates, "location_id", "left")
-         .join(holders.select("location_id", "match_keys"), "location_id", "left"))
-    inside = F.array_intersect(F.coalesce("cands", F.array().cast("array<string>")),
-                               F.coalesce("match_keys", F.array().cast("array<string>")))
+    j = attrs.join(candidates, "location_id", "left").join(holders, "location_id", "left")
+    inside = F.array_sort(F.array_intersect(F.coalesce("cands", F.array().cast("array<string>")),
+                                            F.coalesce("match_keys", F.array().cast("array<string>"))))
     return j.select(
         "location_id", "zone", "borough",
-        F.coalesce(F.get(F.array_sort(inside), 0), F.get(F.col("cands"), 0)).alias("zip"),
+        F.coalesce(F.get(inside, 0), F.get(F.col("cands"), 0)).alias("zip"),
         F.coalesce(F.size("cands"), F.lit(0)).cast("int").alias("match_count"),
     )
