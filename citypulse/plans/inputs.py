@@ -13,6 +13,7 @@ from citypulse.constants import DEFAULT_YEAR
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning, geocoding, series, spatial, zips
 from citypulse.sources.tables import read_raw
+from citypulse.sources.workspace import materialize
 
 
 class Inputs:
@@ -218,6 +219,8 @@ class Inputs:
     def _series(self, left: str, left_name: str, how: str) -> DataFrame:
         d = self.daily_zip_counts
         j = series.joined_series(series.detail(d, left, left_name), series.detail(d, "taxi", "pickups"), how)
+        # The series is read twice (rows and whole-series moments): compute it once.
+        j = materialize(j)
         return series.with_zscores(j, [left_name, "pickups"]).select(
             "day", "zip", left_name, "pickups", left_name + "_z", "pickups_z")
 

@@ -3,7 +3,7 @@
 Each stage writes its outputs as Parquet tables (a rerun replaces them) and
 returns a small DataFrame of row counts read back from what it wrote. Counts
 enter as scalar subqueries over the written tables, so nothing passes through
-the driver but the final handful of numbers.
+Spark's driver but the final handful of numbers.
 """
 
 import uuid

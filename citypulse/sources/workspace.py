@@ -34,3 +34,17 @@ def job_dir(spark: SparkSession, job: str, inputs: str) -> str:
     tag = re.sub(r"[^0-9A-Za-z.]+", "_", inputs.rstrip("/").rsplit("/", 1)[-1])[-40:]
     digest = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:10]
     return f"{shared_dir(spark)}/citypulse/{job}/{tag}-{digest}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small derived tables that several parts of one plan read (a
+    dimension joined twice, a series whose moments are also needed), so they
+    are not recomputed per use. Files go to the reliable checkpoint folder, so
+    the loss of an executor does not lose them.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
