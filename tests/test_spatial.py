@@ -105,3 +105,37 @@ def test_zones_to_zip(spark):
     assert got[2] == ("B", 2)       # the centroid (2.4, 1.5) lies in B
     assert got[3] == (None, 0)      # touches B along an edge only
     assert got[4] == ("A", 2)       # the centroid of both pieces, (1.89, 0.87), lies in A
+
+
+def test_zones_to_zip_on_real_shapes_by_sampling(spark, sf001):
+    """Points sampled inside a zone that fall in a ZIP area prove a positive overlap."""
+    from pyspark.sql import functions as F
+
+    zones = spark.read.parquet(f"{sf001}/taxi_zones.parquet")
+    zips = spark.read.parquet(f"{sf001}/zip_areas.parquet")
+    resolved = {r.location_id: (r.zip, r.match_count) for r in spatial.zones_to_zip(zones, zips).collect()}
+    cands = spatial.zones_to_zip(zones, zips)
+    assert len(resolved) == zones.select("location_id").distinct().count()
+    boxes = zones.select(
+        "location_id",
+        F.array_min(F.transform(F.get("rings", 0), lambda p: p.x)).alias("x0"),
+        F.array_max(F.transform(F.get("rings", 0), lambda p: p.x)).alias("x1"),
+        F.array_min(F.transform(F.get("rings", 0), lambda p: p.y)).alias("y0"),
+        F.array_max(F.transform(F.get("rings", 0), lambda p: p.y)).alias("y1"))
+    cells = boxes.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(15 * 15 - 1))))
+    grid = cells.withColumn("i", F.col("k") % 15).withColumn("j", (F.col("k") / 15).cast("int"))
+    pts = grid.select(
+        "location_id",
+        (F.col("x0") + (F.col("x1") - F.col("x0")) * (F.col("i") + 0.37) / 15).alias("lon"),
+        (F.col("y0") + (F.col("y1") - F.col("y0")) * (F.col("j") + 0.61) / 15).alias("lat"))
+    in_zone = spatial.locate_points(pts, zones, "location_id", "lon", "lat").where(
+        F.col("match") == F.col("location_id")).drop("match", "match_count")
+    hits = spatial.locate_points(in_zone, zips, "zipcode", "lon", "lat").where(F.col("match").isNotNull())
+    seen = {}
+    for r in hits.select("location_id", "match").distinct().collect():
+        seen.setdefault(r.location_id, set()).add(r.match)
+    lists = {r.location_id: r for r in cands.collect()}
+    for loc, zs in seen.items():
+        assert lists[loc].match_count >= len(zs), loc
+        assert resolved[loc][0] is not None
+    assert sum(1 for v in resolved.values() if v[1] == 0) < len(resolved) / 4

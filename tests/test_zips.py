@@ -54,3 +54,19 @@ def test_top_pickup_zips(spark, sf001):
     assert [r.position for r in top] == list(range(1, len(top) + 1)) and len(top) <= 20
     keys = [(-r.pickups, r.zip) for r in top]
     assert keys == sorted(keys)
+
+
+def test_series_zscores_are_standardised(spark, sf001):
+    for name, col in (("permit_trip_series", "permits"), ("permit_trip_series_outer", "permits")):
+        s = getattr(catalog, name)(spark, sf001)
+        for c in (col, "pickups"):
+            m = s.agg(F.avg(c + "_z").alias("m"), F.stddev_samp(c + "_z").alias("sd"),
+                      F.count(c).alias("n"), F.count(c + "_z").alias("nz")).first()
+            assert m.n == m.nz
+            if m.n > 1:
+                assert abs(m.m) < 1e-9 and abs(m.sd - 1.0) < 1e-9
+    outer = catalog.permit_trip_series_outer(spark, sf001)
+    inner = catalog.permit_trip_series(spark, sf001)
+    both = outer.where(F.col("permits").isNotNull() & F.col("pickups").isNotNull())
+    assert both.count() == inner.count()
+    assert outer.where(F.col("zip").isNull()).count() == 0
