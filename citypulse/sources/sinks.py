@@ -18,9 +18,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _csv(writer):
+    # Text is written as it is: no trimming of surrounding spaces.
+    return (writer.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_csv_parts(df: DataFrame, path: str) -> None:
     """One headered CSV file per partition, written in parallel."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    _csv(df.write.mode("overwrite")).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
@@ -32,7 +38,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
     one = df.coalesce(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    one.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    _csv(one.write.mode("overwrite")).csv(path)
 
 
 def write_lines(df: DataFrame, path: str) -> None:

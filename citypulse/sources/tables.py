@@ -43,3 +43,39 @@ def read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with names from the header and every value as text."""
     return spark.read.option("header", True).option("escape", '"').csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Headered CSV files of raw table ``name`` bound to its declared schema.
+
+    Each file's own header line is skipped; a header repeated inside a file stays a
+    row and fails the cleaners' checks like any malformed line. Quoted fields may
+    hold commas, and a doubled quote inside them is a literal quote.
+    """
+    return (spark.read.schema(RAW_SCHEMAS[name]).option("header", True).option("escape", '"')
+            .option("mode", "PERMISSIVE").csv(path))
+
+
+def csv_to_raw_tables(spark: SparkSession, csv_dir: str, out_dir: str, names=None) -> list[str]:
+    """Convert folders of raw CSV files (``<csv_dir>/<name>/``) into the Parquet layout jobs read."""
+    done = []
+    for name in names or [n for n in RAW_SCHEMAS if n not in ("zip_areas", "taxi_zones")]:
+        read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{name}", name).write.mode("overwrite").parquet(
+            table_path(out_dir, name))
+        done.append(name)
+    return done
+
+
+def lines_to_table(lines: DataFrame, schema, header_first_field: str | None = None) -> DataFrame:
+    """Comma-separated text lines (column ``value``) to typed columns.
+
+    Lines whose first field equals ``header_first_field`` (repeated headers) are
+    dropped; fields are split on commas outside double quotes.
+    """
+    from pyspark.sql import functions as F
+
+    kept = lines
+    if header_first_field is not None:
+        kept = kept.where(F.substring_index(F.col("value"), ",", 1) != header_first_field)
+    parsed = kept.select(F.from_csv(F.col("value"), schema.simpleString(), {"escape": '"'}).alias("r"))
+    return parsed.select("r.*")
