@@ -61,13 +61,19 @@ def checked_trips(raw: DataFrame, years=TRIP_YEARS) -> DataFrame:
 
     ``reason`` names the first check a line fails and is null for a kept line.
     """
-    parsed = raw.select(*[F.col(c) for c in TAXI_RAW.names], parsed_once(
+    # Integer fields are cheap and parsed in a plain projection; filters on them
+    # (a zone, say) are pushed below the time parsing, so only rows that pass
+    # reach it. The times are parsed once, behind the generator.
+    ints = raw.select(
+        *[F.col(c) for c in TAXI_RAW.names],
         parse_int(F.col("vendor_id")).alias("_vendor_id"),
-        parse_wallclock(F.col("pickup_datetime"), TAXI_TIME_FORMATS).alias("_pickup_ts"),
-        parse_wallclock(F.col("dropoff_datetime"), TAXI_TIME_FORMATS).alias("_dropoff_ts"),
         parse_int(F.col("passenger_count")).alias("_passengers"),
         parse_int(F.col("pu_location_id")).alias("_pu_zone"),
         parse_int(F.col("do_location_id")).alias("_do_zone"),
+    )
+    parsed = ints.select("*", parsed_once(
+        parse_wallclock(F.col("pickup_datetime"), TAXI_TIME_FORMATS).alias("_pickup_ts"),
+        parse_wallclock(F.col("dropoff_datetime"), TAXI_TIME_FORMATS).alias("_dropoff_ts"),
     ))
     reason = (
         F.when(F.col("_vendor_id").isNull(), "bad vendor_id")
