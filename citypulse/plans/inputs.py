@@ -13,7 +13,7 @@ from citypulse.constants import DEFAULT_YEAR
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning, geocoding, series, spatial, zips
 from citypulse.sources.tables import read_raw
-from citypulse.sources.workspace import materialize
+from citypulse.sources.workspace import materialize, stored_dimension
 
 
 class Inputs:
@@ -130,7 +130,10 @@ class Inputs:
 
     @cached_property
     def zones_to_zip(self) -> DataFrame:
-        return spatial.zones_to_zip(self.taxi_zones, self.zip_areas)
+        # Fixed-size shape work that every trip-to-ZIP report needs: stored per content
+        # of the two shape tables and reused until either changes.
+        return stored_dimension(self.spark, "zones_to_zip", [self.taxi_zones, self.zip_areas],
+                                lambda: spatial.zones_to_zip(self.taxi_zones, self.zip_areas))
 
     @cached_property
     def zone_dim(self) -> DataFrame:

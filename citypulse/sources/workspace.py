@@ -48,3 +48,31 @@ def materialize(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def fingerprint(*tables) -> str:
+    """Content key of small tables: row count and sum of row hashes of each."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for df in tables:
+        r = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+        parts.append(f"{r['n']}:{r['h']}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def stored_dimension(spark: SparkSession, name: str, sources, build):
+    """A small derived table built once per content of its ``sources`` and reused.
+
+    The table lives in the shared folder under a key computed from the sources'
+    contents, so any change to them builds a new table. A build that stopped
+    before committing leaves no success marker and is simply redone.
+    """
+    path = f"{shared_dir(spark)}/citypulse/dimensions/{name}-{fingerprint(*sources)}"
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return spark.read.parquet(path)
+    except Exception:
+        build().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
