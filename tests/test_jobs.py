@@ -119,3 +119,45 @@ def test_stream_dedup_permits(spark, sf001, scratch):
                                     pattern="part-*.parquet")
     ok, msg = same_rows(rows(out), rows(catalog.clean_permits(spark, sf001)))
     assert ok, msg
+
+
+def test_stage_outputs_equal_reports(spark, sf001, scratch):
+    clean_dir, analysis_dir, compare_dir = f"{scratch}/c", f"{scratch}/a", f"{scratch}/m"
+    stages.run_cleaning(spark, sf001, clean_dir, with_address_map=True).collect()
+    counts = {r.output: r.rows for r in stages.run_analysis(spark, sf001, clean_dir, analysis_dir).collect()}
+    assert set(counts) == set(stages.ANALYTICS_OUTPUTS)
+    for name in ("airport_pickups_daily", "flight_departures_daily", "pickups_vs_active_licences"):
+        ok, msg = same_rows(rows(spark.read.parquet(f"{analysis_dir}/{name}")), rows(getattr(catalog, name)(spark, sf001)))
+        assert ok, (name, msg)
+        assert any(f.endswith(".csv") for f in os.listdir(f"{analysis_dir}/csv/{name}"))
+    stored = spark.read.parquet(f"{analysis_dir}/counts_by_zip").select("dataset", "zip", "n")
+    ok, msg = same_rows(rows(stored), rows(catalog.counts_by_zip(spark, sf001)))
+    assert ok, msg
+    assert sorted(os.listdir(f"{analysis_dir}/enrich_rides_with_zips"))[-2:] == ["provider=lyft", "provider=uber"]
+    cmp = {r.output: r.rows for r in stages.run_comparison_stage(spark, clean_dir, analysis_dir, compare_dir).collect()}
+    assert cmp["correlation_report"] == 48
+    ok, msg = same_rows(rows(spark.read.parquet(f"{compare_dir}/correlation_report")),
+                        rows(catalog.correlation_report(spark, sf001)))
+    assert ok, msg
+    ok, msg = same_rows(rows(spark.read.parquet(f"{compare_dir}/permits_vs_pickups_in_year")),
+                        rows(catalog.permits_vs_pickups_in_year(spark, sf001)))
+    assert ok, msg
+    for d in ("pickup_trips", "pickup_passengers", "dropoff_trips", "dropoff_passengers"):
+        files = [f for f in os.listdir(f"{compare_dir}/csv/{d}") if f.endswith(".csv")]
+        assert len(files) == 1
+        lines = open(os.path.join(f"{compare_dir}/csv/{d}", files[0])).read().splitlines()
+        assert lines[0] == "month,EWR,JFK,LGA" and len(lines) == 13
+
+
+def test_profile_report(spark, sf001, scratch):
+    clean_dir = f"{scratch}/c"
+    counts = {r.dataset: (r.rows_in, r.rows_out) for r in stages.run_cleaning(spark, sf001, clean_dir).collect()}
+    report = stages.run_profile(spark, sf001, clean_dir, f"{scratch}/p")
+    got = {(r.dataset, r.metric, r.key): r.value for r in report.collect()}
+    for d, (rows_in, rows_out) in counts.items():
+        assert got[(d, "rows_raw", "")] == rows_in and got[(d, "rows_clean", "")] == rows_out
+    assert got[("taxi", "column_raw", "vendor_id")] == 0 and got[("taxi", "column_clean", "do_zone")] == 5
+    months = {k: v for (d, m, k), v in got.items() if d == "taxi" and m == "month" and k.startswith("pickup_ts:")}
+    assert sum(months.values()) == counts["taxi"][1] and "pickup_ts:JANUARY" in months
+    zips = sum(v for (d, m, _), v in got.items() if d == "licences" and m == "zip")
+    assert zips == counts["licences"][1]
