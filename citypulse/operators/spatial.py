@@ -72,12 +72,18 @@ def shape_index(shapes: DataFrame, key: str, cell: float = DEFAULT_CELL) -> Data
         "key", "minx", "maxx", "miny", "maxy", "shell", "holes")).alias("cands"))
 
 
-def _sized(index: DataFrame, max_edges: int) -> DataFrame:
-    """Broadcast the index only when its edge count is within ``max_edges``."""
-    n = index.select(F.sum(F.aggregate("cands", F.lit(0).cast("long"), lambda acc, c: acc + F.size(c["shell"])
-                                       + F.aggregate(c["holes"], F.lit(0).cast("long"),
-                                                     lambda a2, h: a2 + F.size(h))))).first()[0]
-    return F.broadcast(index) if (n or 0) <= max_edges else index
+def index_edge_bound(shapes: DataFrame, cell: float = DEFAULT_CELL) -> int:
+    """Upper bound on the edge entries of ``shape_index(shapes)``.
+
+    Each shape row contributes at most its vertex count once per grid cell of its
+    bounding box, so the bound needs one small aggregate over the shapes only.
+    """
+    outer = F.get(F.col("rings"), 0)
+    xs, ys = F.transform(outer, lambda p: p["x"]), F.transform(outer, lambda p: p["y"])
+    cells = ((F.floor(F.array_max(xs) / cell) - F.floor(F.array_min(xs) / cell) + 1)
+             * (F.floor(F.array_max(ys) / cell) - F.floor(F.array_min(ys) / cell) + 1))
+    vertices = F.aggregate("rings", F.lit(0).cast("long"), lambda acc, r: acc + F.size(r))
+    return shapes.select(F.sum(cells * vertices)).first()[0] or 0
 
 
 def locate_points(points: DataFrame, shapes: DataFrame, key: str, x: str, y: str,
@@ -90,8 +96,9 @@ def locate_points(points: DataFrame, shapes: DataFrame, key: str, x: str, y: str
     Beyond the broadcast bound the index is joined by a shuffle on the cell key;
     adaptive execution then splits cells that hold many points.
     """
-    index = _sized(shape_index(shapes, key, cell), max_broadcast_edges)
-    index = index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
+    index = shape_index(shapes, key, cell).withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
+    if index_edge_bound(shapes, cell) <= max_broadcast_edges:
+        index = F.broadcast(index)
     p = (points.withColumn("_cx", F.floor(F.col(x) / cell))
          .withColumn("_cy", F.floor(F.col(y) / cell)))
     px, py = F.col(x), F.col(y)

@@ -139,3 +139,13 @@ def test_zones_to_zip_on_real_shapes_by_sampling(spark, sf001):
         assert lists[loc].match_count >= len(zs), loc
         assert resolved[loc][0] is not None
     assert sum(1 for v in resolved.values() if v[1] == 0) < len(resolved) / 4
+
+
+def test_shuffled_index_matches_broadcast(spark, sf001):
+    from citypulse.operators import cleaning
+    pts = cleaning.clean_uber_pickups(spark.read.parquet(f"{sf001}/uber_pickups.parquet"))
+    zips = spark.read.parquet(f"{sf001}/zip_areas.parquet")
+    small = spatial.locate_points(pts, zips, "zipcode", "lon", "lat")
+    big = spatial.locate_points(pts, zips, "zipcode", "lon", "lat", max_broadcast_edges=0)
+    assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, big.collect()), key=repr)
+    assert spatial.index_edge_bound(zips) > 0
