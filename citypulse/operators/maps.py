@@ -37,3 +37,25 @@ def zone_activity(zones: DataFrame, pickups_paired: DataFrame, dropoffs_paired:
     return (attrs.join(shapes, "location_id").join(pu, "location_id", "left").join(do, "location_id", "left")
             .select("location_id", "zone", "borough", "parts", "pickup_trips", "arrival_flights",
                     "dropoff_trips", "departure_flights"))
+
+
+def airport_zone_totals(zones: DataFrame, pickups_paired: DataFrame, dropoffs_paired: DataFrame) -> DataFrame:
+    """Per airport zone: its borough, its name when all its shape rows agree, and the
+    trips, passengers and flights of both directions summed over all paired days.
+
+    Each direction is summed to one row per zone before the join, so neither side
+    multiplies the other.
+    """
+    names = zones.groupBy("location_id").agg(
+        F.when(F.min("zone") == F.max("zone"), F.min("zone")).alias("zone"),
+        F.when(F.min("borough") == F.max("borough"), F.min("borough")).alias("borough"))
+    pu = pickups_paired.groupBy(F.col("zone").alias("location_id")).agg(
+        F.sum("trips").alias("pickup_trips"), F.sum("passengers").alias("pickup_passengers"),
+        F.sum("flights").alias("arrival_flights"))
+    do = dropoffs_paired.groupBy(F.col("zone").alias("location_id")).agg(
+        F.sum("trips").alias("dropoff_trips"), F.sum("passengers").alias("dropoff_passengers"),
+        F.sum("flights").alias("departure_flights"))
+    sides = pu.join(do, "location_id", "full")
+    return sides.join(names, "location_id", "left").select(
+        "location_id", "zone", "borough", "pickup_trips", "pickup_passengers", "arrival_flights",
+        "dropoff_trips", "dropoff_passengers", "departure_flights")

@@ -254,6 +254,12 @@ def zone_airport_activity(spark: SparkSession, base: str) -> DataFrame:
     return maps.zone_activity(i.taxi_zones, i.pickups_vs_arrivals, i.dropoffs_vs_departures)
 
 
+def airport_zone_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Airport zones with their borough, name and summed airport-day figures."""
+    i = _in(spark, base)
+    return maps.airport_zone_totals(i.taxi_zones, i.pickups_vs_arrivals, i.dropoffs_vs_departures)
+
+
 # estimates
 def approx_busiest_pickup_zones(spark: SparkSession, base: str) -> DataFrame:
     return approx.busiest_pickup_zones(_in(spark, base).trips)
