@@ -11,6 +11,9 @@ from citypulse.sources.sinks import write_table
 from citypulse.sources.workspace import job_dir
 from citypulse.streaming import jobs
 
+# Files per micro-batch: a large backlog drains in bounded, restartable steps.
+FILES_PER_BATCH = 1000
+
 
 def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
     root = job_dir(spark, job, base)
@@ -19,22 +22,22 @@ def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
 
 def stream_clean_trips(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_clean_trips", base)
-    return jobs.stream_clean_trips(spark, base, out, ckpt, pattern="taxi_trips.parquet")
+    return jobs.stream_clean_trips(spark, base, out, ckpt, pattern="taxi_trips.parquet", files_per_batch=FILES_PER_BATCH)
 
 
 def stream_dedup_permits(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_dedup_permits", base)
-    return jobs.stream_dedup_permits(spark, base, out, ckpt, pattern="permits.parquet")
+    return jobs.stream_dedup_permits(spark, base, out, ckpt, pattern="permits.parquet", files_per_batch=FILES_PER_BATCH)
 
 
 def stream_airport_pickups_daily(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_airport_pickups_daily", base)
-    return jobs.stream_airport_pickups_daily(spark, base, out, ckpt, pattern="taxi_trips.parquet")
+    return jobs.stream_airport_pickups_daily(spark, base, out, ckpt, pattern="taxi_trips.parquet", files_per_batch=FILES_PER_BATCH)
 
 
 def stream_flight_arrivals_daily(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_flight_arrivals_daily", base)
-    return jobs.stream_flight_arrivals_daily(spark, base, out, ckpt, pattern="flights.parquet")
+    return jobs.stream_flight_arrivals_daily(spark, base, out, ckpt, pattern="flights.parquet", files_per_batch=FILES_PER_BATCH)
 
 
 def stream_zip_pickup_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -45,4 +48,4 @@ def stream_zip_pickup_counts(spark: SparkSession, base: str) -> DataFrame:
     except Exception:
         write_table(Inputs(spark, base).zones_to_zip.select("location_id", "zip"), dim_path)
         dim = spark.read.parquet(dim_path)
-    return jobs.stream_zip_pickup_counts(spark, base, dim, out, ckpt, pattern="taxi_trips.parquet")
+    return jobs.stream_zip_pickup_counts(spark, base, dim, out, ckpt, pattern="taxi_trips.parquet", files_per_batch=FILES_PER_BATCH)

@@ -161,3 +161,17 @@ def test_profile_report(spark, sf001, scratch):
     assert sum(months.values()) == counts["taxi"][1] and "pickup_ts:JANUARY" in months
     zips = sum(v for (d, m, _), v in got.items() if d == "licences" and m == "zip")
     assert zips == counts["licences"][1]
+
+
+def test_stream_zip_pickup_counts(spark, sf001, scratch):
+    i = Inputs(spark, sf001)
+    src = f"{scratch}/landing"
+    os.makedirs(src)
+    _land(spark, i.raw("taxi_trips"), src, 3)
+    dim = i.zones_to_zip.select("location_id", "zip")
+    out = jobs.stream_zip_pickup_counts(spark, src, dim, f"{scratch}/store", f"{scratch}/ckpt",
+                                        files_per_batch=1, pattern="part-*.parquet")
+    daily = catalog.daily_zip_counts(spark, sf001)
+    expected = daily.where((F.col("dataset") == "taxi") & ~F.col("is_subtotal")).select("day", "zip", "n")
+    ok, msg = same_rows(rows(out), rows(expected))
+    assert ok, msg
