@@ -197,3 +197,27 @@ def zones_to_zip(zones: DataFrame, zips: DataFrame, cell: float = DEFAULT_CELL)
         F.coalesce(F.get(inside, 0), F.get(F.col("cands"), 0)).alias("zip"),
         F.coalesce(F.size("cands"), F.lit(0)).cast("int").alias("match_count"),
     )
+
+
+# Coordinates match a stored point mapping at this many decimals.
+COORDINATE_DECIMALS = 4
+
+
+def join_points_by_coordinate(points: DataFrame, point_zip: DataFrame, x: str = "lon", y: str = "lat",
+                              decimals: int = COORDINATE_DECIMALS) -> DataFrame:
+    """Points with the ZIP of an already resolved point table, matched on equal coordinates.
+
+    ``point_zip`` has (lon, lat, zip) for points placed elsewhere. Coordinates are
+    compared as integers scaled by 10^decimals, so equality does not depend on
+    binary rounding. Each coordinate keeps its lowest ZIP, so duplicates in the
+    mapping never multiply points; points without a match are dropped.
+    """
+    scale = 10 ** decimals
+
+    def key(df, cx, cy):
+        return (df.withColumn("_kx", F.round(F.col(cx) * scale).cast("long"))
+                .withColumn("_ky", F.round(F.col(cy) * scale).cast("long")))
+
+    mapping = (key(point_zip.where(F.col("zip").isNotNull()), "lon", "lat")
+               .groupBy("_kx", "_ky").agg(F.min("zip").alias("zip")))
+    return key(points, x, y).join(mapping, ["_kx", "_ky"], "inner").drop("_kx", "_ky")
