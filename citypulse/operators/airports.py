@@ -23,6 +23,30 @@ def airport_trips_daily(trips: DataFrame, ts_col: str, zone_col: str) -> DataFra
                  F.sum(F.col("passengers").cast("long")).alias("passengers")))
 
 
+def airport_trip_days(trips: DataFrame) -> DataFrame:
+    """Pickups and drop-offs per (direction, day, airport zone) from one pass over trips.
+
+    Trips touching an airport at either end are kept; each yields one row per
+    airport end ('pickup' on its pickup day and zone, 'dropoff' on its drop-off
+    day and zone), and one grouped aggregate counts both directions, so the trip
+    table is scanned once for both.
+    """
+    z = AIRPORT_ZONE_IDS
+    ends = trips.where(F.col("pu_zone").isin(z) | F.col("do_zone").isin(z)).select(F.explode(F.array(
+        F.struct(F.lit("pickup").alias("direction"), F.to_date("pickup_ts").alias("day"),
+                 F.col("pu_zone").alias("zone"), F.col("passengers")),
+        F.struct(F.lit("dropoff").alias("direction"), F.to_date("dropoff_ts").alias("day"),
+                 F.col("do_zone").alias("zone"), F.col("passengers")),
+    )).alias("e")).select("e.*").where(F.col("zone").isin(z))
+    return ends.groupBy("direction", "day", "zone").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("passengers").cast("long")).alias("passengers"))
+
+
+def direction(days: DataFrame, name: str) -> DataFrame:
+    """One direction of ``airport_trip_days`` as (day, zone, trips, passengers)."""
+    return days.where(F.col("direction") == name).select("day", "zone", "trips", "passengers")
+
+
 def airport_pickups_daily(trips: DataFrame) -> DataFrame:
     """Pickups per pickup day in each airport zone."""
     return airport_trips_daily(trips, "pickup_ts", "pu_zone")
@@ -41,6 +65,71 @@ def flights_daily(flights: DataFrame, zone_col: str) -> DataFrame:
             .select("day", "zone", airport_code(F.col("zone")).alias("airport"), "flights"))
 
 
+def flight_days(flights: DataFrame) -> DataFrame:
+    """Flights per (direction, day, airport zone) from one pass over the flights.
+
+    Direction 'pickup' counts arrivals (by destination zone), which taxi pickups
+    follow; 'dropoff' counts departures (by origin zone), which drop-offs precede.
+    """
+    ends = flights.select(F.explode(F.array(
+        F.struct(F.lit("pickup").alias("direction"), F.col("flight_date").alias("day"),
+                 F.col("dest_zone").alias("zone")),
+        F.struct(F.lit("dropoff").alias("direction"), F.col("flight_date").alias("day"),
+                 F.col("origin_zone").alias("zone")),
+    )).alias("e")).select("e.*").where(F.col("zone").isNotNull())
+    return ends.groupBy("direction", "day", "zone").agg(F.count(F.lit(1)).alias("flights"))
+
+
+def paired_days(trip_days: DataFrame, flight_day_counts: DataFrame) -> DataFrame:
+    """Airport taxi days beside flight days of the same direction, day and zone."""
+    j = trip_days.join(flight_day_counts, ["direction", "day", "zone"], "inner")
+    return j.select("direction", "day", F.month("day").alias("month"), "zone",
+                    airport_code(F.col("zone")).alias("airport"), "trips", "passengers", "flights")
+
+
+def correlation_by_direction(paired: DataFrame, year: int | None = None) -> DataFrame:
+    """Monthly correlations of both directions in one grouped aggregate; always 72 rows."""
+    if year is not None:
+        paired = paired.where((F.col("day") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+                              & (F.col("day") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
+    cells = (paired.groupBy("direction", "month", "airport")
+             .agg(F.count(F.lit(1)).alias("n_days"),
+                  pearson("flights", "trips").alias("trip_corr"),
+                  pearson("flights", "passengers").alias("passenger_corr")))
+    grid = paired.sparkSession.createDataFrame(
+        [(d, m, a) for d in ("pickup", "dropoff") for m in range(1, 13) for a in AIRPORT_CODES],
+        "direction string, month int, airport string")
+    return (F.broadcast(grid).join(cells, ["direction", "month", "airport"], "left")
+            .select("direction", "month", "airport",
+                    F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
+                    F.coalesce("trip_corr", F.lit(0.0)).alias("trip_corr"),
+                    F.coalesce("passenger_corr", F.lit(0.0)).alias("passenger_corr")))
+
+
+def matrices_from(corr: DataFrame) -> DataFrame:
+    """The four month-by-airport matrices from correlations of both directions."""
+    long = corr.select("direction", "month", "airport", F.explode(F.array(
+        F.struct(F.lit("trips").alias("measure"), F.col("trip_corr").alias("r")),
+        F.struct(F.lit("passengers").alias("measure"), F.col("passenger_corr").alias("r")),
+    )).alias("m"))
+    wide = (long.groupBy("direction", F.col("m.measure").alias("measure"), "month")
+            .pivot("airport", list(AIRPORT_CODES)).agg(F.first("m.r")))
+    return wide.select("direction", "measure", "month", *AIRPORT_CODES)
+
+
+def regression_by_direction(paired: DataFrame) -> DataFrame:
+    """Least-squares line of daily trips on daily flights per direction and airport; 6 rows."""
+    fit = ols("flights", "trips")
+    cells = paired.groupBy("direction", "airport").agg(
+        F.count(F.lit(1)).alias("n_days"), fit["slope"].alias("slope"),
+        fit["intercept"].alias("intercept"), fit["r2"].alias("r2"))
+    grid = paired.sparkSession.createDataFrame(
+        [(d, a) for d in ("pickup", "dropoff") for a in AIRPORT_CODES], "direction string, airport string")
+    return (F.broadcast(grid).join(cells, ["direction", "airport"], "left")
+            .select("direction", "airport", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
+                    "slope", "intercept", "r2"))
+
+
 def flight_arrivals_daily(flights: DataFrame) -> DataFrame:
     return flights_daily(flights, "dest_zone")
 

@@ -92,8 +92,7 @@ def correlation_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def airport_pickup_regression(spark: SparkSession, base: str) -> DataFrame:
-    i = _in(spark, base)
-    return air.airport_regression(i.pickups_vs_arrivals, i.dropoffs_vs_departures)
+    return _in(spark, base).airport_regression
 
 
 def airport_monthly_totals(spark: SparkSession, base: str) -> DataFrame:

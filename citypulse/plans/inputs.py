@@ -67,14 +67,22 @@ class Inputs:
     def flights(self) -> DataFrame:
         return cleaning.clean_flights(self.raw("flights"))
 
-    # airport days
+    # airport days: both directions come from one pass over the trips
+    @cached_property
+    def airport_trip_days(self) -> DataFrame:
+        return air.airport_trip_days(self.trips)
+
     @cached_property
     def airport_pickups_daily(self) -> DataFrame:
-        return air.airport_pickups_daily(self.trips)
+        return air.direction(self.airport_trip_days, "pickup")
 
     @cached_property
     def airport_dropoffs_daily(self) -> DataFrame:
-        return air.airport_dropoffs_daily(self.trips)
+        return air.direction(self.airport_trip_days, "dropoff")
+
+    @cached_property
+    def flight_day_counts(self) -> DataFrame:
+        return air.flight_days(self.flights)
 
     @cached_property
     def flight_arrivals_daily(self) -> DataFrame:
@@ -84,13 +92,22 @@ class Inputs:
     def flight_departures_daily(self) -> DataFrame:
         return air.flight_departures_daily(self.flights)
 
+    @cached_property
+    def paired_days(self) -> DataFrame:
+        """Both directions of airport taxi days beside flight days (one pass over each input)."""
+        return air.paired_days(self.airport_trip_days, self.flight_day_counts)
+
+    def _paired(self, name: str) -> DataFrame:
+        return self.paired_days.where(F.col("direction") == name).select(
+            "day", "month", "zone", "airport", "trips", "passengers", "flights")
+
     @cached_property
     def pickups_vs_arrivals(self) -> DataFrame:
-        return air.trips_vs_flights(self.airport_pickups_daily, self.flight_arrivals_daily)
+        return self._paired("pickup")
 
     @cached_property
     def dropoffs_vs_departures(self) -> DataFrame:
-        return air.trips_vs_flights(self.airport_dropoffs_daily, self.flight_departures_daily)
+        return self._paired("dropoff")
 
     def pickup_arrival_correlation(self, year: int | None = None) -> DataFrame:
         return air.monthly_correlation(self.pickups_vs_arrivals, year)
@@ -100,12 +117,24 @@ class Inputs:
 
     @cached_property
     def correlation_report(self) -> DataFrame:
-        return air.correlation_matrices(self.pickup_arrival_correlation(), self.dropoff_departure_correlation())
+        return air.matrices_from(air.correlation_by_direction(self.paired_days))
+
+    @cached_property
+    def airport_regression(self) -> DataFrame:
+        return air.regression_by_direction(self.paired_days)
 
     @cached_property
     def daily_measures(self) -> DataFrame:
-        return air.daily_measures(self.airport_pickups_daily, self.airport_dropoffs_daily,
-                                  self.flight_arrivals_daily, self.flight_departures_daily)
+        days = self.airport_trip_days
+        flights = self.flight_day_counts
+        trips = days.select(F.concat("direction", F.lit("_trips")).alias("measure"), "day", "zone",
+                            F.col("trips").cast("long").alias("value"))
+        passengers = days.select(F.concat("direction", F.lit("_passengers")).alias("measure"), "day", "zone",
+                                 F.col("passengers").cast("long").alias("value"))
+        fl = flights.select(F.when(F.col("direction") == "pickup", "arrival_flights")
+                            .otherwise("departure_flights").alias("measure"), "day", "zone",
+                            F.col("flights").cast("long").alias("value"))
+        return trips.unionByName(passengers).unionByName(fl)
 
     @cached_property
     def airport_monthly_totals(self) -> DataFrame:
