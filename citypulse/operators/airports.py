@@ -173,51 +173,38 @@ def monthly_correlation(paired: DataFrame, year: int | None = None) -> DataFrame
 
 
 def correlation_matrices(pickup_corr: DataFrame, dropoff_corr: DataFrame) -> DataFrame:
-    """The four month-by-airport matrices: direction x measure, airports as columns."""
-    def long(corr: DataFrame, direction: str) -> DataFrame:
-        return corr.select(
-            F.lit(direction).alias("direction"), "month", "airport",
-            F.explode(F.array(
-                F.struct(F.lit("trips").alias("measure"), F.col("trip_corr").alias("r")),
-                F.struct(F.lit("passengers").alias("measure"), F.col("passenger_corr").alias("r")),
-            )).alias("m"))
-    both = long(pickup_corr, "pickup").unionByName(long(dropoff_corr, "dropoff"))
-    wide = (both.groupBy("direction", F.col("m.measure").alias("measure"), "month")
-            .pivot("airport", list(AIRPORT_CODES)).agg(F.first("m.r")))
-    return wide.select("direction", "measure", "month", *AIRPORT_CODES)
+    """The four matrices from the 36-cell correlations of each direction."""
+    both = (pickup_corr.withColumn("direction", F.lit("pickup"))
+            .unionByName(dropoff_corr.withColumn("direction", F.lit("dropoff"))))
+    return matrices_from(both)
 
 
 def airport_regression(pickups_paired: DataFrame, dropoffs_paired: DataFrame) -> DataFrame:
-    """Per direction and airport, the least-squares line of daily trips on daily flights."""
-    both = (pickups_paired.select(F.lit("pickup").alias("direction"), "airport", "flights", "trips")
-            .unionByName(dropoffs_paired.select(F.lit("dropoff").alias("direction"), "airport",
-                                                "flights", "trips")))
-    fit = ols("flights", "trips")
-    cells = both.groupBy("direction", "airport").agg(
-        F.count(F.lit(1)).alias("n_days"), fit["slope"].alias("slope"),
-        fit["intercept"].alias("intercept"), fit["r2"].alias("r2"))
-    grid = both.sparkSession.createDataFrame(
-        [(d, a) for d in ("pickup", "dropoff") for a in AIRPORT_CODES], "direction string, airport string")
-    return (F.broadcast(grid).join(cells, ["direction", "airport"], "left")
-            .select("direction", "airport", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
-                    "slope", "intercept", "r2"))
+    """The regression of each direction from its own paired table; 6 rows."""
+    both = (pickups_paired.withColumn("direction", F.lit("pickup"))
+            .unionByName(dropoffs_paired.withColumn("direction", F.lit("dropoff"))))
+    return regression_by_direction(both)
 
 
 MEASURES = ("pickup_trips", "pickup_passengers", "dropoff_trips", "dropoff_passengers",
             "arrival_flights", "departure_flights")
 
 
-def daily_measures(pickups: DataFrame, dropoffs: DataFrame, arrivals: DataFrame,
-                   departures: DataFrame) -> DataFrame:
-    """The six daily airport series stacked as (measure, day, zone, value)."""
-    def stack(df: DataFrame, pairs) -> DataFrame:
-        return df.select("day", "zone", F.explode(F.array(*[
-            F.struct(F.lit(name).alias("measure"), F.col(col).cast("long").alias("value"))
-            for name, col in pairs])).alias("m")).select("m.measure", "day", "zone", "m.value")
-    return (stack(pickups, [("pickup_trips", "trips"), ("pickup_passengers", "passengers")])
-            .unionByName(stack(dropoffs, [("dropoff_trips", "trips"), ("dropoff_passengers", "passengers")]))
-            .unionByName(stack(arrivals, [("arrival_flights", "flights")]))
-            .unionByName(stack(departures, [("departure_flights", "flights")])))
+def daily_measures(trip_days: DataFrame, flight_day_counts: DataFrame) -> DataFrame:
+    """The six daily airport series stacked as (measure, day, zone, value).
+
+    Measures: pickup_trips, pickup_passengers, dropoff_trips, dropoff_passengers
+    (from ``airport_trip_days``), arrival_flights and departure_flights (from
+    ``flight_days``).
+    """
+    trips = trip_days.select(F.concat("direction", F.lit("_trips")).alias("measure"), "day", "zone",
+                             F.col("trips").cast("long").alias("value"))
+    passengers = trip_days.select(F.concat("direction", F.lit("_passengers")).alias("measure"), "day", "zone",
+                                  F.col("passengers").cast("long").alias("value"))
+    flights = flight_day_counts.select(
+        F.when(F.col("direction") == "pickup", "arrival_flights").otherwise("departure_flights").alias("measure"),
+        "day", "zone", F.col("flights").cast("long").alias("value"))
+    return trips.unionByName(passengers).unionByName(flights)
 
 
 def monthly_totals(measures: DataFrame) -> DataFrame:

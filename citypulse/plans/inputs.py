@@ -125,16 +125,7 @@ class Inputs:
 
     @cached_property
     def daily_measures(self) -> DataFrame:
-        days = self.airport_trip_days
-        flights = self.flight_day_counts
-        trips = days.select(F.concat("direction", F.lit("_trips")).alias("measure"), "day", "zone",
-                            F.col("trips").cast("long").alias("value"))
-        passengers = days.select(F.concat("direction", F.lit("_passengers")).alias("measure"), "day", "zone",
-                                 F.col("passengers").cast("long").alias("value"))
-        fl = flights.select(F.when(F.col("direction") == "pickup", "arrival_flights")
-                            .otherwise("departure_flights").alias("measure"), "day", "zone",
-                            F.col("flights").cast("long").alias("value"))
-        return trips.unionByName(passengers).unionByName(fl)
+        return air.daily_measures(self.airport_trip_days, self.flight_day_counts)
 
     @cached_property
     def airport_monthly_totals(self) -> DataFrame:
