@@ -1,5 +1,7 @@
 """Incremental upkeep of stored tables as new raw batches arrive."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,52 @@ REPLY_SCHEMA = "query string, fetched_at timestamp_ntz, status_code int, reply s
 MAP_SCHEMA = "borough string, address string, zip string, source string"
 
 
+_MONTH_LOG = "year int, month int, v string, seq long"
+
+
 def rewrite_months(raw_trips: DataFrame, store: str) -> DataFrame:
     """Clean ``raw_trips`` and store them divided by pickup year and month.
 
-    Dynamic partition overwrite replaces exactly the year-months present in this
-    run's cleaned rows and leaves every other stored month as it was, so running
-    the same input twice changes nothing.
+    Each run appends its months as new partitions ``year=/month=/v=<run>`` and
+    then records, in an append-only log, that those versions are current. The
+    stored table is the current version of every month, so a run replaces
+    exactly the months present in its cleaned input, every other month keeps its
+    earlier version, and running the same input twice changes nothing. Nothing
+    is deleted; a run that stops before its log row leaves no visible change.
     """
-    trips = cleaning.clean_taxi_trips(raw_trips)
-    out = trips.withColumn("year", F.year("pickup_ts")).withColumn("month", F.month("pickup_ts"))
-    (out.repartition("year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(store))
-    return out.sparkSession.read.parquet(store)
+    spark = raw_trips.sparkSession
+    run = uuid.uuid4().hex
+    trips = (cleaning.clean_taxi_trips(raw_trips)
+             .withColumn("year", F.year("pickup_ts")).withColumn("month", F.month("pickup_ts"))
+             .withColumn("v", F.lit(run)))
+    (trips.repartition("year", "month").write.mode("append")
+     .partitionBy("year", "month", "v").parquet(f"{store}/trips"))
+    present = (spark.read.parquet(f"{store}/trips").where(F.col("v") == run)
+               .select("year", "month").distinct().collect())
+    log = _month_log(spark, store)
+    seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
+    spark.createDataFrame([(r.year, r.month, run, seq) for r in present], _MONTH_LOG).write.mode(
+        "append").parquet(f"{store}/_months")
+    return stored_months(spark, store)
+
+
+def _month_log(spark: SparkSession, store: str) -> DataFrame:
+    try:
+        return spark.read.schema(_MONTH_LOG).parquet(f"{store}/_months")
+    except Exception:
+        return spark.createDataFrame([], _MONTH_LOG)
+
+
+def stored_months(spark: SparkSession, store: str) -> DataFrame:
+    """The current version of every stored month (partition pruning skips the rest)."""
+    log = _month_log(spark, store)
+    latest = log.groupBy("year", "month").agg(F.max_by("v", "seq").alias("v")).collect()
+    keys = [f"{r.year}:{r.month}:{r.v}" for r in latest]
+    if not keys:
+        return spark.createDataFrame([], "vendor_id int, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, "
+                                         "passengers int, pu_zone int, do_zone int, year int, month int")
+    t = spark.read.parquet(f"{store}/trips")
+    return t.where(F.concat_ws(":", "year", "month", "v").isin(keys)).drop("v")
 
 
 def rewrite_trip_months(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Stage jobs: cleaning, profiling, analysis and comparison, and all three in order.
 
-Each stage writes its outputs as Parquet tables (a rerun replaces them) and
-returns a small DataFrame of row counts read back from what it wrote. Counts
+Each stage writes its outputs as Parquet tables into a new folder and returns a
+small DataFrame of row counts read back from what it wrote. The registered
+entry points commit that folder as the new version of the stage's outputs, so a
+rerun replaces what readers see without removing anything. Counts
 enter as scalar subqueries over the written tables, so nothing passes through
 Spark's driver but the final handful of numbers.
 """
@@ -16,6 +18,7 @@ from citypulse.operators import airports as air
 from citypulse.operators import cleaning, profiling, zips
 from citypulse.plans.inputs import Inputs
 from citypulse.sources.sinks import write_single_csv, write_table
+from citypulse.sources.versioned import VersionLog
 from citypulse.sources.workspace import job_dir
 
 # Cleaned dataset name -> (raw table, attribute of Inputs).
@@ -168,43 +171,61 @@ ANALYSIS_INPUTS = ("airport_pickups_daily", "airport_dropoffs_daily", "flight_ar
                    "flight_departures_daily", "enrich_trips_with_zips", "enrich_permits_with_zips")
 
 
-# Registered entry points: each keeps its outputs in a stable folder per input folder.
+# Registered entry points: each commits its outputs as a new version in a stable
+# folder per input folder; readers take the newest committed version.
+
+def _run_versioned(spark: SparkSession, job: str, base: str, run) -> tuple[str, DataFrame]:
+    log = VersionLog(spark, job_dir(spark, job, base))
+    folder = log.new_folder()
+    counts = run(folder)
+    counts.collect()
+    log.commit(folder)
+    return folder, counts
+
 
 def clean_all_datasets(spark: SparkSession, base: str, with_address_map: bool = False) -> DataFrame:
     """Cleaning stage over ``base``: six typed tables and (dataset, rows_in, rows_out)."""
-    return run_cleaning(spark, base, job_dir(spark, "clean", base), with_address_map)
+    return _run_versioned(spark, "clean", base,
+                          lambda out: run_cleaning(spark, base, out, with_address_map))[1]
 
 
 def profile_datasets(spark: SparkSession, base: str) -> DataFrame:
     """Profiling stage: cleans, then writes and returns the flat profile report."""
-    clean_dir = job_dir(spark, "clean", base)
-    run_cleaning(spark, base, clean_dir).collect()
-    return run_profile(spark, base, clean_dir, job_dir(spark, "profile", base))
+    clean_dir, _ = _run_versioned(spark, "clean", base, lambda out: run_cleaning(spark, base, out))
+    folder, _ = _run_versioned(spark, "profile", base,
+                               lambda out: run_profile(spark, base, clean_dir, out))
+    return spark.read.parquet(f"{folder}/profile")
 
 
 def run_analytics(spark: SparkSession, base: str) -> DataFrame:
     """Analysis stage over freshly cleaned tables (with the address-to-ZIP table)."""
-    clean_dir = job_dir(spark, "clean", base)
-    run_cleaning(spark, base, clean_dir, with_address_map=True).collect()
-    return run_analysis(spark, base, clean_dir, job_dir(spark, "analyse", base))
+    clean_dir, _ = _run_versioned(spark, "clean", base,
+                                  lambda out: run_cleaning(spark, base, out, with_address_map=True))
+    return _run_versioned(spark, "analyse", base, lambda out: run_analysis(spark, base, clean_dir, out))[1]
 
 
 def run_comparison(spark: SparkSession, base: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Comparison stage; runs cleaning and analysis first so it reads their outputs."""
-    clean_dir = job_dir(spark, "clean", base)
-    analysis_dir = job_dir(spark, "analyse", base)
-    run_cleaning(spark, base, clean_dir, with_address_map=True).collect()
-    run_analysis(spark, base, clean_dir, analysis_dir).collect()
-    return run_comparison_stage(spark, clean_dir, analysis_dir, job_dir(spark, "compare", base), year)
+    clean_dir, _ = _run_versioned(spark, "clean", base,
+                                  lambda out: run_cleaning(spark, base, out, with_address_map=True))
+    analysis_dir, _ = _run_versioned(spark, "analyse", base,
+                                     lambda out: run_analysis(spark, base, clean_dir, out))
+    return _run_versioned(spark, "compare", base,
+                          lambda out: run_comparison_stage(spark, clean_dir, analysis_dir, out, year))[1]
+
+
+_MANIFEST = "stage string, output string, rows bigint, folder string, seq bigint"
 
 
 def _manifest(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
+    """Rows of the newest finished attempt of ``stage``, or None when none finished."""
     try:
-        m = spark.read.schema("stage string, output string, rows bigint, folder string").json(
-            f"{root}/_stages/{stage}")
-        return m if m.where(F.col("stage") == stage).limit(1).count() == 1 else None
+        log = spark.read.schema(_MANIFEST).json(f"{root}/_stages")
     except Exception:
         return None
+    rows = log.where(F.col("stage") == stage)
+    first = rows.agg(F.min("folder")).first()[0]
+    return None if first is None else rows.where(F.col("folder") == first)
 
 
 def run_all(spark: SparkSession, base: str, root: str, year: int = DEFAULT_YEAR,
@@ -212,14 +233,14 @@ def run_all(spark: SparkSession, base: str, root: str, year: int = DEFAULT_YEAR,
     """Clean, analyse and compare in order, resuming at the first unfinished stage.
 
     Each stage writes into a fresh attempt folder; only after all its outputs are
-    written is a manifest (its outputs, counts and folder) recorded. Later stages
-    and readers find outputs only through manifests, so an interrupted attempt
-    leaves nothing visible and a rerun simply starts that stage again.
+    written are its outputs, counts and folder appended to the stage log. Later
+    stages and readers find outputs only through that log, so an interrupted
+    attempt leaves nothing visible and a rerun simply starts that stage again.
     ``stop_after`` ends the run after the named stage, as a stop would.
     """
     folders: dict[str, str] = {}
     stages = ("clean", "analyse", "compare")
-    for stage in stages:
+    for seq, stage in enumerate(stages):
         done = _manifest(spark, root, stage)
         if done is not None:
             folders[stage] = done.select("folder").first()[0]
@@ -233,9 +254,9 @@ def run_all(spark: SparkSession, base: str, root: str, year: int = DEFAULT_YEAR,
             else:
                 counts = run_comparison_stage(spark, folders["clean"], folders["analyse"], folder, year)
             rows = counts.collect()
-            manifest = spark.createDataFrame([(stage, r["output"], r["rows"], folder) for r in rows],
-                                             "stage string, output string, rows bigint, folder string")
-            manifest.coalesce(1).write.mode("overwrite").json(f"{root}/_stages/{stage}")
+            manifest = spark.createDataFrame([(stage, r["output"], r["rows"], folder, seq) for r in rows],
+                                             _MANIFEST)
+            manifest.coalesce(1).write.mode("append").json(f"{root}/_stages")
             folders[stage] = folder
         if stop_after == stage:
             break

@@ -1,4 +1,9 @@
-"""Sinks: replaceable Parquet tables, single-file CSV exports and line output."""
+"""Sinks: Parquet tables, single-file CSV exports and line output.
+
+Sinks never overwrite: each writes into a folder that must not exist yet, so no
+earlier output is ever removed. Jobs that replace their outputs on a rerun write
+a new version (see ``citypulse.sources.versioned``).
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +12,8 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet at ``path``; a rerun replaces the earlier table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet into the new folder ``path``."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -26,7 +31,7 @@ def _csv(writer):
 
 def write_csv_parts(df: DataFrame, path: str) -> None:
     """One headered CSV file per partition, written in parallel."""
-    _csv(df.write.mode("overwrite")).csv(path)
+    _csv(df.write.mode("errorifexists")).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
@@ -38,9 +43,9 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
     one = df.coalesce(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    _csv(one.write.mode("overwrite")).csv(path)
+    _csv(one.write.mode("errorifexists")).csv(path)
 
 
 def write_lines(df: DataFrame, path: str) -> None:
     """Each row as one comma-separated text line (CSV quoting where needed)."""
-    df.select(F.to_csv(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.to_csv(F.struct(*df.columns)).alias("value")).write.mode("errorifexists").text(path)

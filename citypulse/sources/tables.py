@@ -57,10 +57,13 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def csv_to_raw_tables(spark: SparkSession, csv_dir: str, out_dir: str, names=None) -> list[str]:
-    """Convert folders of raw CSV files (``<csv_dir>/<name>/``) into the Parquet layout jobs read."""
+    """Convert folders of raw CSV files (``<csv_dir>/<name>/``) into the Parquet layout jobs read.
+
+    ``out_dir`` must not hold those tables yet; nothing is overwritten.
+    """
     done = []
     for name in names or [n for n in RAW_SCHEMAS if n not in ("zip_areas", "taxi_zones")]:
-        read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{name}", name).write.mode("overwrite").parquet(
+        read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{name}", name).write.mode("errorifexists").parquet(
             table_path(out_dir, name))
         done.append(name)
     return done

@@ -25,6 +25,17 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+# Version of the on-disk layout of stored state (logs, versions, checkpoints).
+# A change to that layout bumps it, so state written by an older layout is
+# never read as if it were current.
+STATE_LAYOUT = 2
+
+
+def state_root(spark: SparkSession) -> str:
+    """Folder of all stored state of this library in the shared folder."""
+    return f"{shared_dir(spark)}/citypulse/layout-{STATE_LAYOUT}"
+
+
 def job_dir(spark: SparkSession, job: str, inputs: str) -> str:
     """A stable folder for ``job`` run over input folder ``inputs``.
 
@@ -33,7 +44,7 @@ def job_dir(spark: SparkSession, job: str, inputs: str) -> str:
     """
     tag = re.sub(r"[^0-9A-Za-z.]+", "_", inputs.rstrip("/").rsplit("/", 1)[-1])[-40:]
     digest = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:10]
-    return f"{shared_dir(spark)}/citypulse/{job}/{tag}-{digest}"
+    return f"{state_root(spark)}/{job}/{tag}-{digest}"
 
 
 def materialize(df):
@@ -66,13 +77,15 @@ def stored_dimension(spark: SparkSession, name: str, sources, build):
     """A small derived table built once per content of its ``sources`` and reused.
 
     The table lives in the shared folder under a key computed from the sources'
-    contents, so any change to them builds a new table. A build that stopped
-    before committing leaves no success marker and is simply redone.
+    contents, so any change to them builds a new table. It is committed through
+    an append-only log, so a build that stopped early is simply redone.
     """
-    path = f"{shared_dir(spark)}/citypulse/dimensions/{name}-{fingerprint(*sources)}"
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return spark.read.parquet(path)
-    except Exception:
-        build().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    from citypulse.sources.versioned import VersionLog
+
+    log = VersionLog(spark, f"{state_root(spark)}/dimensions/{name}-{fingerprint(*sources)}")
+    folder = log.current()
+    if folder is None:
+        folder = log.new_folder()
+        build().write.mode("errorifexists").parquet(folder)
+        log.commit(folder)
+    return spark.read.parquet(folder)

@@ -15,8 +15,8 @@ def rows(df):
 
 
 def test_cleaning_rerun_replaces(spark, sf001, scratch):
-    first = sorted(map(tuple, stages.run_cleaning(spark, sf001, scratch).collect()))
-    second = sorted(map(tuple, stages.run_cleaning(spark, sf001, scratch).collect()))
+    first = sorted(map(tuple, stages.run_cleaning(spark, sf001, f"{scratch}/1").collect()))
+    second = sorted(map(tuple, stages.run_cleaning(spark, sf001, f"{scratch}/2").collect()))
     assert first == second
     assert dict((d, out) for d, _, out in first)["taxi"] == catalog.clean_taxi_trips(spark, sf001).count()
 
@@ -38,9 +38,10 @@ def test_rewrite_months_replaces_only_present_months(spark, sf001, scratch):
     only_2016 = raw.where(F.col("pickup_datetime").contains("2016"))
     incremental.rewrite_months(only_2016, store)
     incremental.rewrite_months(only_2016, store)
-    after = spark.read.parquet(store)
+    after = incremental.stored_months(spark, store)
     assert after.count() == full
     assert after.count() == catalog.clean_taxi_trips(spark, sf001).count()
+    assert after.columns[-2:] == ["year", "month"]
 
 
 def _split(df, n):

@@ -59,10 +59,25 @@ def test_single_csv_and_lines(spark, scratch):
     assert sorted(r.value for r in back) == sorted(['1,"a, b"', "2,", "3,c"])
 
 
-def test_replace_on_rerun(spark, scratch):
+def test_sinks_never_overwrite(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
     path = f"{scratch}/t"
     sinks.write_table(spark.range(5), path)
-    sinks.write_table(spark.range(3), path)
-    assert spark.read.parquet(path).count() == 3
+    with pytest.raises(AnalysisException):
+        sinks.write_table(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 5
     sinks.write_table(spark.range(4).withColumn("p", F.col("id") % 2), f"{scratch}/parts", ["p"])
     assert {"p=0", "p=1"} <= set(os.listdir(f"{scratch}/parts"))
+
+
+def test_versions_replace_logically(spark, scratch):
+    from citypulse.sources.versioned import SlotTable
+
+    table = SlotTable(spark, f"{scratch}/v", "id long")
+    assert table.commit(spark.range(5), "a")
+    assert table.commit(spark.range(2), "b")
+    assert not table.commit(spark.range(9), "a")
+    assert sorted(r.id for r in table.read().collect()) == [0, 1]
+    assert len([d for d in os.listdir(f"{scratch}/v") if d.startswith("v-")]) == 2
