@@ -104,8 +104,9 @@ def top_pickup_zips(pickups_vs_active: DataFrame, n: int = 20) -> DataFrame:
 
 def airport_zip_pickups_daily(trips: DataFrame, dim: DataFrame) -> DataFrame:
     """Pickups per day in the airport ZIP codes, counted per (day, zone) first."""
+    # ``dim`` carries the broadcast decision of ``zone_zip_dim``; a filter keeps it.
     airport_zones = dim.where(F.col("zip").isin(list(AIRPORT_ZIPS)))
-    per = (trips.join(F.broadcast(airport_zones.select(F.col("zone").alias("pu_zone"), "zip")), "pu_zone", "inner")
+    per = (trips.join(airport_zones.select(F.col("zone").alias("pu_zone"), "zip"), "pu_zone", "inner")
            .groupBy(F.to_date("pickup_ts").alias("day"), "zip").agg(F.count(F.lit(1)).alias("n")))
     return per
 

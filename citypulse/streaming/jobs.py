@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from citypulse.functions import airport_code
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning
+from citypulse.operators.zips import zone_zip_dim
 from citypulse.schemas import FLIGHTS_RAW, PERMITS_RAW, TAXI_RAW
 from citypulse.sources.versioned import SlotTable
 
@@ -113,10 +114,11 @@ def stream_zip_pickup_counts(spark: SparkSession, source: str, zone_zip: DataFra
     """Running pickups per (pickup day, pickup ZIP), a null ZIP being its own group.
 
     ``zone_zip`` (location_id, zip) is a static table joined to each micro-batch;
-    callers pass a stored copy so it is not recomputed per batch.
+    callers pass a stored copy so it is not recomputed per batch. It is broadcast
+    when its (counted) size is within the dimension bound.
     """
     trips = cleaning.clean_taxi_trips(_source(spark, source, TAXI_RAW, files_per_batch, pattern))
-    dim = F.broadcast(zone_zip.select(F.col("location_id").alias("pu_zone"), F.col("zip")))
+    dim = zone_zip_dim(zone_zip, zone_zip.count()).select(F.col("zone").alias("pu_zone"), F.col("zip"))
     counts = (trips.join(dim, "pu_zone", "left")
               .groupBy(F.to_date("pickup_ts").alias("day"), "zip").agg(F.count(F.lit(1)).alias("n")))
     table = SlotTable(spark, store, "day date, zip string, n bigint")
