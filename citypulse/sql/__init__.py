@@ -19,19 +19,26 @@ def _sources() -> dict[str, str]:
     return out
 
 
-def _deps(name: str, seen: list[str]) -> None:
-    body = _sources()[name]
+def _deps(body: str, name: str | None, seen: list[str]) -> None:
     for other in _sources():
         if other != name and other not in seen and re.search(rf"\b{other}\b", body):
-            _deps(other, seen)
-    if name not in seen:
+            _deps(_sources()[other], other, seen)
+    if name is not None and name not in seen:
         seen.append(name)
 
 
+def with_dependencies(body: str) -> str:
+    """``body`` with every report it reads by name inlined as a common table expression."""
+    order: list[str] = []
+    _deps(body, None, order)
+    ctes = [f"{n} AS (\n{_sources()[n]}\n)" for n in order]
+    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+
+
 def reference_sql(name: str) -> str:
     """Self-contained SQL of report ``name`` over the raw tables."""
     order: list[str] = []
-    _deps(name, order)
+    _deps(_sources()[name], name, order)
     ctes = [f"{n} AS (\n{_sources()[n]}\n)" for n in order if n != name]
     body = _sources()[name]
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body

@@ -2,20 +2,30 @@
 
 import pytest
 
-from citypulse.plans import catalog
+from citypulse.plans import catalog, incremental, stages
 from citypulse.sql import reference_queries
+from citypulse.streaming import entry as streams
 from tests.helpers import duckdb_rows, same_rows
 
 REFERENCE = reference_queries()
+MODULES = (catalog, stages, incremental, streams)
+
+
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_matches_reference(spark, sf001, name):
-    got = getattr(catalog, name)(spark, sf001).collect()
+    got = job(name)(spark, sf001).collect()
     ref = duckdb_rows(REFERENCE[name], sf001)
     ok, msg = same_rows(got, ref)
     assert ok, msg
 
 
 def test_every_reference_names_a_report():
-    assert set(REFERENCE) <= {n for n in dir(catalog) if not n.startswith("_")}
+    for name in REFERENCE:
+        assert callable(job(name))
