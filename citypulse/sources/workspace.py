@@ -1,6 +1,8 @@
 """The shared folder that jobs write their stored tables and progress into."""
 
+import functools
 import hashlib
+import pathlib
 import re
 
 from pyspark.sql import SparkSession
@@ -25,15 +27,26 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-# Version of the on-disk layout of stored state (logs, versions, checkpoints).
-# A change to that layout bumps it, so state written by an older layout is
-# never read as if it were current.
-STATE_LAYOUT = 2
+@functools.cache
+def code_version() -> str:
+    """Digest of this package's source (Python and SQL files)."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+    return h.hexdigest()[:12]
 
 
 def state_root(spark: SparkSession) -> str:
-    """Folder of all stored state of this library in the shared folder."""
-    return f"{shared_dir(spark)}/citypulse/layout-{STATE_LAYOUT}"
+    """Folder of the stored state (outputs, logs, checkpoints) kept by the registered jobs.
+
+    It is keyed by the package's source digest: results and progress written by
+    other code are never reused as if this code had produced them, so a new
+    version of the library starts its stored jobs afresh.
+    """
+    return f"{shared_dir(spark)}/citypulse/code-{code_version()}"
 
 
 def job_dir(spark: SparkSession, job: str, inputs: str) -> str:
