@@ -21,10 +21,11 @@ def test_runs_on_odd_rows(spark, name):
     getattr(catalog, name)(spark, odd_dir()).collect()
 
 
-@pytest.mark.parametrize("name", ["clean_taxi_trips", "clean_permits", "counts_by_year", "build_address_zip_map",
-                                  "pickup_points_to_zip", "correlation_report"])
+@pytest.mark.parametrize("name", sorted(reference_queries()))
 def test_odd_rows_match_reference(spark, name):
-    ok, msg = same_rows(getattr(catalog, name)(spark, odd_dir()).collect(),
+    from tests.test_reference_sql import job
+
+    ok, msg = same_rows(job(name)(spark, odd_dir()).collect(),
                         duckdb_rows(reference_queries()[name], odd_dir()))
     assert ok, msg
 
