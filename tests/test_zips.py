@@ -70,3 +70,28 @@ def test_series_zscores_are_standardised(spark, sf001):
     both = outer.where(F.col("permits").isNotNull() & F.col("pickups").isNotNull())
     assert both.count() == inner.count()
     assert outer.where(F.col("zip").isNull()).count() == 0
+
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_zone_first_counts_equal_row_level_counts(spark, sf001):
+    """Counting trips per zone before mapping zones to ZIPs gives the row-level answers."""
+    enriched = catalog.enrich_trips_with_zips(spark, sf001)
+    daily = catalog.daily_zip_counts(spark, sf001)
+    taxi_daily = daily.where((F.col("dataset") == "taxi") & ~F.col("is_subtotal")).select("day", "zip", "n")
+    row_level = enriched.groupBy(F.to_date("pickup_ts").alias("day"), F.col("pu_zip").alias("zip")).agg(
+        F.count(F.lit(1)).alias("n"))
+    assert _sorted(taxi_daily) == _sorted(row_level)
+    airport = catalog.airport_zip_pickups_daily(spark, sf001)
+    airport_rows = (enriched.where(F.col("pu_zip").isin("11371", "11430", "07114"))
+                    .groupBy(F.to_date("pickup_ts").alias("day"), F.col("pu_zip").alias("zip"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+    assert _sorted(airport) == _sorted(airport_rows)
+    in_year = catalog.permits_vs_pickups_in_year(spark, sf001).select("zip", "pickups")
+    pickups_2018 = (enriched.where((F.year("pickup_ts") == 2018) & F.col("pu_zip").isNotNull())
+                    .groupBy(F.col("pu_zip").alias("zip")).agg(F.count(F.lit(1)).alias("pickups")))
+    got = dict(_sorted(in_year))
+    want = dict(_sorted(pickups_2018))
+    assert got and all(want[z] == n for z, n in got.items())
