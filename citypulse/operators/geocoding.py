@@ -59,7 +59,14 @@ def resolve_addresses(addresses: DataFrame, replies: DataFrame, zip_areas: DataF
     left out.
     """
     wanted = addresses.where(F.col("borough").isNotNull()).select("borough", "address", "query")
-    latest = extract_geocodes(latest_usable_replies(replies))
+    # Replies are read before the shuffle, so only the few extracted fields of the
+    # newest usable reply per query travel, not the reply text. Replies tied on
+    # (query, fetched_at) are copies, so the choice among them does not matter.
+    ok = replies.where((F.col("status_code") == 200) & (F.length("reply") > 0))
+    parsed = extract_geocodes(ok)
+    latest = parsed.groupBy("query").agg(
+        F.max_by(F.struct("lat", "lon", "zip"), "fetched_at").alias("g")).select(
+        "query", F.col("g.lat").alias("lat"), F.col("g.lon").alias("lon"), F.col("g.zip").alias("zip"))
     j = wanted.join(latest.select("query", "lat", "lon", F.col("zip").alias("reply_zip")), "query", "inner")
     j = j.withColumn("reply_zip", normalise_zip(F.col("reply_zip")))
     need_point = j.where(F.col("reply_zip").isNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
