@@ -7,10 +7,13 @@ returns a compact, comparable result: ids, counts, digests and decisions.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import chat_perspectives, url_rules, warc
+from citypulse.llm import bpe, chat_perspectives, decontamination, sharding, url_rules, warc
 from citypulse.sources.tables import table_path
 
 URL_RULES = (url_rules.Rule("block", "net"), url_rules.Rule("allow", "example.net", "/en/"),
@@ -21,6 +24,36 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def tokenizer_config(path: str | None = None) -> str:
+    """The content of a tokenizer file; by default of the word BPE in the folder TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document: words, words inside benchmark passages, and the items these come from."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.size("hit_words").cast("long")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document and decode it again: token count and digests of ids and decoded text."""
+    config = tokenizer_config(tokenizer)
+    encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode_text(F.col("text"), config).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", bpe.decode_tokens(F.col("ids"), config).alias("decoded"))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 16 shards of nearly equal bytes, equal texts side by side."""
+    return sharding.assign_shards(_table(spark, folder, "documents"), shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """For every page: host, path, the longest rule that fits its URL and whether it may be used."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
