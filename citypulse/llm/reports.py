@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import bpe, chat_perspectives, decontamination, sharding, url_rules, warc
+from citypulse.llm import (bpe, chat_perspectives, decontamination, language_id, sharding, toxicity, url_rules,
+                           warc)
 from citypulse.sources.tables import table_path
 
 URL_RULES = (url_rules.Rule("block", "net"), url_rules.Rule("allow", "example.net", "/en/"),
@@ -54,6 +55,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its id alone."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).cast("int")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three of four folds; the third is held out."""
+    docs = _table(spark, folder, "documents")
+    trees = language_id.train(docs.where(_fold(4) != 2))
+    found = language_id.identify(docs.withColumn("held_out", _fold(4) == 2), trees, keep=("doc_id", "held_out"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two of three folds; the second is held out."""
+    docs = _table(spark, folder, "documents")
+    index = toxicity.fit(docs, _table(spark, folder, "labels").where(_fold(3) != 1))
+    found = toxicity.score_documents(docs.withColumn("held_out", _fold(3) == 1), index, keep=("doc_id", "held_out"))
+    return found.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "evidence")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """For every page: host, path, the longest rule that fits its URL and whether it may be used."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
