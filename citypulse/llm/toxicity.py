@@ -50,17 +50,14 @@ class ExampleIndex:
         self.shares = np.array([t[2] for t in told])
         self.labels = np.array([t[3] for t in told])
         blocks = -(-len(told) // _BLOCK)
-        self.postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
         self.most = np.zeros((len(terms), blocks))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
+        lists: list[list[tuple[int, float]]] = [[] for _ in terms]
         for i, (_, _, _, _, vector) in enumerate(told):
             for term, weight in vector.items():
-                lists.setdefault((i // _BLOCK, term), []).append((i % _BLOCK, weight))
-        self.postings = [{} for _ in range(blocks)]
-        for (block, term), found in lists.items():
-            at, weights = np.array([f[0] for f in found]), np.array([f[1] for f in found])
-            self.postings[block][term] = at, weights
-            self.most[term, block] = weights.max()
+                lists[term].append((i, weight))
+                self.most[term, i // _BLOCK] = max(weight, self.most[term, i // _BLOCK])
+        #: For each term the examples that have it, in order, and its weights in them.
+        self.postings = [(np.array([i for i, _ in found], np.int64), np.array([w for _, w in found])) for found in lists]
         self._calibrate(told)
 
     @staticmethod
@@ -90,23 +87,28 @@ class ExampleIndex:
     def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS, without: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples with the largest cosine above 0, as (cosine, example), the first given first on ties.
 
-        Blocks are opened in the order of the largest cosine that they could hold, until the
-        ``k``-th found can't be beaten.
+        The block with the largest possible cosine is opened first. Then only those blocks are
+        read that could still hold something better than the ``k``-th found there.
         """
-        terms, weights = list(vector), np.array(list(vector.values()))
-        bounds = weights @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) >= k and bounds[block] < -best[k - 1][0] - 1e-12:
-                break
-            cosines = np.zeros(_BLOCK)
-            for term, weight in vector.items():
-                if term in self.postings[block]:
-                    at, own = self.postings[block][term]
-                    cosines[at] += weight * own
-            found = [(-float(cosines[i]), int(block) * _BLOCK + int(i)) for i in np.flatnonzero(cosines > 0)]
-            best = sorted(best + [f for f in found if f[1] != without])[:k]
-        return [(-c, i) for c, i in best]
+        bounds = np.array(list(vector.values())) @ self.most[list(vector)]
+        if not bounds.any():
+            return []
+        examples = np.concatenate([self.postings[t][0] for t in vector])
+        parts = np.concatenate([w * self.postings[t][1] for t, w in vector.items()])
+        first = int(bounds.argmax()) * _BLOCK
+        inside = (examples >= first) & (examples < first + _BLOCK)
+        near = np.sort(np.bincount(examples[inside] - first, parts[inside], _BLOCK))
+        least = near[-k - 1] if k < _BLOCK else 0.0
+        reached = bounds >= least - 1e-9
+        if not reached.all():
+            inside = reached[examples // _BLOCK]
+            examples, parts = examples[inside], parts[inside]
+        cosines = np.bincount(examples, parts, len(self.ids))
+        if without >= 0:
+            cosines[without] = 0
+        found = np.flatnonzero(cosines > max(0.0, least - 1e-9))
+        found = found[np.argsort(-cosines[found], kind="stable")][:k]
+        return [(float(cosines[i]), int(i)) for i in found]
 
     def _vote(self, found: list[tuple[float, int]]) -> float:
         """Share of toxic neighbours, nearer ones counting more, drawn to the prior if they are far away."""
