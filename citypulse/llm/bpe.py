@@ -7,10 +7,12 @@ import json
 import math
 import unicodedata
 from array import array
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
@@ -18,8 +20,9 @@ _END = " "  # stands for WORD_END inside the automaton; words have no spaces
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _SHORT = (3, 2, 1)
 _SPACES = regex.compile(r"\s+")
-#: Words whose encoding a worker remembers, which takes about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+_ROWS_AT_ONCE = 256
+#: Words whose encoding a worker remembers, and as many arcs; each takes about 200 bytes.
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -101,7 +104,7 @@ class MergeAutomaton:
         key = u << 32 | v
         known = self.arcs.get(key)
         if known is None:
-            if len(self.arcs) >= 4 * REMEMBERED_WORDS:
+            if len(self.arcs) >= REMEMBERED_WORDS:
                 self.arcs.clear()
             known = self.arcs[key] = self._first_merge(u, v) == math.inf
         return known
@@ -172,16 +175,10 @@ class Tokenizer:
         self.labels = {i: t for t, i in (vocab | self.added).items()}
         self.letters = _byte_letters()
         self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
-            letters = word.encode().decode("latin-1").translate(self.letters)
-            found = self.words[word] = array("I", self.automaton.encode(letters)).tobytes()
-        return found
+        letters = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", self.automaton.encode(letters)).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         """Tokens of text without white space. No word of the split pattern goes over white space."""
@@ -215,20 +212,36 @@ def _compiled(config: str) -> Tokenizer:
     return Tokenizer(config)
 
 
-def encode_text(text: Column, config: str) -> Column:
-    """Token ids of a text column as binary: little-endian unsigned 32-bit numbers.
+def tokenize(docs: DataFrame, config: str, text_col: str = "text", keep: Iterable[str] = ("doc_id",),
+             decoded: bool = False) -> DataFrame:
+    """The columns ``keep`` of every row with ``token_ids``: little-endian unsigned 32-bit numbers.
 
-    ``config`` is the content of the tokenizer's JSON file. Null and empty texts have no tokens.
+    ``config`` is the content of the tokenizer's JSON file. ``decoded`` adds the text that the ids
+    spell. Null and empty texts have no tokens. Other columns are ignored.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_compiled(config).encode)
-
-    return encode(F.coalesce(text, F.lit("")))
+    kept = list(keep)
+    rows = docs.select(*kept, F.col(text_col).alias("_text"))
+    schema = rows.drop("_text").schema.add("token_ids", "binary")
+    names = [*kept, "token_ids"]
+    if decoded:
+        schema, names = schema.add("decoded", "string"), [*names, "decoded"]
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _compiled(config)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                ids = [tokenizer.encode(t.as_py() or "") for t in part.column(len(kept))]
+                columns = [*part.columns[:len(kept)], pa.array(ids, pa.binary())]
+                if decoded:
+                    columns.append(pa.array(map(tokenizer.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_tokens(ids: Column, config: str) -> Column:
-    """The text that a column of ``encode_text`` spells; empty for null or no tokens."""
+    """The text that a column of ``token_ids`` spells; empty for null or no tokens."""
     @F.pandas_udf("string")
     def decode(tokens: pd.Series) -> pd.Series:
         return tokens.map(_compiled(config).decode)

@@ -40,12 +40,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and decoded text."""
-    config = tokenizer_config(tokenizer)
-    encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode_text(F.col("text"), config).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode_tokens(F.col("ids"), config).alias("decoded"))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    found = bpe.tokenize(_table(spark, folder, "documents"), tokenizer_config(tokenizer), decoded=True)
+    return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Reference
 
-from citypulse.llm.bpe import MergeAutomaton, Tokenizer, decode_tokens, encode_text
+from citypulse.llm.bpe import MergeAutomaton, Tokenizer, decode_tokens, tokenize
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +69,8 @@ def test_automaton_agrees_with_merging_in_order():
 
 def test_columns(spark, file):
     config = open(file, encoding="utf-8").read()
-    docs = spark.createDataFrame([(1, "Hello there"), (2, None), (3, "")], "doc_id int, text string")
-    out = docs.withColumn("ids", encode_text(F.col("text"), config)).withColumn("back", decode_tokens(F.col("ids"), config))
-    assert [(r["doc_id"], len(r["ids"]), r["back"]) for r in out.collect()] == [
-        (1, 8, "hello</w> there</w>"), (2, 0, ""), (3, 0, "")]
-    assert out.where("doc_id > 9").collect() == []
+    docs = spark.createDataFrame([(1, "Hello there", "x"), (2, None, "x"), (3, "", "x")], "doc_id int, text string, token_ids string")
+    out = tokenize(docs, config, decoded=True).withColumn("again", decode_tokens(F.col("token_ids"), config))
+    assert [(r["doc_id"], len(r["token_ids"]), r["decoded"], r["again"]) for r in out.collect()] == [
+        (1, 8, *["hello</w> there</w>"] * 2), (2, 0, "", ""), (3, 0, "", "")]
+    assert tokenize(docs.limit(0), config).collect() == []
