@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import (bpe, chat_perspectives, decontamination, language_id, sharding, toxicity, url_rules,
-                           warc)
+from citypulse.llm import (bpe, chat_perspectives, decontamination, jaccard_join, language_id, nearest, sharding,
+                           toxicity, url_rules, warc)
 from citypulse.sources.tables import table_path
 
 URL_RULES = (url_rules.Rule("block", "net"), url_rules.Rule("allow", "example.net", "/en/"),
@@ -53,6 +53,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth, by inner product."""
+    return nearest.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among those that share nine tenths of their three-word shingles."""
+    return jaccard_join.find_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
 def _fold(folds: int) -> Column:
     """The fold of a document, from its id alone."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).cast("int")
