@@ -2,8 +2,9 @@
 
 If two sets are similar enough, they share a token among the first few of each under *any* order
 of all tokens. Documents are first grouped by what they share under one order. Within a group, a
-pair is compared only if it passes the same test under every further order too. Frequent tokens
-come last in all orders, so a line that many documents share brings none of them together.
+pair is compared only if it passes the same test under every further order too. All orders begin
+with the shingles that hold a rare word, so neither common phrases nor lines that many documents
+share bring documents together.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERS = 3
 BLOCK_SETS = 1000
-#: The tokens that come last, which only decides how fast the join is, not what it finds.
-FREQUENT_TOKENS = 500_000
-_IN_BATCH = 4
+#: So many words are told apart by their frequency, which only decides how fast the join is, not what it finds.
+FREQUENT_WORDS = 1_000_000
+_IN_BATCH = 2
 _RUN_BYTES = 2 << 20
 _COLUMNS = 4096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -61,35 +62,54 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return _mixed((sums[ends] - sums[begins]) * np.cumprod(inverse)[begins]), np.searchsorted(begins, starts)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """For each text its sorted distinct shingles of ``words`` words, as 64-bit hashes.
+class Shingler:
+    """Cuts texts into sets of shingles of ``words`` words, each with the rank of its rarest word.
 
-    A text of fewer words, but not none, has them all as one shingle.
+    ``common`` holds the hashes of frequent words, sorted, and ``ranks`` their places by rising
+    frequency, from 1; all other words have rank 0.
     """
-    for first, last, data, starts in byte_runs(texts, _RUN_BYTES):
-        hashes, at = _word_hashes(data, starts)
-        joined = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
-        for i in range(words):
-            joined = _mixed(joined * _BASE + hashes[i:i + len(joined)])
-        for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-            if b - a >= words:
-                yield np.unique(joined[a:b - words + 1])
-            else:
-                one = np.zeros(min(1, b - a), np.uint64)
-                for h in hashes[a:b]:
-                    one = _mixed(one * _BASE + h)
-                yield one
-
-
-def _first_tokens(tokens: np.ndarray, percent: int, order: int, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+
+    def __init__(self, words: int, common: np.ndarray | None = None, ranks: np.ndarray | None = None):
+        self.words = words
+        self.common = np.zeros(0, np.uint64) if common is None else common
+        self.ranks = np.zeros(0, np.uint64) if ranks is None else ranks
+
+    def _rank(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.common):
+            return np.zeros(len(hashes), np.uint64)
+        near = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
+        return np.where(self.common[near] == hashes, self.ranks[near], np.uint64(0))
+
+    def sets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text its sorted distinct shingles, as 64-bit hashes, and their ranks.
+
+        A text of fewer words, but not none, has them all as one shingle.
+        """
+        for _, _, data, starts in byte_runs(texts, _RUN_BYTES):
+            hashes, at = _word_hashes(data, starts)
+            rank = self._rank(hashes)
+            size = max(0, len(hashes) - self.words + 1)
+            joined, rarest = np.zeros(size, np.uint64), rank[:size]
+            for i in range(self.words):
+                joined = _mixed(joined * _BASE + hashes[i:i + size])
+                rarest = np.minimum(rarest, rank[i:i + size])
+            for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+                if b - a >= self.words:
+                    tokens, first = np.unique(joined[a:b - self.words + 1], return_index=True)
+                    yield tokens, rarest[a:b - self.words + 1][first]
+                else:
+                    one = np.zeros(min(1, b - a), np.uint64)
+                    for h in hashes[a:b]:
+                        one = _mixed(one * _BASE + h)
+                    yield one, np.zeros(len(one), np.uint64)
+
+
+def _first_tokens(tokens: np.ndarray, ranks: np.ndarray, percent: int, order: int) -> np.ndarray:
     """The tokens of a set one of which any set with ``percent`` similarity must share under this order."""
     count = len(tokens) + percent * len(tokens) // -100 + 1
     if count >= len(tokens):
         return tokens
-    place = _mixed(tokens, order + 1) >> np.uint64(1)
-    if len(frequent):
-        near = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-        place = np.where(frequent[near] == tokens, ranks[near] + np.uint64(1 << 63), place)
+    place = (ranks << np.uint64(40)) | (_mixed(tokens, order + 1) >> np.uint64(24))
     return tokens[np.argpartition(place, count - 1)[:count]]
 
 
@@ -117,9 +137,9 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Which pairs of sets have at least ``percent`` similarity, as a symmetric matrix."""
-    sizes = np.array([len(s) for s in sets])
+def similar_pairs(sets: list[tuple[np.ndarray, np.ndarray]], percent: int) -> np.ndarray:
+    """Which pairs of a ``Shingler``'s sets have at least ``percent`` similarity, as a symmetric matrix."""
+    sizes = np.array([len(tokens) for tokens, _ in sets])
     likely = 100 * np.minimum(sizes, sizes[:, None]) >= percent * np.maximum(sizes, sizes[:, None])
     np.fill_diagonal(likely, False)
     for order in range(ORDERS):
@@ -127,29 +147,29 @@ def similar_pairs(sets: list[np.ndarray], percent: int, frequent: np.ndarray, ra
         if not len(rows):
             return likely
         likely[np.ix_(rows, rows)] &= _shared(
-            [_first_tokens(sets[i], percent, order, frequent, ranks) for i in rows]) > 0
+            [_first_tokens(*sets[i], percent, order) for i in rows]) > 0
     rows = np.flatnonzero(likely.any(axis=1))
     if len(rows):
-        common = _shared([sets[i] for i in rows]).astype(np.int64)
+        common = _shared([sets[i][0] for i in rows]).astype(np.int64)
         union = sizes[rows] + sizes[rows][:, None] - common
         likely[np.ix_(rows, rows)] &= 100 * common >= percent * union
     return likely
 
 
-def _frequent_tokens(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens that are in many documents, sorted, with their places by rising frequency."""
+def _shingler(docs: DataFrame, words: int) -> Shingler:
+    """A shingler that knows the most frequent words of all documents."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [*shingle_sets(batch.column(0), words)]
-            tokens, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
+            hashes = [_word_hashes(data, starts)[0] for _, _, data, starts in byte_runs(batch.column(0), _RUN_BYTES)]
+            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
             often = n >= _IN_BATCH
-            yield pa.RecordBatch.from_pydict({"token": tokens[often].view(np.int64), "n": n[often].astype(np.int64)})
+            yield pa.RecordBatch.from_pydict({"word": found[often].view(np.int64), "n": n[often].astype(np.int64)})
 
-    found = (docs.select("_text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toArrow())
-    tokens = found.column("token").to_numpy().view(np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], (len(tokens) - order).astype(np.uint64)
+    found = (docs.select("_text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+             .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow())
+    common = found.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    return Shingler(words, common[order], (len(common) - order).astype(np.uint64))
 
 
 def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id",
@@ -165,16 +185,16 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     out. Repeated rows count as copies of each other. Other columns are ignored.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-    frequent, ranks = _frequent_tokens(texts, words)
+    shingler = _shingler(texts, words)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [*shingle_sets(batch.column(1), words)]
-            first = [_first_tokens(s, percent, 0, frequent, ranks).view(np.int64) for s in sets]
+            sets = [*shingler.sets(batch.column(1))]
+            first = [_first_tokens(*s, percent, 0).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, first)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                [batch.column(0), pa.array([len(s) for s, _ in sets], pa.int64()),
+                 pa.array([_set_key(s) if len(s) else None for s, _ in sets], pa.int64()),
                  pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *first]))],
                 names=["id", "n_shingles", "set_key", "tokens"])
 
@@ -200,11 +220,11 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
                        (F.col("block") != F.col("other")).alias("across")))
 
     def compare(cell: pa.Table) -> pa.Table:
-        known: dict[tuple[int, int], tuple[np.ndarray, int, int]] = {}
+        known: dict[tuple[int, int], tuple[tuple[np.ndarray, np.ndarray], int, int]] = {}
         names = zip(*(cell.column(c).to_pylist() for c in ("root", "set_key", "copies", "block")), strict=True)
-        for (root, key, n, block), tokens in zip(names, shingle_sets(cell.column("_text"), words), strict=True):
-            if len(tokens) and _set_key(tokens) == key:  # else another text under the same id
-                known[root, key] = tokens, n, block
+        for (root, key, n, block), own in zip(names, shingler.sets(cell.column("_text")), strict=True):
+            if len(own[0]) and _set_key(own[0]) == key:  # else another text under the same id
+                known[root, key] = own, n, block
         across = len(cell) > 0 and cell.column("across")[0].as_py()
         out: list[tuple[int, int, int]] = []
         by_root: dict[int, list[int]] = {}
@@ -212,7 +232,7 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
             by_root.setdefault(root, []).append(key)
         for root, keys in by_root.items():
             sets, n, block = zip(*(known[root, k] for k in keys), strict=True)
-            linked = similar_pairs([*sets], percent, frequent, ranks)
+            linked = similar_pairs([*sets], percent)
             if across:
                 linked &= np.array(block) != np.array(block)[:, None]
             label, before = np.arange(len(keys)), None
