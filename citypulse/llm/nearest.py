@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 NEIGHBOURS = 20
 QUERY_ROWS = 4096
-CANDIDATE_ROWS = 1024
+TILE_ROWS = 1024
+MAX_CANDIDATE_ROWS = 65_536
 #: So many int8 products add up exactly in a 32-bit float.
 _EXACT_TERMS = 1024
 
@@ -41,27 +42,30 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
     if it could still be among the ``k`` best by that bound.
     """
     q, q_scale, q_size, q_lost = _quantised(queries)
-    c, c_scale, c_size, c_lost = _quantised(vectors)
-    near = _tile(q, c) * q_scale[:, None] * c_scale
-    error = (q_size[:, None] * c_lost + q_lost[:, None] * (c_size + c_lost)) * (1 + 1e-9) + 1e-300
-    own = query_ids[:, None] == ids
-    near[own] = -np.inf
     heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
-    # Repeated rows of one id count once, so the bound needs as many different ids.
-    _, once = np.unique(ids, return_index=True)
-    least = (near - error)[:, once]
-    least = np.partition(least, -k, axis=1)[:, -k] if len(once) > k else np.full(len(q), -np.inf)
-    rows, columns = np.nonzero((near + error >= least[:, None]) & ~own)
-    for i in range(0, len(rows), 1 << 16):
-        row, column = rows[i:i + (1 << 16)], columns[i:i + (1 << 16)]
-        exact = (queries[row] * vectors[column]).sum(axis=1)
-        for r, score, vec in zip(row.tolist(), exact.tolist(), ids[column].tolist(), strict=True):
-            heap, found = heaps[r], (score, -vec)
-            if len(heap) < k:
-                if found not in heap:
-                    heapq.heappush(heap, found)
-            elif found > heap[0] and found not in heap:
-                heapq.heapreplace(heap, found)
+    for start in range(0, len(ids), TILE_ROWS):
+        tile, vecs = ids[start:start + TILE_ROWS], vectors[start:start + TILE_ROWS]
+        c, c_scale, c_size, c_lost = _quantised(vecs)
+        near = _tile(q, c) * q_scale[:, None] * c_scale
+        error = (q_size[:, None] * c_lost + q_lost[:, None] * (c_size + c_lost)) * (1 + 1e-9) + 1e-300
+        own = query_ids[:, None] == tile
+        near[own] = -np.inf
+        # What a candidate has to reach: the worst of the best so far, or what k others of this tile reach for sure.
+        least = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
+        _, once = np.unique(tile, return_index=True)  # repeated rows of one id count once
+        if len(once) > k:
+            least = np.maximum(least, np.partition((near - error)[:, once], -k, axis=1)[:, -k])
+        rows, columns = np.nonzero((near + error >= least[:, None]) & ~own)
+        for i in range(0, len(rows), 1 << 16):
+            row, column = rows[i:i + (1 << 16)], columns[i:i + (1 << 16)]
+            exact = (queries[row] * vecs[column]).sum(axis=1)
+            for r, score, vec in zip(row.tolist(), exact.tolist(), tile[column].tolist(), strict=True):
+                heap, found = heaps[r], (score, -vec)
+                if len(heap) < k:
+                    if found not in heap:
+                        heapq.heappush(heap, found)
+                elif found > heap[0] and found not in heap:
+                    heapq.heapreplace(heap, found)
     return heaps
 
 
@@ -90,7 +94,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
         F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("dim"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
     sizes = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if("asks").alias("asking")).first()
-    across, down = (max(1, -(-sizes["all"] // CANDIDATE_ROWS)), max(1, -(-sizes["asking"] // QUERY_ROWS)))
+    # Blocks and their number both grow with the root of the table, until a block is as large as may be.
+    across = max(1, int(sizes["all"] ** 0.5 / 16), -(-sizes["all"] // MAX_CANDIDATE_ROWS))
+    down = max(1, -(-sizes["asking"] // QUERY_ROWS))
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asking = rows.where("asks").select("dim", dealt(down).alias("down"), every(across).alias("across"), "id", "vector")

@@ -14,7 +14,8 @@ def found(spark, rows, **options):
 
 
 def test_agrees_with_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "CANDIDATE_ROWS", 300)
+    monkeypatch.setattr(nearest, "MAX_CANDIDATE_ROWS", 300)
+    monkeypatch.setattr(nearest, "TILE_ROWS", 100)
     monkeypatch.setattr(nearest, "QUERY_ROWS", 30)
     rnd = np.random.default_rng(7)
     data = rnd.normal(size=(1500, 24)).astype(np.float32)
