@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citypulse.constants import ADDRESS_KEPT_CHARS
 
 # A ZIP text: one to five ASCII digits, optionally followed by '.0' or a '-' and four digits.
-ZIP_PATTERN = r"^([0-9]{1,5})(\.0|-[0-9]{4})?$"
+ZIP_PATTERN = r"^([0-9]{1,5})(\.0|-[0-9]{4})?\z"
 
 
 def blank_to_null(c: Column) -> Column:

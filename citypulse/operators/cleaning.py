@@ -106,8 +106,8 @@ def taxi_rejects(raw: DataFrame, years=TRIP_YEARS) -> DataFrame:
 
 def _clean_rides(raw: DataFrame, provider: str, time_col: str, lat_col: str, lon_col: str,
                  layouts) -> DataFrame:
-    rides = raw.select(parsed_once(
-        F.lit(provider).alias("provider"),
+    # The provider stands outside the generator, so that a filter on it can spare the whole table.
+    rides = raw.select(F.lit(provider).alias("provider"), parsed_once(
         parse_wallclock(strip_text(F.col(time_col)), layouts).alias("pickup_ts"),
         parse_decimal(strip_text(F.col(lat_col))).alias("lat"),
         parse_decimal(strip_text(F.col(lon_col))).alias("lon"),
@@ -128,15 +128,14 @@ def clean_lyft_pickups(raw: DataFrame) -> DataFrame:
 
 def checked_permits(raw: DataFrame) -> DataFrame:
     """Raw permit lines that pass the checks, with the parsed columns beside them."""
-    parsed = raw.select(
-        *raw.columns,
+    parsed = raw.select(*raw.columns, parsed_once(
         F.col("event_id").alias("_permit_id"),
         strip_text(F.col("event_type")).alias("_kind"),
         parse_wallclock(F.col("start_date_time"), PERMIT_TIME_FORMATS).alias("_start_ts"),
         parse_wallclock(F.col("end_date_time"), PERMIT_TIME_FORMATS).alias("_end_ts"),
         normalise_address(F.col("event_location")).alias("_address"),
         strip_text(F.col("event_borough")).alias("_borough"),
-    )
+    ))
     return parsed.where(F.col("_start_ts").isNotNull() & F.col("_end_ts").isNotNull()
                         & F.col("_address").isNotNull())
 
@@ -150,11 +149,9 @@ def clean_permits(raw: DataFrame) -> DataFrame:
     """Distinct raw permit lines, typed, with the event's first place as address.
 
     Exact repeats of a raw line (all columns, null equal to null) count once.
-    Lines that fail are dropped before the de-duplicating shuffle, which is
-    equivalent because the checks depend on the line alone, and the shuffle then
-    carries only lines that are kept.
+    They go before anything is parsed, by a hash aggregate on the raw columns.
     """
-    return permit_output(checked_permits(raw).dropDuplicates(raw.columns))
+    return permit_output(checked_permits(raw.distinct()))
 
 
 def clean_licences(raw: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def locate_points(points: DataFrame, shapes: DataFrame, key: str, x: str, y: str
 
     keys = F.array_sort(F.array_distinct(F.transform(F.filter("cands", hit), lambda c: c.key)))
     out = joined.withColumn("_keys", keys).withColumn(
-        "match_count", F.coalesce(F.size("_keys"), F.lit(0)).cast("int")
+        "match_count", F.when(F.col("_keys").isNull(), 0).otherwise(F.size("_keys")).cast("int")
     ).withColumn("match", F.get(F.col("_keys"), 0))
     cols = [c for c in points.columns] + ["match_count", "match"]
     if keep_keys:
@@ -195,7 +195,7 @@ def zones_to_zip(zones: DataFrame, zips: DataFrame, cell: float = DEFAULT_CELL)
     return j.select(
         "location_id", "zone", "borough",
         F.coalesce(F.get(inside, 0), F.get(F.col("cands"), 0)).alias("zip"),
-        F.coalesce(F.size("cands"), F.lit(0)).cast("int").alias("match_count"),
+        F.when(F.col("cands").isNull(), 0).otherwise(F.size("cands")).cast("int").alias("match_count"),
     )
 
 

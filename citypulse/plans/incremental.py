@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning, geocoding
 from citypulse.plans.inputs import Inputs
+from citypulse.sources.tables import read_stored
 from citypulse.sources.versioned import SlotTable
 from citypulse.sources.workspace import job_dir
 
@@ -29,13 +30,14 @@ def rewrite_months(raw_trips: DataFrame, store: str) -> DataFrame:
     exactly the months present in its cleaned input, every other month keeps its
     earlier version, and running the same input twice changes nothing. Nothing
     is deleted; a run that stops before its log row leaves no visible change.
+    A month with many trips is written by several tasks.
     """
     spark = raw_trips.sparkSession
     run = uuid.uuid4().hex
     trips = (cleaning.clean_taxi_trips(raw_trips)
              .withColumn("year", F.year("pickup_ts")).withColumn("month", F.month("pickup_ts"))
              .withColumn("v", F.lit(run)))
-    (trips.repartition("year", "month").write.mode("append")
+    (trips.hint("rebalance", F.col("year"), F.col("month")).write.mode("append")
      .partitionBy("year", "month", "v").parquet(f"{store}/trips"))
     present = (spark.read.parquet(f"{store}/trips").where(F.col("v") == run)
                .select("year", "month").distinct().collect())
@@ -47,10 +49,7 @@ def rewrite_months(raw_trips: DataFrame, store: str) -> DataFrame:
 
 
 def _month_log(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return spark.read.schema(_MONTH_LOG).parquet(f"{store}/_months")
-    except Exception:
-        return spark.createDataFrame([], _MONTH_LOG)
+    return read_stored(spark, f"{store}/_months", _MONTH_LOG)
 
 
 def stored_months(spark: SparkSession, store: str) -> DataFrame:

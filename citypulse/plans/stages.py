@@ -8,8 +8,10 @@ enter as scalar subqueries over the written tables, so nothing passes through
 Spark's driver but the final handful of numbers.
 """
 
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from citypulse.constants import AIRPORT_CODES, DEFAULT_YEAR
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning, profiling, zips
 from citypulse.plans.inputs import Inputs
+from citypulse.schemas import RAW_SCHEMAS
 from citypulse.sources.sinks import write_single_csv, write_table
+from citypulse.sources.tables import read_stored, table_path
 from citypulse.sources.versioned import VersionLog
 from citypulse.sources.workspace import job_dir
 
@@ -47,8 +51,9 @@ def cleaned_tables(spark: SparkSession, clean_dir: str) -> dict[str, DataFrame]:
     out = {attr: spark.read.parquet(f"{clean_dir}/{name}") for name, (_, attr) in CLEANED.items()}
     try:
         out["address_zip_map"] = spark.read.parquet(f"{clean_dir}/address_zip")
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     return out
 
 
@@ -217,27 +222,50 @@ def run_comparison(spark: SparkSession, base: str, year: int = DEFAULT_YEAR) ->
 _MANIFEST = "stage string, output string, rows bigint, folder string, seq bigint"
 
 
+_RUNS = "seq bigint, inputs string, folder string"
+
+
 def _manifest(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
-    """Rows of the newest finished attempt of ``stage``, or None when none finished."""
-    try:
-        log = spark.read.schema(_MANIFEST).json(f"{root}/_stages")
-    except Exception:
-        return None
-    rows = log.where(F.col("stage") == stage)
-    first = rows.agg(F.min("folder")).first()[0]
-    return None if first is None else rows.where(F.col("folder") == first)
+    """What ``stage`` has written in the run below ``root``, or None if it hasn't finished."""
+    rows = read_stored(spark, f"{root}/_stages", _MANIFEST, "json").where(F.col("stage") == stage)
+    last = rows.agg(F.max_by("folder", "seq")).first()[0]
+    return None if last is None else rows.where(F.col("folder") == last)
+
+
+def _inputs_identity(spark: SparkSession, base: str, year: int) -> str:
+    """A key that changes with any file of the raw tables, and with the year asked for."""
+    marks = [str(year)]
+    for name in sorted(RAW_SCHEMAS):
+        files = spark.read.parquet(table_path(base, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        marks.append(str(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+    return hashlib.sha1("|".join(marks).encode()).hexdigest()
+
+
+def _run_folder(spark: SparkSession, base: str, root: str, year: int) -> str:
+    """The folder of the last run if it has stopped early over the same inputs, else a new one."""
+    inputs = _inputs_identity(spark, base, year)
+    last = read_stored(spark, f"{root}/_runs", _RUNS, "json").orderBy(F.desc("seq")).first()
+    if last and last["inputs"] == inputs and _manifest(spark, last["folder"], "compare") is None:
+        return last["folder"]
+    folder = f"{root}/run-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(last["seq"] + 1 if last else 0, inputs, folder)], _RUNS).coalesce(1).write.mode(
+        "append").json(f"{root}/_runs")
+    return folder
 
 
 def run_all(spark: SparkSession, base: str, root: str, year: int = DEFAULT_YEAR,
             stop_after: str | None = None) -> DataFrame:
-    """Clean, analyse and compare in order, resuming at the first unfinished stage.
+    """Clean, analyse and compare in order, resuming a run that stopped at its first unfinished stage.
 
     Each stage writes into a fresh attempt folder; only after all its outputs are
     written are its outputs, counts and folder appended to the stage log. Later
     stages and readers find outputs only through that log, so an interrupted
-    attempt leaves nothing visible and a rerun simply starts that stage again.
-    ``stop_after`` ends the run after the named stage, as a stop would.
+    attempt leaves nothing visible and the next call simply starts that stage again.
+    After a finished run, or if the inputs or the year have changed, everything is
+    computed anew. ``stop_after`` ends the run after the named stage, as a stop would.
     """
+    root = _run_folder(spark, base, root, year)
     folders: dict[str, str] = {}
     stages = ("clean", "analyse", "compare")
     for seq, stage in enumerate(stages):

@@ -1,5 +1,6 @@
 """Raw input tables, read with their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.schemas import RAW_SCHEMAS
@@ -10,24 +11,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Raw tables whose rows need per-row parsing work; shape tables are small and fixed.
-ROW_TABLES = {"taxi_trips", "uber_pickups", "lyft_pickups", "flights", "permits", "licences", "geocode_replies"}
+def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read raw table ``name`` with its declared schema; columns are bound by name."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read raw table ``name`` with its declared schema; columns are bound by name.
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop file system."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(at).isDirectory()
+
+
+def read_stored(spark: SparkSession, path: str, schema: str, form: str = "parquet") -> DataFrame:
+    """A table that earlier runs have written, or no rows if there is none yet.
 
-    A row table whose files give fewer input splits than the cluster has cores
-    (a small input, such as one file of one row group) is spread round-robin over
-    all cores so its parsing runs in parallel. Large inputs already have at least
-    as many splits as cores and are never reshuffled.
+    Only a missing path counts as none: any other error is raised, so a refused
+    read is never taken for an empty table.
     """
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base, name))
-    if name in ROW_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    try:
+        return spark.read.schema(schema).format(form).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_text(spark: SparkSession, glob: str) -> DataFrame:

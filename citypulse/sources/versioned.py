@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citypulse.sources.tables import read_stored
+
 _LOG_SCHEMA = "commit_id string, seq long, folder string"
 
 
@@ -24,10 +26,7 @@ class VersionLog:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return read_stored(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
 
     def head(self):
         rows = self._log().orderBy(F.col("seq").desc()).limit(1).collect()

@@ -1,8 +1,6 @@
 """The shared folder that jobs write their stored tables and progress into."""
 
-import functools
 import hashlib
-import pathlib
 import re
 
 from pyspark.sql import SparkSession
@@ -27,26 +25,17 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-@functools.cache
-def code_version() -> str:
-    """Digest of this package's source (Python and SQL files)."""
-    root = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
-            h.update(str(f.relative_to(root)).encode())
-            h.update(f.read_bytes())
-    return h.hexdigest()[:12]
+#: Changes only when stored tables or progress are laid out in another way.
+STATE_FORMAT = 1
 
 
 def state_root(spark: SparkSession) -> str:
     """Folder of the stored state (outputs, logs, checkpoints) kept by the registered jobs.
 
-    It is keyed by the package's source digest: results and progress written by
-    other code are never reused as if this code had produced them, so a new
-    version of the library starts its stored jobs afresh.
+    A new version of the library goes on with the state of the last one, unless
+    the layout has changed.
     """
-    return f"{shared_dir(spark)}/citypulse/code-{code_version()}"
+    return f"{shared_dir(spark)}/citypulse/format-{STATE_FORMAT}"
 
 
 def job_dir(spark: SparkSession, job: str, inputs: str) -> str:

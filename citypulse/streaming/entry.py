@@ -7,7 +7,7 @@ processed are not read again, and the result is the same table.
 from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.plans.inputs import Inputs
-from citypulse.sources.sinks import write_table
+from citypulse.sources.tables import is_folder, table_path
 from citypulse.sources.workspace import job_dir
 from citypulse.streaming import jobs
 
@@ -20,32 +20,38 @@ def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
     return f"{root}/out", f"{root}/checkpoint"
 
 
+def _source(spark: SparkSession, base: str, table: str) -> tuple[str, dict]:
+    """Where the files of a raw table land: in its own folder, or as a single file among others."""
+    path = table_path(base, table)
+    if is_folder(spark, path):
+        return path, {"files_per_batch": FILES_PER_BATCH}
+    return base, {"files_per_batch": FILES_PER_BATCH, "pattern": f"{table}.parquet"}
+
+
 def stream_clean_trips(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _dirs(spark, "stream_clean_trips", base)
-    return jobs.stream_clean_trips(spark, base, out, ckpt, pattern="taxi_trips.parquet", files_per_batch=FILES_PER_BATCH)
+    source, files = _source(spark, base, "taxi_trips")
+    return jobs.stream_clean_trips(spark, source, *_dirs(spark, "stream_clean_trips", base), **files)
 
 
 def stream_dedup_permits(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _dirs(spark, "stream_dedup_permits", base)
-    return jobs.stream_dedup_permits(spark, base, out, ckpt, pattern="permits.parquet", files_per_batch=FILES_PER_BATCH)
+    source, files = _source(spark, base, "permits")
+    return jobs.stream_dedup_permits(spark, source, *_dirs(spark, "stream_dedup_permits", base), **files)
 
 
 def stream_airport_pickups_daily(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _dirs(spark, "stream_airport_pickups_daily", base)
-    return jobs.stream_airport_pickups_daily(spark, base, out, ckpt, pattern="taxi_trips.parquet", files_per_batch=FILES_PER_BATCH)
+    source, files = _source(spark, base, "taxi_trips")
+    return jobs.stream_airport_pickups_daily(
+        spark, source, *_dirs(spark, "stream_airport_pickups_daily", base), **files)
 
 
 def stream_flight_arrivals_daily(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _dirs(spark, "stream_flight_arrivals_daily", base)
-    return jobs.stream_flight_arrivals_daily(spark, base, out, ckpt, pattern="flights.parquet", files_per_batch=FILES_PER_BATCH)
+    source, files = _source(spark, base, "flights")
+    return jobs.stream_flight_arrivals_daily(
+        spark, source, *_dirs(spark, "stream_flight_arrivals_daily", base), **files)
 
 
 def stream_zip_pickup_counts(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _dirs(spark, "stream_zip_pickup_counts", base)
-    dim_path = f"{job_dir(spark, 'stream_zip_pickup_counts', base)}/zone_zip"
-    try:
-        dim = spark.read.parquet(dim_path)
-    except Exception:
-        write_table(Inputs(spark, base).zones_to_zip.select("location_id", "zip"), dim_path)
-        dim = spark.read.parquet(dim_path)
-    return jobs.stream_zip_pickup_counts(spark, base, dim, out, ckpt, pattern="taxi_trips.parquet", files_per_batch=FILES_PER_BATCH)
+    source, files = _source(spark, base, "taxi_trips")
+    zones = Inputs(spark, base).zones_to_zip.select("location_id", "zip")
+    return jobs.stream_zip_pickup_counts(
+        spark, source, zones, *_dirs(spark, "stream_zip_pickup_counts", base), **files)
