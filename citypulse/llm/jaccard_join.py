@@ -9,6 +9,7 @@ share bring documents together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -205,34 +206,40 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     groups = materialize(connected_components(
         postings.join(shared, "token").select(F.col("set_key").alias("u"), "v").where("u <> v").distinct()))
 
-    # Each group is cut into blocks, and each pair of its blocks makes a cell. Small groups share cells.
-    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    small = sizes.where(F.col("size") <= BLOCK_SETS).agg(F.sum("size")).first()[0] or 0
+    # Sets can only be linked if they lie in the same or in neighbouring bands of size, so a group is
+    # taken apart into windows of two bands. Windows are cut into blocks, and each pair of blocks
+    # makes a cell. Small windows share cells.
     copies = described.where("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("tokens"))
+    band = F.floor(F.log("tokens") / (1.001 * max(math.log(100 / percent), 1e-6)))
+    placed = (groups.join(copies, groups["node"] == copies["set_key"]).withColumn("band", band)
+              .withColumn("window", F.explode(F.array(F.col("band"), F.col("band") - 1)))
+              .select("set_key", "root", "first_id", "copies", "window", (F.col("band") == F.col("window")).alias("low")))
+    sizes = materialize(placed.groupBy("root", "window").agg(F.count(F.lit(1)).alias("size"), F.count_if("low").alias("lows"))
+                        .where("size > 1 and lows > 0"))
+    small = sizes.where(F.col("size") <= BLOCK_SETS).agg(F.sum("size")).first()[0] or 0
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
-    members = (groups.join(sizes, "root").join(copies, groups["node"] == copies["set_key"])
-               .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    members = (placed.join(sizes, ["root", "window"])
+               .withColumn("block", F.pmod(F.xxhash64("set_key"), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("set_key", "root", "first_id", "copies", "block",
-                       F.when(F.col("size") <= BLOCK_SETS, F.pmod(F.xxhash64("root"), F.lit(1 + small // BLOCK_SETS)))
-                       .otherwise(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other"))).alias("cell"),
-                       (F.col("block") != F.col("other")).alias("across")))
+               .select("set_key", "root", "window", "low", "first_id", "copies", "block",
+                       F.when(F.col("size") <= BLOCK_SETS, F.pmod(F.xxhash64("root", "window"), F.lit(1 + small // BLOCK_SETS)))
+                       .otherwise(F.xxhash64("root", "window", F.least("block", "other"), F.greatest("block", "other")))
+                       .alias("cell"), (F.col("block") != F.col("other")).alias("across")))
 
     def compare(cell: pa.Table) -> pa.Table:
-        known: dict[tuple[int, int], tuple[tuple[np.ndarray, np.ndarray], int, int]] = {}
-        names = zip(*(cell.column(c).to_pylist() for c in ("root", "set_key", "copies", "block")), strict=True)
-        for (root, key, n, block), own in zip(names, shingler.sets(cell.column("_text")), strict=True):
+        known: dict[tuple[int, int], dict[int, tuple]] = {}
+        names = zip(*(cell.column(c).to_pylist() for c in ("root", "window", "set_key", "copies", "block", "low")), strict=True)
+        for (root, window, key, *rest), own in zip(names, shingler.sets(cell.column("_text")), strict=True):
             if len(own[0]) and _set_key(own[0]) == key:  # else another text under the same id
-                known[root, key] = own, n, block
+                known.setdefault((root, window), {})[key] = own, *rest
         across = len(cell) > 0 and cell.column("across")[0].as_py()
         out: list[tuple[int, int, int]] = []
-        by_root: dict[int, list[int]] = {}
-        for root, key in known:
-            by_root.setdefault(root, []).append(key)
-        for root, keys in by_root.items():
-            sets, n, block = zip(*(known[root, k] for k in keys), strict=True)
+        for found in known.values():
+            keys = [*found]
+            sets, n, block, low = zip(*found.values(), strict=True)
             linked = similar_pairs([*sets], percent)
+            linked &= np.array(low) | np.array(low)[:, None]  # two of the upper band meet in the next window
             if across:
                 linked &= np.array(block) != np.array(block)[:, None]
             label, before = np.arange(len(keys)), None
@@ -244,7 +251,7 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
         return pa.table({c: pa.array([o[i] for o in out], pa.int64()) for i, c in enumerate(("u", "v", "links"))})
 
     links = materialize(members.join(texts, F.col("first_id") == F.col("_id")).select(
-        "cell", "root", "set_key", "copies", "block", "across", "_text")
+        "cell", "root", "window", "low", "set_key", "copies", "block", "across", "_text")
         .groupBy("cell").applyInArrow(compare, "u long, v long, links long"))
     components = connected_components(links.select("u", "v"))
     partners = links.groupBy("u").agg(F.sum("links").alias("links"))
