@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,13 @@ BLOCK_SETS = 1000
 #: So many words are told apart by their frequency, which only decides how fast the join is, not what it finds.
 FREQUENT_WORDS = 1_000_000
 _IN_BATCH = 2
-_RUN_BYTES = 2 << 20
+_RUN_BYTES = 1 << 17
 _COLUMNS = 4096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += 32
+_LOWER = np.arange(1, 257, dtype=np.uint64)
+_LOWER[65:91] += np.uint64(32)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
@@ -46,6 +47,18 @@ def _mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@cache
+def _run_powers(base: np.uint64) -> np.ndarray:
+    return _powers(base, 2 * _RUN_BYTES)
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, modulo 2 to the 64."""
+    found = np.full(count, base)
+    found[:1] = 1
+    return np.cumprod(found, out=found)
+
+
 def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, A-Z lower-cased, and where each text begins among them."""
     solid = np.concatenate([[False], ~_SPACE[data], [False]])
@@ -53,14 +66,11 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     cut[starts] = True
     begins = np.flatnonzero(solid[1:] & (~solid[:-1] | cut))
     ends = np.flatnonzero(solid[:-1] & (~solid[1:] | cut))
-    powers = np.ones(len(data) + 1, np.uint64)
-    powers[1:] = _BASE
-    powers = np.cumprod(powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data] + np.uint64(1)) * powers[:-1], out=sums[1:])
-    inverse = np.ones(len(data) + 1, np.uint64)
-    inverse[1:] = _BACK
-    return _mixed((sums[ends] - sums[begins]) * np.cumprod(inverse)[begins]), np.searchsorted(begins, starts)
+    size = len(data) + 1
+    powers, inverse = ((_run_powers(b)[:size] if size <= 2 * _RUN_BYTES else _powers(b, size)) for b in (_BASE, _BACK))
+    sums = np.zeros(size, np.uint64)
+    np.cumsum(_LOWER[data] * powers[:-1], out=sums[1:])
+    return _mixed((sums[ends] - sums[begins]) * inverse[begins]), np.searchsorted(begins, starts)
 
 
 class Shingler:
@@ -200,39 +210,43 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
                 names=["id", "n_shingles", "set_key", "tokens"])
 
     described = materialize(texts.mapInArrow(describe, "id long, n_shingles long, set_key long, tokens array<long>"))
-    postings = described.select("set_key", F.explode("tokens").alias("token"))
-    shared = (postings.groupBy("token").agg(F.min("set_key").alias("v"), F.max("set_key").alias("last"))
-              .where("v < last").drop("last"))
-    groups = materialize(connected_components(
-        postings.join(shared, "token").select(F.col("set_key").alias("u"), "v").where("u <> v").distinct()))
-
-    # Sets can only be linked if they lie in the same or in neighbouring bands of size, so a group is
-    # taken apart into windows of two bands. Windows are cut into blocks, and each pair of blocks
-    # makes a cell. Small windows share cells.
+    # Sets can only be linked if they lie in the same or in neighbouring bands of size. So every set
+    # stands in two windows of two bands each, and groups form within a window. A pair of the
+    # window's upper band is left to the next window.
+    band = F.floor(F.log("n_shingles") / (1.001 * max(math.log(100 / percent), 1e-6))).cast("int")
+    windows = F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("window")
+    postings = described.select("set_key", band.alias("band"), F.explode("tokens").alias("token"))
+    shared = (postings.groupBy("token").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
+              .where("least < most").select("token"))
+    near = materialize(postings.join(shared.hint("shuffle_hash"), "token").select("token", "set_key", "band", windows))
+    hubs = (near.groupBy("token", "window").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"),
+                                                F.min("band").alias("lowest"))
+            .where("least < most and lowest = window").select("token", "window", "least"))
+    groups = connected_components(near.join(hubs, ["token", "window"]).where("set_key <> least").select(
+        F.xxhash64("set_key", "window").alias("u"), F.xxhash64("least", "window").alias("v")))
+
+    # Groups are cut into blocks, and each pair of blocks makes a cell. Small groups share cells.
     copies = described.where("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("tokens"))
-    band = F.floor(F.log("tokens") / (1.001 * max(math.log(100 / percent), 1e-6)))
-    placed = (groups.join(copies, groups["node"] == copies["set_key"]).withColumn("band", band)
-              .withColumn("window", F.explode(F.array(F.col("band"), F.col("band") - 1)))
-              .select("set_key", "root", "first_id", "copies", "window", (F.col("band") == F.col("window")).alias("low")))
-    sizes = materialize(placed.groupBy("root", "window").agg(F.count(F.lit(1)).alias("size"), F.count_if("low").alias("lows"))
-                        .where("size > 1 and lows > 0"))
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max(band).alias("band"))
+    placed = materialize(copies.select("*", windows).withColumn("node", F.xxhash64("set_key", "window")).join(groups, "node")
+                         .select("set_key", "root", "first_id", "copies", (F.col("band") == F.col("window")).alias("low")))
+    sizes = materialize(placed.groupBy("root").agg(F.count(F.lit(1)).alias("size")))
     small = sizes.where(F.col("size") <= BLOCK_SETS).agg(F.sum("size")).first()[0] or 0
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
-    members = (placed.join(sizes, ["root", "window"])
+    members = (placed.join(sizes, "root")
                .withColumn("block", F.pmod(F.xxhash64("set_key"), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("set_key", "root", "window", "low", "first_id", "copies", "block",
-                       F.when(F.col("size") <= BLOCK_SETS, F.pmod(F.xxhash64("root", "window"), F.lit(1 + small // BLOCK_SETS)))
-                       .otherwise(F.xxhash64("root", "window", F.least("block", "other"), F.greatest("block", "other")))
+               .select("set_key", "root", "low", "first_id", "copies", "block",
+                       F.when(F.col("size") <= BLOCK_SETS, F.pmod(F.xxhash64("root"), F.lit(1 + small // BLOCK_SETS)))
+                       .otherwise(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")))
                        .alias("cell"), (F.col("block") != F.col("other")).alias("across")))
 
     def compare(cell: pa.Table) -> pa.Table:
-        known: dict[tuple[int, int], dict[int, tuple]] = {}
-        names = zip(*(cell.column(c).to_pylist() for c in ("root", "window", "set_key", "copies", "block", "low")), strict=True)
-        for (root, window, key, *rest), own in zip(names, shingler.sets(cell.column("_text")), strict=True):
+        known: dict[int, dict[int, tuple]] = {}
+        names = zip(*(cell.column(c).to_pylist() for c in ("root", "set_key", "copies", "block", "low")), strict=True)
+        for (root, key, *rest), own in zip(names, shingler.sets(cell.column("_text")), strict=True):
             if len(own[0]) and _set_key(own[0]) == key:  # else another text under the same id
-                known.setdefault((root, window), {})[key] = own, *rest
+                known.setdefault(root, {})[key] = own, *rest
         across = len(cell) > 0 and cell.column("across")[0].as_py()
         out: list[tuple[int, int, int]] = []
         for found in known.values():
@@ -251,7 +265,7 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
         return pa.table({c: pa.array([o[i] for o in out], pa.int64()) for i, c in enumerate(("u", "v", "links"))})
 
     links = materialize(members.join(texts, F.col("first_id") == F.col("_id")).select(
-        "cell", "root", "window", "low", "set_key", "copies", "block", "across", "_text")
+        "cell", "root", "low", "set_key", "copies", "block", "across", "_text")
         .groupBy("cell").applyInArrow(compare, "u long, v long, links long"))
     components = connected_components(links.select("u", "v"))
     partners = links.groupBy("u").agg(F.sum("links").alias("links"))
