@@ -102,6 +102,19 @@ def top_pickup_zips(pickups_vs_active: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "zip", "pickups", "active_licences")
 
 
+def busiest_zips(pickups: DataFrame, permits: DataFrame, active_licences: DataFrame) -> DataFrame:
+    """All ZIPs of three (zip, n) tables by falling pickups, then by ZIP; those without pickups come last.
+
+    A count that a ZIP lacks is null. There is one row per ZIP code, so numbering them in one task is cheap.
+    """
+    found = None
+    for name, counts in (("pickups", pickups), ("permits", permits), ("active_licences", active_licences)):
+        counts = counts.where(F.col("zip").isNotNull()).select("zip", F.col("n").alias(name))
+        found = counts if found is None else found.join(counts, "zip", "full")
+    w = Window.orderBy(F.col("pickups").desc_nulls_last(), F.col("zip").asc())
+    return found.select(F.row_number().over(w).cast("int").alias("position"), "zip", "pickups", "permits", "active_licences")
+
+
 def airport_zip_pickups_daily(trips: DataFrame, dim: DataFrame) -> DataFrame:
     """Pickups per day in the airport ZIP codes, counted per (day, zone) first."""
     # ``dim`` carries the broadcast decision of ``zone_zip_dim``; a filter keeps it.

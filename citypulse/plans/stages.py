@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from citypulse.constants import AIRPORT_CODES, DEFAULT_YEAR
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning, profiling, zips
+from citypulse.plans import catalog
 from citypulse.plans.inputs import Inputs
 from citypulse.schemas import RAW_SCHEMAS
 from citypulse.sources.sinks import write_single_csv, write_table
@@ -219,6 +220,57 @@ def run_comparison(spark: SparkSession, base: str, year: int = DEFAULT_YEAR) ->
                           lambda out: run_comparison_stage(spark, clean_dir, analysis_dir, out, year))[1]
 
 
+SERIES = ("permit_trip_series", "permit_trip_series_outer", "licence_trip_series")
+
+
+def write_series_and_maps(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the daily ZIP series, with and without z-scores, and the two map tables under ``out``.
+
+    Returns (output, rows).
+    """
+    i = Inputs(spark, base)
+    names = []
+    for name in SERIES:
+        write_table(getattr(i, name), f"{out}/{name}_normalised")
+        whole = spark.read.parquet(f"{out}/{name}_normalised")
+        write_table(whole.drop(*[c for c in whole.columns if c.endswith("_z")]), f"{out}/{name}_raw")
+        names += [f"{name}_raw", f"{name}_normalised"]
+    for name, build in (("zip_activity_map", catalog.zip_activity_map),
+                        ("zone_airport_activity", catalog.zone_airport_activity)):
+        write_table(build(spark, base), f"{out}/{name}")
+        names.append(name)
+    return _rows(spark, [(F.lit(n).alias("output"), _count(spark, f"{out}/{n}").cast("long").alias("rows"))
+                         for n in names])
+
+
+def publish_series_and_maps(spark: SparkSession, base: str) -> DataFrame:
+    """Renew the stored series and map tables that visualisations read; (output, rows) of each."""
+    return _run_versioned(spark, "publish", base, lambda out: write_series_and_maps(spark, base, out))[1]
+
+
+def busiest_zips_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every ZIP with pickups, permits or active licences, busiest first; also stored as one sorted CSV file."""
+    def write(out: str) -> DataFrame:
+        i = Inputs(spark, base)
+        write_table(zips.busiest_zips(i.taxi_zip_counts, i.permit_zip_counts, i.active_licences_by_zip), f"{out}/report")
+        report = spark.read.parquet(f"{out}/report")
+        write_single_csv(report, f"{out}/csv", ["position"])
+        return report
+
+    return _run_versioned(spark, "busiest_zips", base, write)[1]
+
+
+def stored_output(spark: SparkSession, job: str, base: str, name: str) -> DataFrame:
+    """Table ``name`` as the last finished run of ``job`` over ``base`` has left it.
+
+    Jobs are ``clean``, ``profile``, ``analyse``, ``compare``, ``publish`` and ``busiest_zips``.
+    """
+    folder = VersionLog(spark, job_dir(spark, job, base)).current()
+    if folder is None:
+        raise LookupError(f"No finished run of {job} over {base}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 _MANIFEST = "stage string, output string, rows bigint, folder string, seq bigint"
 
 

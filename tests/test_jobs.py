@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from citypulse.operators import zips
 from citypulse.plans import catalog, incremental, stages
 from citypulse.plans.inputs import Inputs
 from citypulse.streaming import jobs
@@ -31,6 +32,28 @@ def test_run_all_resumes(spark, sf001, scratch):
     assert resumed.count() == 21
 
 
+def test_published_tables_hold_their_reports(spark, sf001):
+    first = dict(map(tuple, stages.publish_series_and_maps(spark, sf001).collect()))
+    assert len(first) == 8 and first["zip_activity_map"] > 0
+    assert dict(map(tuple, stages.publish_series_and_maps(spark, sf001).collect())) == first
+    for name in ("permit_trip_series_outer_normalised", "zone_airport_activity"):
+        stored = stages.stored_output(spark, "publish", sf001, name)
+        ok, msg = same_rows(stored.collect(), getattr(catalog, name.removesuffix("_normalised"))(spark, sf001).collect())
+        assert ok, msg
+    raw = stages.stored_output(spark, "publish", sf001, "licence_trip_series_raw")
+    assert raw.columns == ["day", "zip", "licences", "pickups"] and raw.count() == first["licence_trip_series_normalised"]
+
+
+def test_busiest_zips(spark, sf001):
+    table = lambda *rows: spark.createDataFrame(rows, "zip string, n long")
+    found = zips.busiest_zips(table(("2", 5), ("1", 5), ("3", 9), (None, 4)), table(("2", 1), ("9", 8)), table(("8", 7)))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "3", 9, None, None), (2, "1", 5, None, None), (3, "2", 5, 1, None), (4, "8", None, None, 7), (5, "9", None, 8, None)]
+    report = stages.busiest_zips_report(spark, sf001)
+    lines = stages.stored_output(spark, "busiest_zips", sf001, "report")
+    assert report.count() == lines.count() > 20
+
+
 def test_rewrite_months_replaces_only_present_months(spark, sf001, scratch):
     raw = Inputs(spark, sf001).raw("taxi_trips")
     store = f"{scratch}/months"
