@@ -25,7 +25,9 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     ``narrator`` stay system turns and get no rendering of their own.
 
     A part holds the turns of ``turns_in_part`` consecutive turn numbers, so a conversation of any
-    length is rendered in pieces of bounded size, and only for those who speak in the piece.
+    length is rendered in pieces of bounded size. Everyone who speaks anywhere in a conversation gets
+    all of its parts, those without a word of theirs too, so the parts of a perspective are the whole
+    dialogue.
 
     Rows without a conversation id belong to no dialogue and are left out. Exactly repeated rows
     count once; different texts under one turn number follow each other in order of speaker and
@@ -39,8 +41,9 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
         F.struct(F.col(turn_col).alias("turn"), speaker.alias("speaker"),
                  F.coalesce(F.col(text_col), F.lit("")).alias("text")).alias("said")).distinct()
     parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
-    seen = parts.withColumn("perspective", F.explode(F.array_except(
-        F.array_distinct(F.transform("said", lambda s: s["speaker"])), F.array(F.lit(narrator)))))
+    speakers = turns.select(F.col(conv_col).alias("conv_id"), speaker.alias("perspective")).where(
+        F.col("perspective") != narrator).distinct()
+    seen = parts.join(speakers, "conv_id")
 
     def rendered(s: Column) -> Column:
         own = s["speaker"] == F.col("perspective")

@@ -32,5 +32,16 @@ def test_long_and_odd_dialogues(spark):
             assert [r["text"][s:e] for s, e in r["mask"]] == want
 
 
+def test_every_perspective_is_the_whole_dialogue(spark):
+    # A dialogue made up for this test: bob falls silent early, and one part has system turns alone.
+    who = lambda i: "system" if 8 <= i < 12 else "bob" if i == 1 else "ann"
+    out = rendered(spark, [(1, i, who(i), f"line {i}", None) for i in range(20)], turns_in_part=4)
+    assert set(out) == {(1, part, name) for part in range(5) for name in ("ann", "bob")}
+    for name in ("ann", "bob"):
+        whole = "".join(out[1, part, name]["text"] for part in range(5))
+        assert [line for line in whole.split("\n") if line.startswith("line")] == [f"line {i}<|im_end|>" for i in range(20)]
+    assert out[1, 4, "bob"]["mask"] == [] and out[1, 2, "ann"]["text"].count("<|im_start|>system") == 4
+
+
 def test_empty(spark):
     assert rendered(spark, []) == {}
