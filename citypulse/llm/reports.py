@@ -8,6 +8,7 @@ returns a compact, comparable result: ids, counts, digests and decisions.
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from citypulse.llm import (bpe, chat_perspectives, decontamination, jaccard_join, language_id, nearest, sharding,
                            toxicity, url_rules, warc)
 from citypulse.sources.tables import table_path
+from citypulse.sources.workspace import shared_dir
 
 URL_RULES = (url_rules.Rule("block", "net"), url_rules.Rule("allow", "example.net", "/en/"),
              url_rules.Rule("block", "example.com", "/de/"), url_rules.Rule("allow", "org", "/fr/"))
@@ -47,9 +49,11 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents into 16 shards of nearly equal bytes, equal texts side by side."""
-    return sharding.assign_shards(_table(spark, folder, "documents"), shards=16).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    """Write all documents into 16 shards of nearly equal bytes, equal texts side by side, and tell what each holds."""
+    written = sharding.write_shards(_table(spark, folder, "documents"), f"{shared_dir(spark)}/shards/{uuid.uuid4().hex}",
+                                    shards=16)
+    return written.select(
+        "doc_id", *sharding.size_and_checksum(), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

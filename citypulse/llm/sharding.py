@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.sources.workspace import materialize
@@ -31,13 +31,22 @@ class Bin(NamedTuple):
         return (self.prefix % (1 << self.bits)) << (KEY_BITS - self.bits)
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Id, size, checksum and sort key: the upper half hashes the text, the lower half the id."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    upper = F.xxhash64(text).bitwiseAND(F.lit(-1 << 32))
+def _sort_key(id_col: str, text_col: str) -> Column:
+    """The upper half hashes the text, the lower half the id."""
+    upper = F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).bitwiseAND(F.lit(-1 << 32))
     lower = F.xxhash64(F.col(id_col), F.lit(1)).bitwiseAND(F.lit((1 << 32) - 1))
-    return docs.select(F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"), upper.bitwiseOR(lower).alias("sort_key"))
+    return upper.bitwiseOR(lower)
+
+
+def size_and_checksum(text_col: str = "text") -> tuple[Column, Column]:
+    """``size``, the bytes of a row's text plus one, and ``text_crc32``. A null text is empty."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id, size, checksum and sort key."""
+    return docs.select(F.col(id_col), *size_and_checksum(text_col), _sort_key(id_col, text_col).alias("sort_key"))
 
 
 def _counts(keyed: DataFrame, bits: int) -> list[Bin]:
@@ -99,6 +108,31 @@ def splitters(bins: list[Bin], shards: int, part_bytes: int) -> list[tuple[int,
     return parts
 
 
+def _index(keyed: DataFrame, shards: int, tolerance: float, part_bytes: int) -> DataFrame:
+    """Which keys belong to which part and shard: a small table, without rows if ``keyed`` has none."""
+    parts = splitters(histogram(keyed, shards, tolerance), shards, part_bytes)
+    lows = [low for low, _, _ in parts]
+    # Which part holds a key depends on its first bits alone, but for bins that were split further.
+    spans = [(p, bisect_right(lows, p << (KEY_BITS - FIRST_BITS)) - 1,
+              bisect_right(lows, ((p + 1) << (KEY_BITS - FIRST_BITS)) - 1)) for p in range(1 << FIRST_BITS)]
+    return keyed.sparkSession.createDataFrame(
+        [(_signed(p << (KEY_BITS - FIRST_BITS)) >> (KEY_BITS - FIRST_BITS), i, _signed(lows[i]) if i > first else None,
+          _signed(lows[i + 1]) if i + 1 < last else None, *parts[i][1:])
+         for p, first, last in spans for i in range(max(first, 0), last)],
+        "prefix long, part int, low long, high long, shard int, before long")
+
+
+def _placed(rows: DataFrame, index: DataFrame, id_col: str) -> DataFrame:
+    """``rows``, which have a sort key, with ``shard``, ``part`` and ``slot``, exchanged once and in slot order."""
+    key = F.col("sort_key")
+    found = rows.join(F.broadcast(index), (F.shiftright(key, KEY_BITS - FIRST_BITS) == F.col("prefix"))
+                      & (F.col("low").isNull() | (key >= F.col("low")))
+                      & (F.col("high").isNull() | (key < F.col("high"))))
+    return found.selectExpr(
+        *(f"`{c}`" for c in rows.columns), "shard", "part",
+        f"before + row_number() over (partition by shard, part order by sort_key, `{id_col}`) - 1 as slot")
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text",
                   tolerance: float = TOLERANCE, part_bytes: int = PART_BYTES) -> DataFrame:
     """Id, ``size``, ``text_crc32``, ``shard``, ``part`` and ``slot`` of every row.
@@ -113,35 +147,21 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
     An empty table gives no rows. Other columns are ignored.
     """
     keyed = materialize(_keyed(docs, id_col, text_col))
-    parts = splitters(histogram(keyed, shards, tolerance), shards, part_bytes)
-    if not parts:
-        return keyed.select(id_col, "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).alias("part"),
-                            F.lit(0).cast("long").alias("slot"))
-    lows = [low for low, _, _ in parts]
-    # Which part holds a key depends on its first bits alone, but for bins that were split further.
-    spans = [(p, bisect_right(lows, p << (KEY_BITS - FIRST_BITS)) - 1,
-              bisect_right(lows, ((p + 1) << (KEY_BITS - FIRST_BITS)) - 1)) for p in range(1 << FIRST_BITS)]
-    index = keyed.sparkSession.createDataFrame(
-        [(_signed(p << (KEY_BITS - FIRST_BITS)) >> (KEY_BITS - FIRST_BITS), i, _signed(lows[i]) if i > first else None,
-          _signed(lows[i + 1]) if i + 1 < last else None, *parts[i][1:])
-         for p, first, last in spans for i in range(max(first, 0), last)],
-        "prefix long, part int, low long, high long, shard int, before long")
-    key = F.col("sort_key")
-    placed = keyed.join(F.broadcast(index), (F.shiftright(key, KEY_BITS - FIRST_BITS) == F.col("prefix"))
-                        & (F.col("low").isNull() | (key >= F.col("low")))
-                        & (F.col("high").isNull() | (key < F.col("high"))))
-    return placed.selectExpr(
-        f"`{id_col}`", "size", "text_crc32", "shard", "part",
-        f"before + row_number() over (partition by part order by sort_key, `{id_col}`) - 1 as slot")
+    return _placed(keyed, _index(keyed, shards, tolerance, part_bytes), id_col).drop("sort_key")
 
 
-def write_shards(docs: DataFrame, folder: str, id_col: str = "doc_id", **options) -> None:
-    """Write all columns of ``docs`` to ``folder``, a sub-folder ``shard=`` for each shard, in slot order.
+def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text",
+                 tolerance: float = TOLERANCE, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Write every row to the shard that ``assign_shards`` gives it; returns the rows as written.
 
-    Ids have to be unique. The rows are exchanged once, by the parts of ``assign_shards``.
+    ``folder`` gets a sub-folder ``shard=`` for each shard, with files in slot order. The rows keep
+    all their columns and get ``slot`` and ``shard``, in place of columns of these names. Only sort
+    keys and sizes are read to find the boundaries; whole rows are exchanged once. Ids may be null
+    or repeated.
     """
-    places = assign_shards(docs, id_col=id_col, **options).select(
-        F.col(id_col).alias("_place_of"), "shard", F.col("part").alias("_part"), F.col("slot").alias("_slot"))
-    rows = docs.drop("shard").join(places, docs[id_col] == F.col("_place_of")).drop("_place_of")
-    (rows.repartition(F.col("_part")).sortWithinPartitions("shard", "_slot").drop("_part", "_slot")
-     .write.partitionBy("shard").parquet(folder))
+    index = _index(materialize(_keyed(docs, id_col, text_col).select("size", "sort_key")), shards, tolerance, part_bytes)
+    kept = docs.drop("shard", "slot")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept.columns)).alias("row"), F.col(id_col).alias("id"),
+                       _sort_key(id_col, text_col).alias("sort_key"))
+    _placed(rows, index, "id").select("row.*", "slot", "shard").write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(kept.schema.add("slot", "long").add("shard", "integer")).parquet(folder)

@@ -1,6 +1,10 @@
 import random
 import zlib
+from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from citypulse.llm.reports import document_shards
 from citypulse.llm.sharding import assign_shards, write_shards
 
 SCHEMA = "doc_id long, text string, shard string, slot string, size string"
@@ -50,3 +54,28 @@ def test_written_shards_hold_every_row(spark, scratch):
     back = spark.read.parquet(f"{scratch}/out")
     assert back.select("doc_id", "text").exceptAll(docs).count() == 0 and back.count() == 500
     assert back.select("shard").distinct().count() == 4
+
+
+def test_written_rows_are_whole_and_in_their_places(spark, scratch):
+    rows = [(i if i % 9 else None, f"text {i % 400} " * (i % 5) or None, "old") for i in range(2000)] + [(1, "twice", "old")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, slot string")
+    back = write_shards(docs, f"{scratch}/out", shards=4)
+    assert sorted(map(str, back.select("doc_id", "text").collect())) == sorted(map(str, docs.drop("slot").collect()))
+    by_shard = {}
+    for r in back.select("shard", "slot").collect():
+        by_shard.setdefault(r["shard"], []).append(r["slot"])
+    assert sorted(by_shard) == [0, 1, 2, 3]
+    assert all(sorted(slots) == list(range(len(slots))) for slots in by_shard.values())
+    known = lambda found: sorted(map(tuple, found.where("doc_id > 1").select("doc_id", "shard", "slot").collect()))
+    assert known(back) == known(assign_shards(docs, shards=4))
+    for file in Path(scratch, "out").glob("shard=*/*.parquet"):
+        slots = pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()
+        assert slots == sorted(slots)
+    assert write_shards(docs.limit(0), f"{scratch}/none").collect() == []
+
+
+def test_document_shards_are_those_written(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(300)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = document_shards(spark, scratch)
+    assert found.count() == 300 and found.inputFiles() and all("/shard=" in f for f in found.inputFiles())
