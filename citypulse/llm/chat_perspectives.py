@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citypulse.sources.workspace import materialize
+
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 TURNS_IN_PART = 64
 
@@ -14,6 +16,32 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|", "< |")
 
 
+def _crowded(rows: DataFrame, size: int) -> DataFrame:
+    """Ids of the conversations that have more than ``size`` rows in one part."""
+    return materialize(rows.groupBy("conv_id", "part").count().where(F.col("count") > size).select("conv_id").distinct())
+
+
+def _cut_by_rows(rows: DataFrame, size: int) -> DataFrame:
+    """The rows of crowded conversations (conv_id, said) with a ``part`` for every ``size`` of them.
+
+    All rows are sorted over many tasks, each of which holds a slice of the order. A row's number in
+    its conversation is its number in the slice plus the rows that earlier slices have of it. Parts
+    of turns without a number end with -1.
+    """
+    late = F.col("said")["turn"].isNull()
+    order = ["conv_id", "late", "said"]
+    ordered = materialize(
+        rows.select("conv_id", late.alias("late"), "said").repartitionByRange(*order).sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("at")))
+    held = ordered.groupBy("conv_id", "late", "slice").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("conv_id", "late")
+    before = F.sum("n").over(whole.orderBy("slice")) - F.col("n")
+    held = held.select("conv_id", "late", "slice", (before - F.col("first")).alias("shift"),
+                       F.when(F.col("late"), F.ceil(F.sum("n").over(whole) / size)).otherwise(0).alias("parts"))
+    part = F.floor((F.col("at") + F.col("shift")) / size) - F.col("parts")
+    return ordered.join(held, ["conv_id", "late", "slice"]).select("conv_id", part.cast("long").alias("part"), "said")
+
+
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                         speaker_col: str = "role", text_col: str = "text",
                         narrator: str = "system", turns_in_part: int = TURNS_IN_PART) -> DataFrame:
@@ -25,21 +53,30 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     ``narrator`` stay system turns and get no rendering of their own.
 
     A part holds the turns of ``turns_in_part`` consecutive turn numbers, so a conversation of any
-    length is rendered in pieces of bounded size. Everyone who speaks anywhere in a conversation gets
-    all of its parts, those without a word of theirs too, so the parts of a perspective are the whole
-    dialogue.
+    length is rendered in pieces of bounded size. If more turns than that share such a stretch of
+    numbers, or have none, the conversation is cut after every ``turns_in_part`` turns instead.
+    Everyone who speaks anywhere in a conversation gets all of its parts, those without a word of
+    theirs too, so the parts of a perspective are the whole dialogue.
 
     Rows without a conversation id belong to no dialogue and are left out. Exactly repeated rows
     count once; different texts under one turn number follow each other in order of speaker and
     text. A null speaker is the narrator, a null text is empty, and turns without a number come
-    last, in a part of their own (-1). Other columns are ignored.
+    last, in a part of their own (-1) or, if they are many, in several (..., -2, -1, in this order).
+    Other columns are ignored.
     """
     speaker = F.coalesce(F.col(speaker_col).cast("string"), F.lit(narrator))
-    rows = turns.where(F.col(conv_col).isNotNull()).select(
-        F.col(conv_col).alias("conv_id"),
-        F.coalesce(F.floor(F.col(turn_col) / turns_in_part), F.lit(-1)).cast("long").alias("part"),
+    known = turns.where(F.col(conv_col).isNotNull())
+    place = (F.col(conv_col).alias("conv_id"),
+             F.coalesce(F.floor(F.col(turn_col) / turns_in_part), F.lit(-1)).cast("long").alias("part"))
+    rows = known.select(
+        *place,
         F.struct(F.col(turn_col).alias("turn"), speaker.alias("speaker"),
                  F.coalesce(F.col(text_col), F.lit("")).alias("text")).alias("said")).distinct()
+    crowded = _crowded(known.select(*place), turns_in_part)
+    if not crowded.isEmpty():
+        crowded = _crowded(rows.join(crowded, "conv_id", "left_semi"), turns_in_part)  # without repeated rows
+        rows = rows.join(crowded, "conv_id", "left_anti").unionByName(
+            _cut_by_rows(rows.join(crowded, "conv_id", "left_semi"), turns_in_part))
     parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
     speakers = turns.select(F.col(conv_col).alias("conv_id"), speaker.alias("perspective")).where(
         F.col("perspective") != narrator).distinct()

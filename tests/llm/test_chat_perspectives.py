@@ -43,5 +43,22 @@ def test_every_perspective_is_the_whole_dialogue(spark):
     assert out[1, 4, "bob"]["mask"] == [] and out[1, 2, "ann"]["text"].count("<|im_start|>system") == 4
 
 
+def test_parts_are_bounded_by_rows(spark):
+    # Dialogues made up for this test: one without turn numbers, one with most turns under one number, one short.
+    rows = [(1, None, "ab"[i % 2], f"line {i:04}", None) for i in range(700)]
+    rows += [(2, 3, "ab"[i % 2], f"line {i:04}", None) for i in range(500)]
+    rows += [(2, 1, "b", "line first", None), (2, 900, "a", "line late", None), (2, None, "a", "line last", None)]
+    rows += [(3, 70, "a", "line alone", None)] * 100 + [(4, 70, "a", "line alone", None)]
+    out = rendered(spark, rows, turns_in_part=16)
+    assert max(r["n_turns"] for r in out.values()) == 16
+    assert {k[:2] for k in out if k[0] > 2} == {(3, 4), (4, 4)}
+    tied = lambda n: [f"line {i:04}" for who in (0, 1) for i in range(who, n, 2)]
+    want = {1: tied(700), 2: ["line first", *tied(500), "line late", "line last"], 3: ["line alone"], 4: ["line alone"]}
+    for conv, name in ((1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "a"), (4, "a")):
+        parts = sorted((k[1] for k in out if k[::2] == (conv, name)), key=lambda part: (part < 0, part))
+        text = "".join(out[conv, part, name]["text"] for part in parts)
+        assert [s.removesuffix("<|im_end|>") for s in text.split("\n") if s.startswith("line")] == want[conv]
+
+
 def test_empty(spark):
     assert rendered(spark, []) == {}
