@@ -144,8 +144,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Learn from at most ``examples`` labelled texts of each class, chosen by a hash of their id.
 
     Telling terms are the words and word beginnings whose frequency among toxic examples is
-    significantly different from that among the others; ``terms`` bounds their number. Null labels
-    and null texts teach nothing. Without examples every text gets the same score, 0.
+    significantly different from that among the others; ``terms`` bounds their number. What a term
+    weighs depends on how many of all documents have it, labelled or not. Null labels and null texts
+    teach nothing. Without examples every text gets the same score, 0.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).where(
         F.col("_label").isin(0, 1) & F.col("_id").isNotNull())
@@ -174,10 +175,21 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     share = (F.col("clean") + F.col("toxic")) / (n0 + n1)
     spread = F.sqrt(share * (1 - share) * (1 / max(n0, 1) + 1 / max(n1, 1)))
     z = F.abs(F.col("toxic") / max(n1, 1) - F.col("clean") / max(n0, 1)) / F.greatest(spread, F.lit(1e-9))
-    telling = (counted.select("term", share.alias("share"), z.alias("z")).where(F.col("z") >= _LEAST_Z)
-               .orderBy(F.desc("z"), "term").limit(terms).collect())
-    idf = {r["term"]: 1 - float(np.log(r["share"])) for r in telling}
-    reader = ExampleIndex(idf, [])
+    telling = counted.select("term", z.alias("z")).where(F.col("z") >= _LEAST_Z).orderBy(F.desc("z"), "term").limit(terms)
+    reader = ExampleIndex({r["term"]: 1.0 for r in telling.collect()}, [])
+
+    def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, int] = Counter()
+        for batch in batches:
+            found[-1] += len(batch)  # stands for any document
+            for text in batch.column(0):
+                found.update(reader.counts(text.as_py()).keys())
+        yield pa.RecordBatch.from_pydict({"term": pa.array(list(found), pa.int32()),
+                                          "n": pa.array(list(found.values()), pa.int64())})
+
+    having = {r["term"]: r["n"] for r in docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("_text"))
+              .mapInArrow(frequencies, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
+    idf = {t: 1 + float(np.log(having[-1] / having[i])) for t, i in reader.number.items()}
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

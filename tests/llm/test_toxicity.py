@@ -57,6 +57,15 @@ def test_evidence_and_odd_texts(spark, made_up):
     assert found[0]["evidence"] and all(e["label"] == 1 for e in found[0]["evidence"]) and found[2]["evidence"] == []
 
 
+def test_weights_count_all_documents(spark, made_up):
+    docs, labels = made_up
+    # Made-up lines without labels, most of which have the telling word too.
+    more = spark.createDataFrame([(1000 + i, "nasty nasty weather" if i % 6 else "weather") for i in range(600)],
+                                 "doc_id long, text string")
+    index = fit(docs.drop("toxic").union(more), labels)
+    assert index.idf[index.number["nasty"]] == pytest.approx(1 + np.log(1000 / (100 + 500)))
+
+
 def test_nothing_to_learn_or_score(spark, made_up):
     docs, labels = made_up
     index = fit(docs.drop("toxic"), labels.limit(0))
