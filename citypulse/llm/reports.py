@@ -14,8 +14,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import (bpe, chat_perspectives, decontamination, jaccard_join, language_id, nearest, sharding,
-                           toxicity, url_rules, warc)
+from citypulse.llm import (bpe, chat_perspectives, decontamination, importance, jaccard_join, language_id, nearest,
+                           quality, sharding, toxicity, url_rules, warc)
 from citypulse.sources.tables import table_path
 from citypulse.sources.workspace import shared_dir
 
@@ -89,6 +89,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "evidence")
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document: what the quality rules count in it, and whether they keep it."""
+    return quality.judge_documents(_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document: how much it looks like the benchmark, and its rank if it is drawn."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """For every page: host, path, the longest rule that fits its URL and whether it may be used."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
