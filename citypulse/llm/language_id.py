@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.text_bytes import byte_runs
@@ -125,17 +125,18 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
 
     The texts are chosen by a hash of their id. Rows without language or text teach nothing.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = {r["lang"]: r["n"] for r in known.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    known = docs.select(docs[f"`{id_col}`"].alias("id"), docs[f"`{lang_col}`"].alias("lang"), docs[f"`{text_col}`"].alias("text"))
+    known = known.where("lang is not null and text is not null")
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return ContextTrees({}, [])
     shares = known.sparkSession.createDataFrame(
         [(lang, min(1.0, training_docs / n), i) for i, (lang, n) in enumerate(sorted(sizes.items()))],
         "_lang string, _share double, _number int")
-    chosen = (known.join(F.broadcast(shares), F.col(lang_col) == F.col("_lang"))
-              .where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
-              .select("_number", F.col(text_col).alias("_text")))
+    chosen = (known.join(F.broadcast(shares), F.col("lang") == F.col("_lang"))
+              .where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
+              .select("_number", "text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,6 +158,23 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     return ContextTrees(counts, languages)
 
 
+def _predicted(texts: pa.Array, trees: ContextTrees) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the language (-1: unknown) and score of every text."""
+    run_bytes = max(1 << 16, 4 * _RUN_BYTES // max(1, len(trees.languages)))
+    best, score = np.full(len(texts), -1), np.zeros(len(texts))
+    for first, last, data, starts in byte_runs(texts, run_bytes) if trees.languages else ():
+        letters = np.concatenate([[0], np.cumsum((_PLAIN[data] != _SPACE) & (data < 128))])[starts]
+        spoken = letters[1:] > letters[:-1]
+        for i in np.flatnonzero(~spoken & (starts[1:] > starts[:-1])):
+            spoken[i] = any(map(str.isalpha, texts[first + int(i)].as_py()))
+        bits = trees.code_lengths(*_plain(data, starts))
+        shortest = bits.argmin(axis=1)
+        more = bits - bits[np.arange(len(bits)), shortest][:, None]
+        best[first:last] = np.where(spoken, shortest, -1)
+        score[first:last] = np.where(spoken, 1 / np.exp2(-more).sum(axis=1), 0)
+    return best, score
+
+
 def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", keep: Iterable[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row with ``lang_pred`` and ``score``, from the whole text alone.
 
@@ -170,21 +188,14 @@ def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", keep:
     names = np.array([*trees.languages, UNKNOWN], object)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run_bytes = max(1 << 16, 4 * _RUN_BYTES // max(1, len(trees.languages)))
         for batch in batches:
-            texts = batch.column(len(kept))
-            best, score = np.full(len(texts), -1), np.zeros(len(texts))
-            for first, last, data, starts in byte_runs(texts, run_bytes) if trees.languages else ():
-                letters = np.concatenate([[0], np.cumsum((_PLAIN[data] != _SPACE) & (data < 128))])[starts]
-                spoken = letters[1:] > letters[:-1]
-                for i in np.flatnonzero(~spoken & (starts[1:] > starts[:-1])):
-                    spoken[i] = any(map(str.isalpha, texts[first + int(i)].as_py()))
-                bits = trees.code_lengths(*_plain(data, starts))
-                shortest = bits.argmin(axis=1)
-                more = bits - bits[np.arange(len(bits)), shortest][:, None]
-                best[first:last] = np.where(spoken, shortest, -1)
-                score[first:last] = np.where(spoken, 1 / np.exp2(-more).sum(axis=1), 0)
+            best, score = _predicted(batch.column(len(kept)), trees)
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(names[best], pa.string()), pa.array(score)],
                                              names=[*kept, "lang_pred", "score"])
 
     return rows.mapInArrow(predict, schema)
+
+
+def certainty(trees: ContextTrees, text: Column) -> Column:
+    """The score that ``identify`` gives ``text``, 0 if unknown; only the text itself passes through Python."""
+    return F.arrow_udf(lambda texts: pa.array(_predicted(texts, trees)[1]), "double")(text)

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -148,12 +148,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     weighs depends on how many of all documents have it, labelled or not. Null labels and null texts
     teach nothing. Without examples every text gets the same score, 0.
     """
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).where(
+    docs = docs.select(docs[f"`{id_col}`"].alias("_doc"), docs[f"`{text_col}`"].alias("_text"))
+    known = labels.select(labels[f"`{id_col}`"].alias("_id"), labels[f"`{label_col}`"].cast("int").alias("_label")).where(
         F.col("_label").isin(0, 1) & F.col("_id").isNotNull())
     sizes = {r["_label"]: r["n"] for r in known.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
     chosen = [known.where(F.col("_label") == c).orderBy(F.xxhash64("_id"), "_id").limit(examples) for c in (0, 1)]
-    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col(id_col) == F.col("_id")).where(
-        F.col(text_col).isNotNull()).select("_id", "_label", F.col(text_col).alias("_text"))
+    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col("_doc") == F.col("_id")).where(
+        F.col("_text").isNotNull()).select("_id", "_label", "_text")
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         yield pa.RecordBatch.from_pydict({"term": pa.array(list(found), pa.int32()),
                                           "n": pa.array(list(found.values()), pa.int64())})
 
-    having = {r["term"]: r["n"] for r in docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("_text"))
+    having = {r["term"]: r["n"] for r in docs.where(F.col("_text").isNotNull()).select("_text")
               .mapInArrow(frequencies, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     idf = {t: 1 + float(np.log(having[-1] / having[i])) for t, i in reader.number.items()}
 
@@ -229,3 +230,11 @@ def score_documents(docs: DataFrame, index: ExampleIndex, text_col: str = "text"
     schema = rows.drop("_text").schema.add("toxicity", "double").add(
         "evidence", ArrayType(StructType().add("example", "long").add("cosine", "double").add("label", "integer")))
     return rows.mapInArrow(score, schema)
+
+
+def probability(index: ExampleIndex, text: Column) -> Column:
+    """How likely ``text`` is toxic, as ``score_documents`` tells it; only the text itself passes through Python."""
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([index.score(t.as_py() or "")[0] for t in texts], pa.float64())
+
+    return F.arrow_udf(score, "double")(text)
