@@ -120,3 +120,77 @@ def polygon_overlap_fraction(a_xs, a_ys, b_xs, b_ys) -> float:
     if smaller <= 0:
         return 0.0
     return max(0.0, total) / smaller
+
+
+def _segments(parts, origin):
+    """Non-vertical edges of all rings as x0, y0, x1, y1 (x0 < x1), with the number of each edge's ring."""
+    rows, numbers, rings = [], [], []
+    for part, polygon in enumerate(parts):
+        for place, ring in enumerate(polygon):
+            pts = np.asarray(ring, dtype=float).reshape(-1, 2) - origin
+            nxt = np.roll(pts, -1, axis=0)
+            edges = np.hstack([pts, nxt])
+            back = edges[:, 0] > edges[:, 2]
+            edges[back] = edges[back][:, [2, 3, 0, 1]]
+            edges = edges[edges[:, 0] < edges[:, 2]]
+            rows.append(edges)
+            numbers.append(np.full(len(edges), len(rings)))
+            rings.append((part, place > 0))
+    return np.concatenate(rows or [np.zeros((0, 4))]), np.concatenate(numbers or [np.zeros(0, int)]), rings
+
+
+def _crossings(edges):
+    """The x at which two edges cross between their ends."""
+    slope = (edges[:, 3] - edges[:, 1]) / (edges[:, 2] - edges[:, 0])
+    level = edges[:, 1] - slope * edges[:, 0]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        x = (level[None, :] - level[:, None]) / (slope[:, None] - slope[None, :])
+    first = np.maximum(edges[:, None, 0], edges[None, :, 0])
+    last = np.minimum(edges[:, None, 2], edges[None, :, 2])
+    return x[(x > first) & (x < last)]
+
+
+def _covered(crossed, rings):
+    """Whether each gap lies in any polygon: within its outer ring, but in none of its holes."""
+    found = np.zeros(crossed.shape[0], bool)
+    for part in {p for p, _ in rings}:
+        own = [(i, hole) for i, (p, hole) in enumerate(rings) if p == part]
+        outer = np.any([crossed[:, i] for i, hole in own if not hole], axis=0)
+        holes = [crossed[:, i] for i, hole in own if hole]
+        found |= outer & ~np.any(holes, axis=0) if holes else outer
+    return found
+
+
+def region_overlap_area(a_parts, b_parts) -> float:
+    """Area that two regions share, each the union of polygons (outer ring first, then holes).
+
+    A ring is a list of (x, y); its direction doesn't matter, and parts of one region may overlap.
+    The plane is cut into upright strips at every corner and crossing. Within a strip no edges
+    cross, so the shared area is a sum of trapezoids between neighbouring edges.
+    """
+    corners = [p for part in (*a_parts, *b_parts) for ring in part for p in ring]
+    if not corners:
+        return 0.0
+    origin = np.min(np.asarray(corners, dtype=float), axis=0)
+    (a, a_number, a_rings), (b, b_number, b_rings) = _segments(a_parts, origin), _segments(b_parts, origin)
+    if not len(a) or not len(b):
+        return 0.0
+    edges = np.concatenate([a, b])
+    number = np.concatenate([a_number, b_number + len(a_rings)])
+    cuts = np.unique(np.concatenate([edges[:, 0], edges[:, 2], _crossings(edges)]))
+    first, last = max(a[:, 0].min(), b[:, 0].min()), min(a[:, 2].max(), b[:, 2].max())
+    total = 0.0
+    for left, right in zip(cuts[:-1], cuts[1:]):
+        middle = (left + right) / 2
+        if not first < middle < last:
+            continue
+        here = np.flatnonzero((edges[:, 0] < middle) & (edges[:, 2] > middle))
+        part = edges[here]
+        height = part[:, 1] + (middle - part[:, 0]) * (part[:, 3] - part[:, 1]) / (part[:, 2] - part[:, 0])
+        order = np.argsort(height)
+        passed = np.zeros((len(here), len(a_rings) + len(b_rings)), int)
+        passed[np.arange(len(here)), number[here[order]]] = 1
+        crossed = np.cumsum(passed, axis=0)[:-1] % 2 == 1
+        shared = _covered(crossed[:, :len(a_rings)], a_rings) & _covered(crossed[:, len(a_rings):], b_rings)
+        total += (right - left) * float(np.diff(height[order])[shared].sum())
+    return total

@@ -9,12 +9,13 @@ shuffle: with a broadcast index the point side is never shuffled at all.
 """
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from citypulse.functions.geometry import inside_edges, ring_area_centroid, ring_edges
-from citypulse.operators.polygons import polygon_overlap_fraction
+from citypulse.operators.polygons import polygon_overlap_fraction, region_overlap_area
 
 # Side of a grid cell, in degrees (about 1 km at New York's latitude).
 DEFAULT_CELL = 0.01
@@ -199,6 +200,39 @@ def zones_to_zip(zones: DataFrame, zips: DataFrame, cell: float = DEFAULT_CELL)
     )
 
 
+def _corners(parts: list) -> list:
+    return [[[(p["x"], p["y"]) for p in ring] for ring in part] for part in parts]
+
+
+def _region_overlaps(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([region_overlap_area(_corners(x), _corners(y)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+
+
+def _regions(shapes: DataFrame, key: str) -> DataFrame:
+    """Each key with all its polygons and the area of their union. A key has a handful of rows."""
+    parts = shapes.where(F.size("rings") > 0).groupBy(F.col(key).alias("key")).agg(F.collect_set("rings").alias("parts"))
+    return parts.withColumn("area", F.arrow_udf(_region_overlaps, "double")("parts", "parts"))
+
+
+def zone_zip_overlaps(zones: DataFrame, zips: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """Every taxi zone and ZIP code whose areas overlap, with the shared area and the zone's share in it.
+
+    The area of a zone or ZIP is the union of its polygons, in square degrees. Areas that only touch
+    give no row. Only pairs whose bounding boxes meet in a grid cell are measured.
+    """
+    cells = lambda shapes, key, name: shape_cells(shapes, key, cell).select(F.col("key").alias(name), "cx", "cy").distinct()
+    pairs = cells(zones, "location_id", "location_id").join(cells(zips, "zipcode", "zipcode"), ["cx", "cy"]).select(
+        "location_id", "zipcode").distinct()
+    a = _regions(zones, "location_id").select(F.col("key").alias("location_id"), F.col("parts").alias("a"), F.col("area").alias("zone_area"))
+    b = _regions(zips, "zipcode").select(F.col("key").alias("zipcode"), F.col("parts").alias("b"), F.col("area").alias("zip_area"))
+    # Few rows with much work each: spread over all cores, which adaptive execution would not do.
+    spread = zones.sparkSession.sparkContext.defaultParallelism * 2
+    measured = (pairs.join(a, "location_id").join(b, "zipcode").repartition(spread, "location_id", "zipcode")
+                .withColumn("overlap_area", F.arrow_udf(_region_overlaps, "double")("a", "b")))
+    return measured.where(F.col("overlap_area") > MIN_OVERLAP_FRACTION * F.least("zone_area", "zip_area")).select(
+        "location_id", "zipcode", "overlap_area", (F.col("overlap_area") / F.col("zone_area")).alias("zone_share"))
+
+
 # Coordinates match a stored point mapping at this many decimals.
 COORDINATE_DECIMALS = 4
 

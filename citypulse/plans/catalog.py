@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citypulse.constants import DEFAULT_YEAR
 from citypulse.operators import airports as air
-from citypulse.operators import approx, cleaning, geocoding, maps, zips
+from citypulse.operators import approx, cleaning, forecast, geocoding, intervals, maps, spatial, zips
 from citypulse.plans.inputs import Inputs
 
 
@@ -135,6 +135,12 @@ def zones_to_zip(spark: SparkSession, base: str) -> DataFrame:
     return _in(spark, base).zones_to_zip
 
 
+def zone_zip_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Shared area of every taxi zone and ZIP code that overlap, and the share of the zone in it."""
+    i = _in(spark, base)
+    return spatial.zone_zip_overlaps(i.taxi_zones, i.zip_areas)
+
+
 def pickup_points_to_zip(spark: SparkSession, base: str) -> DataFrame:
     """Every cleaned Uber and Lyft pickup placed in the ZIP area containing it."""
     return _in(spark, base).pickup_points_to_zip
@@ -263,6 +269,19 @@ def lookup_count_by_year(spark: SparkSession, base: str, dataset: str = "taxi",
     return zips.lookup_by_year(_in(spark, base).yearly_counts(dataset), dataset, year)
 
 
+# events and forecasts
+def event_dropoff_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Taxi drop-offs in the ZIP of every permitted event while it runs, beside the same hours a week before."""
+    i = _in(spark, base)
+    return intervals.event_dropoff_lift(i.permits_with_zips, i.trips_with_zips)
+
+
+def forecast_airport_pickups(spark: SparkSession, base: str, year: int = 2020) -> DataFrame:
+    """Forecast of each airport's daily pickups in a year, from its flights and the years before."""
+    i = _in(spark, base)
+    return forecast.forecast_pickups(i.flight_arrivals_daily, i.airport_pickups_daily, year)
+
+
 # series
 def permit_trip_series(spark: SparkSession, base: str) -> DataFrame:
     """Daily permits and pickups per ZIP on days both occur, with whole-series z-scores."""

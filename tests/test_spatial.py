@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citypulse.operators import spatial
-from citypulse.operators.polygons import polygon_overlap_fraction
+from citypulse.operators.polygons import polygon_overlap_fraction, region_overlap_area
+from citypulse.plans import catalog
 
 
 def ring(points):
@@ -149,3 +151,42 @@ def test_shuffled_index_matches_broadcast(spark, sf001):
     big = spatial.locate_points(pts, zips, "zipcode", "lon", "lat", max_broadcast_edges=0)
     assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, big.collect()), key=repr)
     assert spatial.index_edge_bound(zips) > 0
+
+
+def _box(x0, y0, x1, y1):
+    return [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
+
+
+def test_region_overlap_areas_by_hand():
+    square, hole = _box(0, 0, 4, 4), _box(1, 1, 3, 3)
+    area = lambda a, b: pytest.approx(region_overlap_area(a, b), abs=1e-12)
+    assert 16 == area([[square]], [[square]])
+    assert 12 == area([[square, hole]], [[square[::-1]]])
+    assert 12 == area([[square, hole]], [[square, hole]])
+    assert 4 == area([[square]], [[hole]]) and 0 == area([[square, hole]], [[hole]])
+    assert 0 == area([[square]], [[_box(4, 0, 8, 4)]]) and 0 == area([[square]], [[_box(9, 9, 10, 10)]])
+    # Two parts that overlap count once; a part may fill the hole of another.
+    assert 14 == area([[_box(0, 0, 3, 4)], [_box(2, 0, 3.5, 4)]], [[square]])
+    assert 16 == area([[square, hole], [hole]], [[square]])
+    # A triangle through the middle, and a star-like crossing of two triangles.
+    assert 8 == area([[square]], [[[(0, 0), (4, 0), (4, 4), (0, 0)]]])
+    assert 1 == area([[[(0, 0), (4, 0), (2, 2), (0, 0)]]], [[[(2, 0), (4, 2), (2, 2), (2, 0)], ], [_box(0, 0, 2, 0.0)]])
+    assert 0 == area([], [[square]])
+
+
+def test_zone_zip_overlaps(spark):
+    schema = "object_id long, {} , rings array<array<struct<x:double,y:double>>>"
+    at = lambda *box: [_box(*[v / 100 for v in box])]
+    zones = spark.createDataFrame([(1, 7, at(0, 0, 4, 4)), (2, 7, at(4, 0, 6, 4)), (3, 8, at(20, 0, 24, 4)), (3, 8, at(20, 0, 24, 4))],
+                                  schema.format("location_id int"))
+    zips = spark.createDataFrame([(1, "a", [*at(0, 0, 5, 4), *at(1, 1, 2, 2)]), (2, "b", at(1, 1, 2, 2)), (3, "c", at(6, 0, 20, 4)),
+                                  (4, "a", at(23, 3, 30, 9)), (5, "d", at(0, 4, 6, 5))], schema.format("zipcode string"))
+    found = {(r[0], r[1]): (round(r[2] * 1e4, 6), round(r[3], 6)) for r in spatial.zone_zip_overlaps(zones, zips).collect()}
+    assert found == {(7, "a"): (19, round(19 / 24, 6)), (7, "b"): (1, round(1 / 24, 6)), (8, "a"): (1, 0.0625)}
+
+
+def test_overlaps_agree_with_the_zone_mapping(spark, sf001):
+    found = catalog.zone_zip_overlaps(spark, sf001).toPandas()
+    mapped = catalog.zones_to_zip(spark, sf001).toPandas().set_index("location_id").match_count
+    assert found.groupby("location_id").size().reindex(mapped.index, fill_value=0).tolist() == mapped.tolist()
+    assert found.groupby("location_id").zone_share.sum().max() < 1 + 1e-9
