@@ -78,6 +78,12 @@ def resolve_addresses(addresses: DataFrame, replies: DataFrame, zip_areas: DataF
     return by_reply.unionByName(by_point)
 
 
+def resolve_queries(replies: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """ZIP of every geocoder query that has one, by the rules of ``resolve_addresses``: query, zip."""
+    queries = replies.select("query").distinct().select(F.lit("").alias("borough"), F.col("query").alias("address"), "query")
+    return resolve_addresses(queries, replies, zip_areas).select(F.col("address").alias("query"), "zip")
+
+
 def permits_with_zip(permits: DataFrame, address_zip: DataFrame) -> DataFrame:
     """Every permit with the ZIP of its (borough, address); null when unresolved.
 

@@ -237,6 +237,11 @@ def zone_zip_overlaps(zones: DataFrame, zips: DataFrame, cell: float = DEFAULT_C
 COORDINATE_DECIMALS = 4
 
 
+def rounded_points(points: DataFrame, decimals: int = COORDINATE_DECIMALS) -> DataFrame:
+    """``points`` with lat and lon rounded half away from zero, as stored point tables have them."""
+    return points.withColumns({c: F.round(c, decimals) for c in ("lat", "lon")})
+
+
 def join_points_by_coordinate(points: DataFrame, point_zip: DataFrame, x: str = "lon", y: str = "lat",
                               decimals: int = COORDINATE_DECIMALS) -> DataFrame:
     """Points with the ZIP of an already resolved point table, matched on equal coordinates.

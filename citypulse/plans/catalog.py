@@ -156,6 +156,11 @@ def enrich_rides_with_zips(spark: SparkSession, base: str) -> DataFrame:
     return _in(spark, base).rides_with_zips
 
 
+def rides_zip_by_coordinate(spark: SparkSession, base: str) -> DataFrame:
+    """Uber and Lyft pickups with the ZIP stored for their rounded coordinates; new points are placed once."""
+    return _in(spark, base).rides_zip_by_coordinate
+
+
 def distinct_permit_addresses(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct (borough, address) of the permits with its geocoder query text."""
     return _in(spark, base).distinct_permit_addresses
@@ -256,8 +261,11 @@ def permits_in_known_zips(spark: SparkSession, base: str) -> DataFrame:
 
 def lookup_count_by_zip(spark: SparkSession, base: str, dataset: str = "licences",
                         zip_code: str = "10001") -> DataFrame:
-    """How many rows ``dataset`` has at ``zip_code`` (no row when none)."""
-    return zips.lookup_by_zip(_in(spark, base).counts_by_zip, dataset, zip_code)
+    """How many rows ``dataset`` has at ``zip_code`` (no row when none).
+
+    Only the asked dataset is counted. ``stages.run_lookups`` answers from stored counts instead.
+    """
+    return zips.lookup_by_zip(_in(spark, base).zip_counts(dataset), dataset, zip_code)
 
 
 def lookup_count_by_year(spark: SparkSession, base: str, dataset: str = "taxi",

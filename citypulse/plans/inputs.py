@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from citypulse.constants import DEFAULT_YEAR
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning, geocoding, series, spatial, zips
+from citypulse.plans.points import store_placed_points
 from citypulse.sources.tables import read_raw
 from citypulse.sources.workspace import materialize, stored_dimension
 
@@ -176,6 +177,13 @@ class Inputs:
             "provider", F.to_date("pickup_ts").alias("day"), "zip",
             F.round("lat", 4).alias("lat"), F.round("lon", 4).alias("lon"))
 
+    @cached_property
+    def rides_zip_by_coordinate(self) -> DataFrame:
+        """Rides whose rounded coordinates lie in a ZIP area, by way of the stored point table."""
+        rides = spatial.rounded_points(self.rides)
+        points = store_placed_points(self.spark, rides, self.zip_areas)
+        return spatial.join_points_by_coordinate(rides, points).select("provider", "pickup_ts", "lat", "lon", "zip")
+
     @cached_property
     def distinct_permit_addresses(self) -> DataFrame:
         return geocoding.distinct_addresses(self.permits)
@@ -185,6 +193,13 @@ class Inputs:
         return geocoding.resolve_addresses(self.distinct_permit_addresses, self.raw("geocode_replies"),
                                            self.zip_areas)
 
+    @cached_property
+    def query_zips(self) -> DataFrame:
+        """The ZIP of every answered geocoder query, stored until the replies or areas change."""
+        replies = self.raw("geocode_replies")
+        return stored_dimension(self.spark, "query_zips", [replies, self.zip_areas],
+                                lambda: geocoding.resolve_queries(replies, self.zip_areas))
+
     @cached_property
     def permits_with_zips(self) -> DataFrame:
         return geocoding.permits_with_zip(self.permits, self.address_zip_map).select(
@@ -215,6 +230,18 @@ class Inputs:
     def counts_by_year(self) -> DataFrame:
         return zips.counts_by_year(self.permits, self.licences, self.trips, self.rides_with_zips)
 
+    def zip_counts(self, dataset: str) -> DataFrame:
+        """One dataset's rows per ZIP, as in ``counts_by_zip``."""
+        if dataset == "permits":
+            counts = self.permit_zip_counts
+        elif dataset == "licences":
+            counts = self.licences.groupBy("zip").agg(F.count(F.lit(1)).alias("n"))
+        elif dataset == "taxi":
+            counts = self.taxi_zip_counts
+        else:
+            counts = self.rides_with_zips.where(F.col("provider") == dataset).groupBy("zip").agg(F.count(F.lit(1)).alias("n"))
+        return counts.select(F.lit(dataset).alias("dataset"), "zip", "n")
+
     def yearly_counts(self, dataset: str) -> DataFrame:
         """One dataset's rows per year, as in ``counts_by_year``."""
         if dataset == "permits":

@@ -21,8 +21,8 @@ from citypulse.operators import cleaning, profiling, zips
 from citypulse.plans import catalog
 from citypulse.plans.inputs import Inputs
 from citypulse.schemas import RAW_SCHEMAS
-from citypulse.sources.sinks import write_single_csv, write_table
-from citypulse.sources.tables import read_stored, table_path
+from citypulse.sources.sinks import write_named_csv, write_single_csv, write_table
+from citypulse.sources.tables import read_raw_csv, read_stored, table_path
 from citypulse.sources.versioned import VersionLog
 from citypulse.sources.workspace import job_dir
 
@@ -58,13 +58,14 @@ def cleaned_tables(spark: SparkSession, clean_dir: str) -> dict[str, DataFrame]:
     return out
 
 
-def run_cleaning(spark: SparkSession, raw_base: str, out: str, with_address_map: bool = False) -> DataFrame:
+def run_cleaning(spark: SparkSession, raw_base: str, out: str, with_address_map: bool = False,
+                 tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the six cleaned tables (and optionally the address-to-ZIP table) under ``out``.
 
-    Rejected taxi lines go to their own quarantine table beside the trips.
-    Returns (dataset, rows_in, rows_out).
+    Rejected taxi lines go to their own quarantine table beside the trips. ``tables`` are raw tables
+    that lie elsewhere than in ``raw_base``. Returns (dataset, rows_in, rows_out).
     """
-    i = Inputs(spark, raw_base)
+    i = Inputs(spark, raw_base, tables)
     for name, (_, attr) in CLEANED.items():
         write_table(getattr(i, attr), f"{out}/{name}")
     write_table(cleaning.taxi_rejects(i.raw("taxi_trips")), f"{out}/taxi_rejects")
@@ -195,6 +196,16 @@ def clean_all_datasets(spark: SparkSession, base: str, with_address_map: bool =
                           lambda out: run_cleaning(spark, base, out, with_address_map))[1]
 
 
+def clean_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Cleaning stage over data as delivered: all ``<csv_dir>/<raw table>/*.csv``, each with a header line.
+
+    Writes the same tables and returns the same counts as ``clean_all_datasets`` does for the same
+    rows, however they are split into files.
+    """
+    tables = {raw: read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{raw}/*.csv", raw) for raw, _ in CLEANED.values()}
+    return _run_versioned(spark, "clean_csv", csv_dir, lambda out: run_cleaning(spark, csv_dir, out, tables=tables))[1]
+
+
 def profile_datasets(spark: SparkSession, base: str) -> DataFrame:
     """Profiling stage: cleans, then writes and returns the flat profile report."""
     clean_dir, _ = _run_versioned(spark, "clean", base, lambda out: run_cleaning(spark, base, out))
@@ -260,10 +271,83 @@ def busiest_zips_report(spark: SparkSession, base: str) -> DataFrame:
     return _run_versioned(spark, "busiest_zips", base, write)[1]
 
 
+#: Dataset of the counts -> its name in exported files, and that of its count.
+EXPORT_NAMES = {"permits": ("events", "event_count"), "licences": ("business", "business_count"), "uber": ("uber", "uber_count"),
+                "taxi": ("taxi", "taxi_count"), "lyft": ("lyft", "lyft_count")}
+
+
+def write_exploration_files(counts_by_zip: DataFrame, counts_by_year: DataFrame, out: str) -> None:
+    """Ten files ``<dataset>_zip.csv`` and ``<dataset>_year.csv`` under ``out``: count and key, in order of the key."""
+    for key, counts in (("zip", counts_by_zip), ("year", counts_by_year)):
+        for dataset, (name, count) in EXPORT_NAMES.items():
+            own = counts.where(F.col("dataset") == dataset).select(F.col("n").alias(count), key)
+            write_named_csv(own, out, f"{name}_{key}.csv", [F.col(key).asc_nulls_last()])
+
+
+def read_exploration_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported files line by line: file, line (from 1, without header), item and n."""
+    lines = spark.read.text(f"{folder}/*.csv", wholetext=True).select(
+        F.col("_metadata.file_name").alias("file"), F.posexplode(F.split("value", "\n")).alias("line", "text"))
+    fields = F.from_csv("text", "n bigint, item string", {"escape": '"'})
+    return lines.where("line > 0 and text <> ''").select("file", "line", fields.alias("f")).select("file", "line", "f.item", "f.n")
+
+
+def export_exploration_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Export the counts per ZIP and per year as ten sorted CSV files; returns their lines.
+
+    The files of a run lie together in one new folder, which becomes the current one when all ten are
+    complete. ``exported_files`` names it. A run that stops early leaves the earlier files current.
+    """
+    def write(out: str) -> DataFrame:
+        i = Inputs(spark, base)
+        for name in ("counts_by_zip", "counts_by_year"):
+            write_table(getattr(i, name), f"{out}/{name}", ["dataset"])
+        write_exploration_files(*[spark.read.parquet(f"{out}/{n}") for n in ("counts_by_zip", "counts_by_year")], f"{out}/files")
+        return read_exploration_files(spark, f"{out}/files")
+
+    return _run_versioned(spark, "export", base, write)[1]
+
+
+def exported_files(spark: SparkSession, base: str) -> str | None:
+    """The folder with the ten files of the last finished export over ``base``."""
+    folder = VersionLog(spark, job_dir(spark, "export", base)).current()
+    return folder and f"{folder}/files"
+
+
+def _stored_or_run(spark: SparkSession, job: str, base: str, run) -> str:
+    """The folder of the last finished run of ``job`` over ``base``, after a first run if there is none."""
+    return VersionLog(spark, job_dir(spark, job, base)).current() or _run_versioned(spark, job, base, run)[0]
+
+
+def run_lookups(spark: SparkSession, base: str, zip_code: str = "10001", year: int = DEFAULT_YEAR) -> DataFrame:
+    """What the stored results say about one ZIP and one year, and all monthly airport correlations.
+
+    Returns (question, item, value). Question 'zip' has the rows of each dataset at ``zip_code`` and
+    'year' those of permits, licences and taxi trips in ``year``; what is unknown has no row. The four
+    others, such as 'pickup_trips', have an item for each month and airport, such as '7_JFK'. Only
+    stored tables are read; a stage runs first if it has never finished over ``base``.
+    """
+    clean = lambda: _stored_or_run(spark, "clean", base, lambda out: run_cleaning(spark, base, out, with_address_map=True))
+    analysis = _stored_or_run(spark, "analyse", base, lambda out: run_analysis(spark, base, clean(), out))
+    comparison = _stored_or_run(spark, "compare", base, lambda out: run_comparison_stage(spark, clean(), analysis, out))
+    value = F.col("n").cast("double").alias("value")
+    of_zip = spark.read.parquet(f"{analysis}/counts_by_zip").where(F.col("zip") == zip_code.strip(" ")).select(
+        F.lit("zip").alias("question"), F.col("dataset").alias("item"), value)
+    of_year = spark.read.parquet(f"{analysis}/counts_by_year").where(
+        (F.col("year") == year) & F.col("dataset").isin("permits", "licences", "taxi")).select(
+        F.lit("year").alias("question"), F.col("dataset").alias("item"), value)
+    cells = F.explode(F.array(*[F.struct(F.concat_ws("_", "month", F.lit(a)).alias("item"), F.col(a).alias("value"))
+                                for a in AIRPORT_CODES]))
+    correlations = spark.read.parquet(f"{comparison}/correlation_report").select(
+        F.concat_ws("_", "direction", "measure").alias("question"), cells.alias("c")).select("question", "c.*")
+    return of_zip.unionByName(of_year).unionByName(correlations)
+
+
 def stored_output(spark: SparkSession, job: str, base: str, name: str) -> DataFrame:
     """Table ``name`` as the last finished run of ``job`` over ``base`` has left it.
 
-    Jobs are ``clean``, ``profile``, ``analyse``, ``compare``, ``publish`` and ``busiest_zips``.
+    Jobs are ``clean``, ``profile``, ``analyse``, ``compare``, ``publish``, ``busiest_zips``,
+    ``export`` and ``clean_csv``.
     """
     folder = VersionLog(spark, job_dir(spark, job, base)).current()
     if folder is None:

@@ -51,15 +51,20 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("escape", '"').csv(path)
 
 
+#: Stands for fields without any text while CSV is read, to tell them from quoted empty ones.
+_NOT_GIVEN = "\x00"
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Headered CSV files of raw table ``name`` bound to its declared schema.
 
-    Each file's own header line is skipped; a header repeated inside a file stays a
-    row and fails the cleaners' checks like any malformed line. Quoted fields may
-    hold commas, and a doubled quote inside them is a literal quote.
+    ``path`` may be a folder or a pattern of files. Each file's own header line is skipped; a header
+    repeated inside a file stays a row and fails the cleaners' checks like any malformed line. Quoted
+    fields may hold commas and line breaks, and a doubled quote inside them is a literal quote. An
+    empty field is null, a quoted empty one is empty text. Files are read side by side, each by one task.
     """
-    return (spark.read.schema(RAW_SCHEMAS[name]).option("header", True).option("escape", '"')
-            .option("mode", "PERMISSIVE").csv(path))
+    return (spark.read.schema(RAW_SCHEMAS[name]).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", _NOT_GIVEN).option("mode", "PERMISSIVE").csv(path))
 
 
 def csv_to_raw_tables(spark: SparkSession, csv_dir: str, out_dir: str, names=None) -> list[str]:

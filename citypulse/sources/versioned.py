@@ -39,6 +39,10 @@ class VersionLog:
         head = self.head()
         return head["folder"] if head else None
 
+    def folders(self) -> list[str]:
+        """Every committed folder, oldest first, for tables whose commits add rows."""
+        return [r["folder"] for r in self._log().orderBy("seq").collect()]
+
     def new_folder(self) -> str:
         return f"{self.root}/v-{uuid.uuid4().hex}"
 

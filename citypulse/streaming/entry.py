@@ -55,3 +55,16 @@ def stream_zip_pickup_counts(spark: SparkSession, base: str) -> DataFrame:
     zones = Inputs(spark, base).zones_to_zip.select("location_id", "zip")
     return jobs.stream_zip_pickup_counts(
         spark, source, zones, *_dirs(spark, "stream_zip_pickup_counts", base), **files)
+
+
+def stream_counts_by_zip(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per ZIP of trips, rides and permits, kept current from all four streams."""
+    i = Inputs(spark, base)
+    tables = ("taxi_trips", "uber_pickups", "lyft_pickups", "permits")
+    sources = {}
+    for table in tables:
+        folder, files = _source(spark, base, table)
+        sources[table] = (folder, files.get("pattern"))
+    return jobs.stream_counts_by_zip(
+        spark, sources, i.zones_to_zip.select("location_id", "zip"), i.query_zips, i.zip_areas,
+        *_dirs(spark, "stream_counts_by_zip", base), files_per_batch=FILES_PER_BATCH)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from citypulse.functions import airport_code
 from citypulse.operators import airports as air
 from citypulse.operators import cleaning
+from citypulse.operators.geocoding import geocode_query
+from citypulse.operators.spatial import locate_points
 from citypulse.operators.zips import zone_zip_dim
-from citypulse.schemas import FLIGHTS_RAW, PERMITS_RAW, TAXI_RAW
+from citypulse.schemas import FLIGHTS_RAW, LYFT_RAW, PERMITS_RAW, TAXI_RAW, UBER_RAW
 from citypulse.sources.versioned import SlotTable
 
 
@@ -123,3 +125,31 @@ def stream_zip_pickup_counts(spark: SparkSession, source: str, zone_zip: DataFra
               .groupBy(F.to_date("pickup_ts").alias("day"), "zip").agg(F.count(F.lit(1)).alias("n")))
     table = SlotTable(spark, store, "day date, zip string, n bigint")
     return _run_counts(counts, table, ["day", "zip"], checkpoint)
+
+
+def stream_counts_by_zip(spark: SparkSession, sources: dict[str, tuple[str, str | None]], zone_zip: DataFrame,
+                         query_zip: DataFrame, zip_areas: DataFrame, store: str, checkpoint: str,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Running rows per (dataset, ZIP) of taxi trips, Uber and Lyft rides and permits, in one stored table.
+
+    ``sources`` names the folder and file pattern of each raw table: ``taxi_trips``, ``uber_pickups``,
+    ``lyft_pickups`` and ``permits``. All four are read by one query with one checkpoint, so a restart
+    resumes them together. Every trip and ride counts, however late; rides outside every ZIP area
+    don't. A permit line counts once: the lines seen are remembered in the state store. ``zone_zip``
+    (location_id, zip) and ``query_zip`` (query, zip: the ZIP of each geocoder query) are stored
+    tables, read anew with every batch; a permit gets the ZIP known when it arrives.
+    """
+    stream = lambda name, schema: _source(spark, sources[name][0], schema, files_per_batch, sources[name][1])
+    dim = zone_zip_dim(zone_zip, zone_zip.count()).select(F.col("zone").alias("pu_zone"), "zip")
+    taxi = cleaning.clean_taxi_trips(stream("taxi_trips", TAXI_RAW)).join(dim, "pu_zone", "left").select(
+        F.lit("taxi").alias("dataset"), "zip")
+    rides = cleaning.clean_uber_pickups(stream("uber_pickups", UBER_RAW)).unionByName(
+        cleaning.clean_lyft_pickups(stream("lyft_pickups", LYFT_RAW)))
+    placed = locate_points(rides, zip_areas, "zipcode", "lon", "lat").where("match is not null").select(
+        F.col("provider").alias("dataset"), F.col("match").alias("zip"))
+    fresh = cleaning.checked_permits(stream("permits", PERMITS_RAW)).dropDuplicates(PERMITS_RAW.names)
+    # Without a borough an address is not looked up.
+    asked = cleaning.permit_output(fresh).select(F.when(F.col("borough").isNotNull(), geocode_query()).alias("query"))
+    permits = asked.join(query_zip, "query", "left").select(F.lit("permits").alias("dataset"), "zip")
+    counts = taxi.unionByName(placed).unionByName(permits).groupBy("dataset", "zip").agg(F.count(F.lit(1)).alias("n"))
+    return _run_counts(counts, SlotTable(spark, store, "dataset string, zip string, n bigint"), ["dataset", "zip"], checkpoint)
