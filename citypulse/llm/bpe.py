@@ -22,7 +22,7 @@ _SHORT = (3, 2, 1)
 _SPACES = regex.compile(r"\s+")
 _ROWS_AT_ONCE = 256
 #: Words whose encoding a worker remembers, and as many arcs; each takes about 200 bytes.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 120_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -66,12 +66,14 @@ class MergeAutomaton:
                 self.left[joined] = [(joined, rank, math.inf)] + [(t, s, min(e, rank)) for t, s, e in self.left[x]]
                 self.right[joined] = [(joined, rank, math.inf)] + [(t, s, min(e, rank)) for t, s, e in self.right[y]]
                 self._add_state(a + b, joined)
-        #: How long the tokens are that begin with the same four letters, the longest first.
-        self.lengths: dict[str, tuple[int, ...]] = {}
+        #: How long the tokens are that begin with the same letters, the longest first: six letters or more, and fewer.
+        self.long: dict[str, tuple[int, ...]] = {}
+        self.short: dict[str, tuple[int, ...]] = {}
         for text in sorted(self.ids, key=len, reverse=True):
-            if len(text) > 3 and len(text) not in self.lengths.get(text[:4], ()):
-                self.lengths[text[:4]] = (*self.lengths.get(text[:4], ()), len(text))
-        self.lengths = {start: own + _SHORT for start, own in self.lengths.items()}
+            table, start = (self.long, text[:6]) if len(text) > 5 else (self.short, text[:4])
+            if len(text) > 3 and len(text) not in table.get(start, ()):
+                table[start] = (*table.get(start, ()), len(text))
+        self.short = {start: own + _SHORT for start, own in self.short.items()}
         #: For each token the next shorter one that it begins with, or -1.
         self.shorter = {i: next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), -1)
                         for text, i in self.ids.items()}
@@ -112,7 +114,13 @@ class MergeAutomaton:
     def _longest(self, word: str, at: int) -> int:
         """The longest token that the rest of the word begins with; -1 if only the end mark is left."""
         ids = self.ids
-        for length in self.lengths.get(word[at:at + 4], _SHORT):
+        start = word[at:at + 6]
+        if start in self.long:
+            for length in self.long[start]:
+                token = ids.get(word[at:at + length])
+                if token is not None:
+                    return token
+        for length in self.short.get(start[:4], _SHORT):
             token = ids.get(word[at:at + length])
             if token is not None:
                 return token
@@ -174,21 +182,40 @@ class Tokenizer:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.labels = {i: t for t, i in (vocab | self.added).items()}
         self.letters = _byte_letters()
+        #: What was encoded lately. Full tables become the old ones, from which only what is met again is kept.
         self.chunks: dict[str, bytes] = {}
+        self.old_chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.old_words: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", self.automaton.encode(letters)).tobytes()
+        found = self.words.get(word)
+        if found is None:
+            found = self.old_words.get(word)
+            if found is None:
+                # Printable ASCII stands for itself.
+                letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
+                found = array("I", self.automaton.encode(letters)).tobytes()
+            if len(self.words) >= REMEMBERED_WORDS // 2:
+                self.old_words, self.words = self.words, {}
+            self.words[word] = found
+        return found
 
     def _chunk(self, chunk: str) -> bytes:
         """Tokens of text without white space. No word of the split pattern goes over white space."""
         found = self.chunks.get(chunk)
         if found is None:
-            if len(self.chunks) >= REMEMBERED_WORDS:
-                self.chunks.clear()
-            # Letters are lowered one by one, so a last sigma is lowered like any other.
-            plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-            found = self.chunks[chunk] = b"".join(map(self._word, self.pattern.findall(plain)))
+            found = self.old_chunks.get(chunk)
+            if found is None:
+                plain = chunk.lower()
+                if not chunk.isascii():
+                    # Letters are lowered one by one, so a last sigma is lowered like any other.
+                    plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+                found = self._word(plain) if plain.isascii() and plain.isalpha() else b"".join(
+                    map(self._word, self.pattern.findall(plain)))
+            if len(self.chunks) >= REMEMBERED_WORDS // 4:
+                self.old_chunks, self.chunks = self.chunks, {}
+            self.chunks[chunk] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -22,7 +22,7 @@ _STEMS = (4, 5, 6)
 _LEAST_Z = 5.0
 _BLOCK = 64
 _WORDS = re.compile(r"[^\W\d_]{3,}")
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 
 
 def _terms(word: str) -> list[str]:
