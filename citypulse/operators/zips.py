@@ -54,7 +54,8 @@ def _year_range(c: str, year: int):
         (F.col(c) < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)))
 
 
-def _ts_year_range(c: str, year: int):
+def ts_year_range(c: str, year: int):
+    """Whether timestamp ``c`` lies in ``year``, as limits that a Parquet scan can skip row groups by."""
     lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     return (F.col(c) >= lo) & (F.col(c) < hi)
@@ -62,13 +63,13 @@ def _ts_year_range(c: str, year: int):
 
 def pickups_in_year_by_zip(trips: DataFrame, dim: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Pickups in ``year`` per non-null pickup ZIP."""
-    return (pickups_by_zip(trips.where(_ts_year_range("pickup_ts", year)), dim)
+    return (pickups_by_zip(trips.where(ts_year_range("pickup_ts", year)), dim)
             .where(F.col("zip").isNotNull()))
 
 
 def permits_vs_pickups(permits_zip: DataFrame, pickups_year: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per ZIP, permits starting in ``year`` beside pickups in ``year``; both sides needed."""
-    p = (permits_zip.where(F.col("zip").isNotNull() & _ts_year_range("start_ts", year))
+    p = (permits_zip.where(F.col("zip").isNotNull() & ts_year_range("start_ts", year))
          .groupBy("zip").agg(F.count(F.lit(1)).alias("permits")))
     return p.join(pickups_year.select("zip", F.col("n").alias("pickups")), "zip", "inner")
 

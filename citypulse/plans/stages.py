@@ -115,7 +115,7 @@ _AGGREGATES = ANALYTICS_OUTPUTS[3:]
 def run_analysis(spark: SparkSession, raw_base: str, clean_dir: str, out: str) -> DataFrame:
     """Enrich the cleaned facts with ZIP codes and write the ZIP, year and airport-day tables.
 
-    Each aggregate is also exported as one headered CSV file. Returns (output, rows).
+    Each aggregate is also exported as one sorted, headered CSV file. Returns (output, rows).
     """
     i = Inputs(spark, raw_base, cleaned=cleaned_tables(spark, clean_dir))
     tables = {
@@ -133,7 +133,8 @@ def run_analysis(spark: SparkSession, raw_base: str, clean_dir: str, out: str) -
     for name, (df, parts) in tables.items():
         write_table(df, f"{out}/{name}", parts)
     for name in _AGGREGATES:
-        write_single_csv(spark.read.parquet(f"{out}/{name}"), f"{out}/csv/{name}")
+        table = spark.read.parquet(f"{out}/{name}")
+        write_single_csv(table, f"{out}/csv/{name}", [F.col(c).asc_nulls_last() for c in table.columns])
     return _rows(spark, [(F.lit(n).alias("output"), _count(spark, f"{out}/{n}").cast("long").alias("rows"))
                          for n in ANALYTICS_OUTPUTS])
 
@@ -165,7 +166,7 @@ def run_comparison_stage(spark: SparkSession, clean_dir: str, analysis_dir: str,
             m = stored.where((F.col("direction") == direction) & (F.col("measure") == measure))
             write_single_csv(m.select("month", *AIRPORT_CODES), f"{out}/csv/{direction}_{measure}", ["month"])
     trips_zip = a["enrich_trips_with_zips"]
-    pickups_year = (trips_zip.where(F.year("pickup_ts") == year).where(F.col("pu_zip").isNotNull())
+    pickups_year = (trips_zip.where(zips.ts_year_range("pickup_ts", year)).where(F.col("pu_zip").isNotNull())
                     .groupBy(F.col("pu_zip").alias("zip")).agg(F.count(F.lit(1)).alias("n")))
     write_table(zips.permits_vs_pickups(a["enrich_permits_with_zips"], pickups_year, year),
                 f"{out}/permits_vs_pickups_in_year")
