@@ -14,10 +14,7 @@ def test_csv_round_trip_keeps_quoted_commas(spark, sf001, scratch):
     raw = spark.read.parquet(f"{sf001}/permits.parquet")
     sinks.write_csv_parts(raw, f"{scratch}/permits")
     back = tables.read_raw_csv(spark, f"{scratch}/permits", "permits")
-    # CSV cannot tell an empty field from a missing one: blanks come back as nulls.
-    blank_as_null = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
-                                 for c, t in raw.dtypes])
-    ok, msg = same_rows(back.collect(), blank_as_null.collect())
+    ok, msg = same_rows(back.collect(), raw.collect())
     assert ok, msg
     ok, msg = same_rows(cleaning.clean_permits(back).collect(), cleaning.clean_permits(raw).collect())
     assert ok, msg
