@@ -1,4 +1,8 @@
-"""Toxicity by the nearest labelled examples: exact TF-IDF cosine over a block-max inverted index."""
+"""Toxicity by the nearest labelled examples: exact TF-IDF cosine over a block-max inverted index.
+
+All words of the examples count. What a word weighs is its TF-IDF times how surely it is more
+frequent in one class than in the other, so that a single insult in a long text isn't lost.
+"""
 
 from __future__ import annotations
 
@@ -14,50 +18,72 @@ from pyspark.sql.types import ArrayType, StructType
 
 #: At most so many labelled examples of each class are learned from.
 EXAMPLES = 3000
-#: At most so many telling terms are kept.
-TERMS = 8192
 NEIGHBOURS = 15
 THRESHOLD = 0.7
-_STEMS = (4, 5, 6)
-_LEAST_Z = 5.0
 _BLOCK = 64
-_WORDS = re.compile(r"[^\W\d_]{3,}")
-_REMEMBERED = 100_000
+#: Frequent terms that could add no more than this to a cosine, taken together, are bounded before they are read.
+_BOUNDED = 0.03
+_WORDS = re.compile(r"[^\W\d_]+")
+
+Vector = tuple[np.ndarray, np.ndarray]
+
+
+def _evidence(counts: list[np.ndarray], labels: np.ndarray, terms: int) -> np.ndarray:
+    """Squared z-value of each term: how surely its share of toxic examples differs from that of the others."""
+    sizes = [int((labels == c).sum()) for c in (0, 1)]
+    if not all(sizes):
+        return np.ones(terms)
+    having = [np.bincount(np.concatenate([t for t, c in zip(counts, labels, strict=True) if c == label]), minlength=terms)
+              for label in (0, 1)]
+    share = (having[0] + having[1]) / sum(sizes)
+    spread = share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])
+    return (having[1] / sizes[1] - having[0] / sizes[0]) ** 2 / np.maximum(spread, 1e-12)
 
 
-def _terms(word: str) -> list[str]:
-    """The word and its beginnings, which inflected and compound forms share."""
-    return [word, *(f"{word[:n]}-" for n in _STEMS if len(word) >= n)]
+def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:
+    """The values in all the given ranges, one range after the other, each times its factor if there are any."""
+    ranges = [values[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    if factors is not None:
+        ranges = [part * factor for part, factor in zip(ranges, factors.tolist(), strict=True)]
+    return np.concatenate([values[:0], *ranges])
 
 
 class ExampleIndex:
-    """Labelled examples as unit vectors of telling terms, in blocks that know their largest weights."""
+    """Labelled examples as unit vectors of terms, in blocks that know their largest weights."""
 
     def __init__(self, terms: dict[str, float], examples: list[tuple[int, float, int, dict[int, float]]]):
         """``terms``: inverse document frequencies. ``examples``: id, weight of its class, label, term counts."""
         self.idf = np.array(list(terms.values()), float)
         self.number = {t: i for i, t in enumerate(terms)}
-        self.words: dict[str, tuple[int, ...]] = {}
+        known = [np.fromiter(counts, np.int64, len(counts)) for *_, counts in examples]
+        self.weights = self.idf * _evidence(known, np.array([e[2] for e in examples], int), len(terms))
         vectors = [(self.vector(counts), key, share, label) for key, share, label, counts in examples]
-        empty = [(share, label) for v, _, share, label in vectors if not v]
+        empty = [(share, label) for v, _, share, label in vectors if not len(v[0])]
         everyone = [(share, label) for _, _, share, label in vectors]
         self.prior = self._rate(everyone, 0.0)
-        #: Share of toxic ones among examples without any telling term.
+        #: Share of toxic ones among examples without any term.
         self.silent = self._rate(empty, self.prior)
         # Examples with the same strongest term come to lie in the same blocks.
-        told = sorted((max(v, key=v.get), key, share, label, v) for v, key, share, label in vectors if v)
+        told = sorted(((int(v[0][v[1].argmax()]), key, share, label, v) for v, key, share, label in vectors if len(v[0])),
+                      key=lambda t: t[:4])
         self.ids = np.array([t[1] for t in told], np.int64)
         self.shares = np.array([t[2] for t in told])
         self.labels = np.array([t[3] for t in told])
-        blocks = -(-len(told) // _BLOCK)
-        self.most = np.zeros((len(terms), blocks))
-        lists: list[list[tuple[int, float]]] = [[] for _ in terms]
-        for i, (_, _, _, _, vector) in enumerate(told):
-            for term, weight in vector.items():
-                lists[term].append((i, weight))
-                self.most[term, i // _BLOCK] = max(weight, self.most[term, i // _BLOCK])
-        #: For each term the examples that have it, in order, and its weights in them.
-        self.postings = [(np.array([i for i, _ in found], np.int64), np.array([w for _, w in found])) for found in lists]
+        # The vectors by example, and again by term: the examples that have it, in order, and its weights in them.
+        self.ends = np.cumsum([0, *(len(t[4][0]) for t in told)])
+        self.terms = np.concatenate([np.zeros(0, np.int32), *(t[4][0] for t in told)]).astype(np.int32)
+        self.parts = np.concatenate([np.zeros(0, np.float32), *(t[4][1] for t in told)]).astype(np.float32)
+        order = np.argsort(self.terms, kind="stable")
+        self.having = np.repeat(np.arange(len(told), dtype=np.int32), np.diff(self.ends))[order]
+        self.strength = self.parts[order]
+        self.lists = np.searchsorted(self.terms[order], np.arange(len(terms) + 1))
+        #: For each term that many examples have, the row of its largest weights by block; -1 for the others.
+        often = np.diff(self.lists) > _BLOCK
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        self.most = np.zeros((int(often.sum()), -(-len(told) // _BLOCK)), np.float32)
+        row = self.row[self.terms[order]]
+        np.maximum.at(self.most, (row[row >= 0], self.having[row >= 0] // _BLOCK), self.strength[row >= 0])
+        self.peak = self.most.max(axis=1, initial=0)
         self._calibrate(told)
 
     @staticmethod
@@ -65,50 +91,55 @@ class ExampleIndex:
         total = sum(share for share, _ in found)
         return (sum(share * label for share, label in found) + prior) / (total + 1)
 
-    def vector(self, counts: dict[int, float]) -> dict[int, float]:
-        """Unit vector of term counts."""
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        size = np.sqrt(sum(w * w for w in weights.values()))
-        return {t: float(w / size) for t, w in sorted(weights.items())} if size else {}
+    def vector(self, counts: dict[int, float]) -> Vector:
+        """Unit vector of term counts: the terms that weigh anything, and their weights."""
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[terms]
+        told = weights > 0
+        return terms[told], weights[told] / np.sqrt((weights * weights).sum() or 1)
 
     def counts(self, text: str) -> dict[int, float]:
-        """How often the telling terms occur in the whole text."""
-        out: dict[int, float] = {}
-        for word, n in Counter(_WORDS.findall(text.lower())).items():
-            own = self.words.get(word)
-            if own is None:
-                if len(self.words) >= _REMEMBERED:
-                    self.words.clear()
-                own = self.words[word] = tuple(self.number[t] for t in _terms(word) if t in self.number)
-            for term in own:
-                out[term] = out.get(term, 0) + n
-        return out
-
-    def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS, without: int = -1) -> list[tuple[float, int]]:
+        """How often the known terms occur in the whole text."""
+        number = self.number.get
+        return {t: n for w, n in Counter(_WORDS.findall(text.lower())).items() if (t := number(w)) is not None}
+
+    def nearest(self, vector: Vector, k: int = NEIGHBOURS, without: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples with the largest cosine above 0, as (cosine, example), the first given first on ties.
 
-        The block with the largest possible cosine is opened first. Then only those blocks are
-        read that could still hold something better than the ``k``-th found there.
+        Rare terms and the weightiest frequent ones are looked up first. What the other terms could
+        add is bounded by their largest weights in each block. Only examples that could still be
+        among the ``k`` nearest by that bound are read in full.
         """
-        bounds = np.array(list(vector.values())) @ self.most[list(vector)]
-        if not bounds.any():
+        terms, weights = vector
+        if not len(terms) or not len(self.ids):
             return []
-        examples = np.concatenate([self.postings[t][0] for t in vector])
-        parts = np.concatenate([w * self.postings[t][1] for t, w in vector.items()])
-        first = int(bounds.argmax()) * _BLOCK
-        inside = (examples >= first) & (examples < first + _BLOCK)
-        near = np.sort(np.bincount(examples[inside] - first, parts[inside], _BLOCK))
-        least = near[-k - 1] if k < _BLOCK else 0.0
-        reached = bounds >= least - 1e-9
-        if not reached.all():
-            inside = reached[examples // _BLOCK]
-            examples, parts = examples[inside], parts[inside]
-        cosines = np.bincount(examples, parts, len(self.ids))
+        row = self.row[terms]
+        later = np.flatnonzero(row >= 0)
+        weight = weights[later] * self.peak[row[later]]
+        order = np.argsort(weight)
+        later = later[order[np.cumsum(weight[order]) <= _BOUNDED]]
+        now = np.ones(len(terms), bool)
+        now[later] = False
+        lists = self.lists[terms[now]], self.lists[terms[now] + 1]
+        cosines = np.bincount(_joined(self.having, *lists), _joined(self.strength, *lists, weights[now]), len(self.ids))
         if without >= 0:
-            cosines[without] = 0
-        found = np.flatnonzero(cosines > max(0.0, least - 1e-9))
-        found = found[np.argsort(-cosines[found], kind="stable")][:k]
-        return [(float(cosines[i]), int(i)) for i in found]
+            cosines[without] = -np.inf
+        if len(later):
+            bounds = weights[later] @ self.most[row[later]]
+            least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0.0
+            near = np.flatnonzero(cosines + np.repeat(bounds, _BLOCK)[:len(cosines)] >= max(0.0, least) - 1e-6)
+            rows = self.ends[near], self.ends[near + 1]
+            asked = np.zeros(len(self.weights), np.float32)
+            asked[terms[later]] = weights[later]
+            more = np.bincount(np.repeat(np.arange(len(near)), rows[1] - rows[0]),
+                               asked[_joined(self.terms, *rows)] * _joined(self.parts, *rows), len(near))
+            cosines = cosines[near] + more
+        else:
+            near = np.arange(len(cosines))
+        least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0.0
+        best = np.flatnonzero((cosines > 0) & (cosines >= least))
+        best = best[np.argsort(-cosines[best], kind="stable")][:k]
+        return [(float(cosines[i]), int(near[i])) for i in best]
 
     def _vote(self, found: list[tuple[float, int]]) -> float:
         """Share of toxic neighbours, nearer ones counting more, drawn to the prior if they are far away."""
@@ -132,7 +163,7 @@ class ExampleIndex:
     def score(self, text: str) -> tuple[float, list[dict]]:
         """Probability of being toxic, and the examples that speak for or against it."""
         vector = self.vector(self.counts(text))
-        found = self.nearest(vector) if vector else []
+        found = self.nearest(vector)
         if not found:
             return self.silent, []
         score = float(np.clip(np.interp(self._vote(found), self.votes, self.rates), 0, 1))
@@ -140,13 +171,12 @@ class ExampleIndex:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic", examples: int = EXAMPLES, terms: int = TERMS) -> ExampleIndex:
+        label_col: str = "toxic", examples: int = EXAMPLES) -> ExampleIndex:
     """Learn from at most ``examples`` labelled texts of each class, chosen by a hash of their id.
 
-    Telling terms are the words and word beginnings whose frequency among toxic examples is
-    significantly different from that among the others; ``terms`` bounds their number. What a term
-    weighs depends on how many of all documents have it, labelled or not. Null labels and null texts
-    teach nothing. Without examples every text gets the same score, 0.
+    All words of these texts are terms. What a term weighs depends on how many of all documents have
+    it, labelled or not, and on the classes of the examples that do. Null labels and null texts teach
+    nothing. Without examples every text gets the same score, 0.
     """
     docs = docs.select(docs[f"`{id_col}`"].alias("_doc"), docs[f"`{text_col}`"].alias("_text"))
     known = labels.select(labels[f"`{id_col}`"].alias("_id"), labels[f"`{label_col}`"].cast("int").alias("_label")).where(
@@ -158,61 +188,46 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[str, int], int] = Counter()
-            for text, label in zip(batch.column(1).to_pylist(), batch.column(0).to_pylist(), strict=True):
-                found.update((t, label) for t in {t for w in set(_WORDS.findall(text.lower())) for t in _terms(w)})
-            yield pa.RecordBatch.from_pydict({
-                "term": pa.array([t for t, _ in found], pa.string()),
-                "label": pa.array([label for _, label in found], pa.int32()),
-                "n": pa.array(list(found.values()), pa.int64())})
-
-    size = {r["_label"]: r["n"] for r in sample.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n0, n1 = size.get(0, 0), size.get(1, 0)
-    if not n0 + n1:
+            found = [Counter(_WORDS.findall(t.as_py().lower())) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).cast(pa.int64()), batch.column(1).cast(pa.int32()),
+                 pa.array([list(f) for f in found], pa.list_(pa.string())),
+                 pa.array([list(f.values()) for f in found], pa.list_(pa.float64()))],
+                names=["id", "label", "words", "counts"])
+
+    rows = sample.mapInArrow(words, "id long, label int, words array<string>, counts array<double>").toArrow()
+    number: dict[str, int] = {}
+    learned = [(doc, label, {number.setdefault(w, len(number)): n for w, n in zip(own, counts, strict=True)})
+               for doc, label, own, counts in zip(*(c.to_pylist() for c in rows.columns), strict=True)]
+    if not learned:
         return ExampleIndex({}, [])
-    in_class = lambda c: F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0))
-    counted = (sample.select("_label", "_text").mapInArrow(words, "term string, label int, n long")
-               .groupBy("term").agg(in_class(0).alias("clean"), in_class(1).alias("toxic")))
-    share = (F.col("clean") + F.col("toxic")) / (n0 + n1)
-    spread = F.sqrt(share * (1 - share) * (1 / max(n0, 1) + 1 / max(n1, 1)))
-    z = F.abs(F.col("toxic") / max(n1, 1) - F.col("clean") / max(n0, 1)) / F.greatest(spread, F.lit(1e-9))
-    telling = counted.select("term", z.alias("z")).where(F.col("z") >= _LEAST_Z).orderBy(F.desc("z"), "term").limit(terms)
-    reader = ExampleIndex({r["term"]: 1.0 for r in telling.collect()}, [])
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, int] = Counter()
+        having = np.zeros(len(number) + 1, np.int64)  # the last one counts documents
         for batch in batches:
-            found[-1] += len(batch)  # stands for any document
             for text in batch.column(0):
-                found.update(reader.counts(text.as_py()).keys())
-        yield pa.RecordBatch.from_pydict({"term": pa.array(list(found), pa.int32()),
-                                          "n": pa.array(list(found.values()), pa.int64())})
-
-    having = {r["term"]: r["n"] for r in docs.where(F.col("_text").isNotNull()).select("_text")
-              .mapInArrow(frequencies, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    idf = {t: 1 + float(np.log(having[-1] / having[i])) for t, i in reader.number.items()}
-
-    def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [reader.counts(t) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), batch.column(1).cast(pa.int32()),
-                 pa.array([list(f) for f in found], pa.list_(pa.int32())),
-                 pa.array([list(f.values()) for f in found], pa.list_(pa.float64()))],
-                names=["id", "label", "terms", "counts"])
-
-    rows = sample.mapInArrow(vectors, "id long, label int, terms array<int>, counts array<double>").collect()
-    weight = {c: sizes[c] / max(1, size.get(c, 0)) for c in sizes}
-    least = min(weight[c] for c in size)
-    return ExampleIndex(idf, [(r["id"], weight[r["label"]] / least, r["label"],
-                               dict(zip(r["terms"], r["counts"], strict=True))) for r in sorted(rows)])
+                found = {number.get(w, -1) for w in set(_WORDS.findall(text.as_py().lower()))}
+                having[[*(found - {-1}), -1]] += 1
+        seen = np.flatnonzero(having)
+        yield pa.RecordBatch.from_pydict({"term": seen.astype(np.int32), "n": having[seen]})
+
+    counted = (docs.where(F.col("_text").isNotNull()).select("_text").mapInArrow(frequencies, "term int, n long")
+               .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    having = np.ones(len(number) + 1)
+    having[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
+    idf = 1 + np.log(having[-1] / having[:-1])
+    taught = Counter(label for _, label, _ in learned)
+    weight = {c: sizes[c] / taught[c] for c in taught}
+    least = min(weight.values())
+    return ExampleIndex(dict(zip(number, idf.tolist(), strict=True)), [
+        (doc, weight[label] / least, label, counts) for doc, label, counts in sorted(learned, key=lambda e: e[:2])])
 
 
 def score_documents(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
                     keep: Iterable[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row with ``toxicity`` (0 to 1) and its ``evidence``.
 
-    The evidence lists the nearest examples with their cosine and label. Texts without telling
+    The evidence lists the nearest examples with their cosine and label. Texts without known
     terms, null and empty ones among them, get the share of toxic ones among such examples, and no
     evidence. Other columns are ignored.
     """

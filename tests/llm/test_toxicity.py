@@ -5,24 +5,40 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citypulse.llm import toxicity
 from citypulse.llm.toxicity import ExampleIndex, fit, score_documents
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("bounded", [0, 0.03, 0.5])
+def test_nearest_examples_are_exact(monkeypatch, bounded):
+    monkeypatch.setattr(toxicity, "_BOUNDED", bounded)
     rnd = random.Random(3)
-    examples = [(i, 1.0, rnd.randint(0, 1), {rnd.randrange(40): rnd.randint(1, 5) for _ in range(rnd.randint(0, 6))})
-                for i in range(500)]
-    index = ExampleIndex({f"t{i}": 1 + i / 9 for i in range(40)}, examples)
-    dense = np.zeros((500, 40))
+    examples = [(i, 1.0, rnd.randint(0, 1), {min(int(rnd.expovariate(0.03)), 199): rnd.randint(1, 5)
+                                             for _ in range(rnd.randint(0, 12))}) for i in range(900)]
+    index = ExampleIndex({f"t{i}": 1 + i / 9 for i in range(200)}, examples)
+    dense = np.zeros((900, 200))
     for i, _, _, counts in examples:
-        for t, w in index.vector(counts).items():
-            dense[i, t] = w
+        terms, weights = index.vector(counts)
+        dense[i, terms] = weights
     for _ in range(100):
-        query = index.vector({rnd.randrange(40): 1.0 for _ in range(3)})
-        cosines = sum(w * dense[:, t] for t, w in query.items())
+        query = index.vector({rnd.randrange(200): 1.0 for _ in range(12)})
+        cosines = dense[:, query[0]] @ query[1]
         found = index.nearest(query, k=10)
-        assert np.allclose([c for c, _ in found], np.sort(cosines[cosines > 0])[::-1][:10])
-        assert np.allclose([cosines[index.ids[i]] for _, i in found], [c for c, _ in found])
+        assert np.allclose([c for c, _ in found], np.sort(cosines[cosines > 0])[::-1][:10], atol=1e-6)
+        assert np.allclose([cosines[index.ids[i]] for _, i in found], [c for c, _ in found], atol=1e-6)
+
+
+def test_frequent_terms_are_read_for_likely_examples_only(monkeypatch):
+    read = []
+    joined = toxicity._joined
+    monkeypatch.setattr(toxicity, "_joined", lambda *a: read.append(int((a[2] - a[1]).sum())) or joined(*a))
+    # Every example has the common term 0, which says next to nothing; the others tell five kinds apart.
+    examples = [(i, 1.0, int(i % 5 == 0), {0: 1 + i % 2, 1 + i % 5: 1}) for i in range(1000)]
+    index = ExampleIndex({f"t{i}": 1.0 for i in range(6)}, [*examples, (1000, 1.0, 0, {2: 1})])
+    read.clear()
+    found = index.nearest(index.vector({0: 1, 1: 1}), k=5)
+    assert {index.ids[i] % 5 for _, i in found} == {0}
+    assert sum(read[:2]) == 2 * 200 and sum(read) < 2 * 1200
 
 
 def test_held_out_labels(spark):
@@ -31,11 +47,11 @@ def test_held_out_labels(spark):
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     index = fit(docs, labels.where(~held))
     found = score_documents(docs.join(labels.where(held), "doc_id"), index, keep=("lang", "toxic")).collect()
-    # Only English has more than a few dozen toxic examples to learn from at this size.
-    toxic = [r["toxicity"] >= 0.7 for r in found if r["toxic"] == 1 and r["lang"] == "en"]
-    clean = [r["toxicity"] >= 0.7 for r in found if r["toxic"] == 0]
-    assert len(toxic) > 50 and np.mean(toxic) > 0.85
-    assert np.mean(clean) < 0.01
+    # Other languages than English have only a few dozen toxic examples to learn from at this size.
+    for lang, least in (("en", 0.88), ("de", 0.6), ("es", 0.6), ("fr", 0.75)):
+        toxic = [r["toxicity"] >= 0.7 for r in found if r["toxic"] == 1 and r["lang"] == lang]
+        assert len(toxic) > 10 and np.mean(toxic) > least
+    assert np.mean([r["toxicity"] >= 0.7 for r in found if r["toxic"] == 0]) < 0.01
 
 
 @pytest.fixture(scope="module")
