@@ -7,6 +7,7 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -42,12 +43,12 @@ def mark_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
             .drop("first_id"))
 
 
-def _record(row: dict) -> bytes:
+def _record(row: dict, written: str) -> bytes:
     """One WARC record, uncompressed. A revisit keeps the payload's digest and length, not its bytes."""
     revisit = row["refers_to"] is not None
     block = b"" if revisit else row["payload"]
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-            f"WARC-Record-ID: <urn:page:{row['id']}>",
+            f"WARC-Record-ID: <urn:page:{row['id']}>", f"WARC-Date: {written}",
             "WARC-Target-URI: " + "".join((row["url"] or "").splitlines()),
             f"WARC-Payload-Digest: sha256:{row['digest']}", f"Payload-Length: {len(row['payload'])}"]
     if revisit:
@@ -61,8 +62,11 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write the rows of ``mark_revisits`` below ``folder``, a file per task; returns the files written.
 
     A task that is run again writes another file. Only the files of the attempts that Spark has
-    accepted are in the returned table, which is the archive's table of contents.
+    accepted are in the returned table, which is the archive's table of contents. All records carry
+    the time at which the writing was asked for.
     """
+    written = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, out, count = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
@@ -72,7 +76,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
                     store.create_dir(base, recursive=True)
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
                 member = zlib.compressobj(6, zlib.DEFLATED, 31)
-                out.write(member.compress(_record(row)) + member.flush())
+                out.write(member.compress(_record(row, written)) + member.flush())
                 count += 1
         if out is not None:
             size = out.tell()
@@ -193,8 +197,10 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, payloads:
 
 
 def new_archive_folder(spark: SparkSession) -> str:
-    """A folder of its own below the cluster's shared one."""
-    base = shared_dir(spark)
-    if "://" not in base:
-        base = f"file://{base.removeprefix('file:')}"
-    return f"{base}/warc/{uuid.uuid4().hex}"
+    """The address of a new folder below the cluster's shared one, on the file system that Spark takes it to be on."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    base = hadoop.Path(shared_dir(spark))
+    address = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(base).toString()
+    if address.startswith("file:/"):
+        address = f"file:///{address.removeprefix('file:').lstrip('/')}"
+    return f"{address}/warc/{uuid.uuid4().hex}"

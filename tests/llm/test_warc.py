@@ -1,6 +1,8 @@
+import gzip
 import hashlib
 import io
 import random
+import re
 import zlib
 
 import pyarrow as pa
@@ -33,7 +35,7 @@ def test_ranges_own_the_records_that_start_in_them():
     def member(i):
         row = {"id": i, "url": "u", "payload": warc.MAGIC * 5 + bytes([i]), "digest": "", "refers_to": None}
         packed = zlib.compressobj(0, zlib.DEFLATED, 31)  # stored, so the magic number shows inside
-        return packed.compress(warc._record(row)) + packed.flush()
+        return packed.compress(warc._record(row, '2020-01-02T03:04:05Z')) + packed.flush()
 
     data = b"".join(map(member, range(30)))
     for step in (1, 37, 1000, 10**6):
@@ -45,3 +47,17 @@ def test_ranges_own_the_records_that_start_in_them():
 
 def test_no_pages(spark):
     assert round_trip(spark, [], 1000) == []
+
+
+def test_every_record_has_the_mandatory_fields(spark):
+    pages = spark.createDataFrame([(i, "http://a.b/", "same text " * 20) for i in range(3)], "page_id long, url string, html string")
+    folder = warc.new_archive_folder(spark)
+    assert folder.startswith("file:///")
+    names = warc.write_archives(warc.mark_revisits(pages).coalesce(1), folder).collect()
+    with gzip.open(names[0]["path"].removeprefix("file://")) as file:
+        records = file.read().decode().split("WARC/1.1\r\n")[1:]
+    assert len(records) == 3
+    for record in records:
+        fields = dict(line.split(": ", 1) for line in record.partition("\r\n\r\n")[0].split("\r\n"))
+        assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= set(fields)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
