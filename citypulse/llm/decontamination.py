@@ -139,11 +139,11 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     hits = find_passages(docs, benchmark, id_col, text_col, **options).where(F.size("hit_words") > 0).select(
         F.col(id_col).alias("_hit_id"), F.col("text_hash").alias("_hit_hash"), F.col("hit_words").alias("_hit_words"),
         (F.size("hit_words") > most_hit * F.col("n_words")).alias("_hit_most"))
-    text = F.col(text_col)
+    text, words, most = docs[text_col], hits["_hit_words"], hits["_hit_most"]
     pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}++{_GAP}*+"), F.lit(0))
     rest = F.concat(F.regexp_extract(text, f"^{_GAP}*+", 0), F.array_join(
-        F.filter(pieces, lambda _, i: ~F.array_contains("_hit_words", i)), ""))
-    joined = docs.join(hits, F.col(id_col).eqNullSafe(F.col("_hit_id"))
-                       & (F.xxhash64(text_col) == F.col("_hit_hash")), "left")
-    return (joined.where(~F.coalesce("_hit_most", F.lit(False)))
-            .withColumn(text_col, F.when(F.col("_hit_words").isNull(), text).otherwise(rest)).select(*docs.columns))
+        F.filter(pieces, lambda _, i: ~F.array_contains(words, i)), ""))
+    joined = docs.join(hits, docs[id_col].eqNullSafe(hits["_hit_id"]) & (F.xxhash64(text) == hits["_hit_hash"]), "left")
+    left = F.when(words.isNull(), text).otherwise(rest).alias(text_col)
+    return joined.where(~F.coalesce(most, F.lit(False))).select(
+        *(left if c == text_col else docs[f"`{c.replace('`', '``')}`"] for c in docs.columns))

@@ -286,4 +286,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     """
     groups = find_groups(docs, id_col=id_col, **options)
     others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(others, docs[id_col] == F.col("_copy"), "left_anti")
+    return docs.join(others, docs[id_col] == others["_copy"], "left_anti")

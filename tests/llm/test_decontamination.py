@@ -59,6 +59,11 @@ def test_only_the_passage_is_cut_out(spark):
     assert sorted((r["doc_id"], r["text"]) for r in left.collect() if r["text"]) == [
         (1, clean + clean), (2, clean), (2, clean)]
     assert left.count() == 4
+    docs, items = frames(spark, docs, [(5, passage.lower())])
+    clashing = remove_passages(docs.withColumnsRenamed({"items": "_hit_words", "n_words": "a.b"}), items)
+    assert clashing.columns == ["doc_id", "text", "_hit_words", "a.b"]
+    assert sorted(map(str, clashing.collect())) == sorted(
+        str(r) for r in left.withColumnsRenamed({"items": "_hit_words", "n_words": "a.b"}).collect())
 
 
 def test_long_text_and_empty_tables(spark):

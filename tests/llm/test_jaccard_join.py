@@ -63,6 +63,9 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == ["doc_id", "text", "component_id", "set_key", "id"]
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["4", "5", "6", "7", "None"]
     assert found(spark, []) == []
+    clashing = frame(spark, docs).withColumnsRenamed({"id": "_copy", "set_key": "a.b"})
+    assert drop_near_duplicates(clashing).columns == ["doc_id", "text", "component_id", "a.b", "_copy"]
+    assert drop_near_duplicates(clashing).count() == 5
 
 
 def test_components(spark):
