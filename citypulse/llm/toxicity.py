@@ -21,8 +21,10 @@ EXAMPLES = 3000
 NEIGHBOURS = 15
 THRESHOLD = 0.7
 _BLOCK = 64
+#: A term that more than one in so many examples has keeps a weight for every example, 0 where it is missing.
+_OFTEN = 16
 #: Frequent terms that could add no more than this to a cosine, taken together, are bounded before they are read.
-_BOUNDED = 0.03
+_BOUNDED = 0.1
 _WORDS = re.compile(r"[^\W\d_]+")
 
 Vector = tuple[np.ndarray, np.ndarray]
@@ -40,12 +42,9 @@ def _evidence(counts: list[np.ndarray], labels: np.ndarray, terms: int) -> np.nd
     return (having[1] / sizes[1] - having[0] / sizes[0]) ** 2 / np.maximum(spread, 1e-12)
 
 
-def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:
-    """The values in all the given ranges, one range after the other, each times its factor if there are any."""
-    ranges = [values[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-    if factors is not None:
-        ranges = [part * factor for part, factor in zip(ranges, factors.tolist(), strict=True)]
-    return np.concatenate([values[:0], *ranges])
+def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The values in all the given ranges, one range after the other."""
+    return np.concatenate([values[:0], *(values[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True))])
 
 
 class ExampleIndex:
@@ -69,20 +68,21 @@ class ExampleIndex:
         self.ids = np.array([t[1] for t in told], np.int64)
         self.shares = np.array([t[2] for t in told])
         self.labels = np.array([t[3] for t in told])
-        # The vectors by example, and again by term: the examples that have it, in order, and its weights in them.
-        self.ends = np.cumsum([0, *(len(t[4][0]) for t in told)])
-        self.terms = np.concatenate([np.zeros(0, np.int32), *(t[4][0] for t in told)]).astype(np.int32)
-        self.parts = np.concatenate([np.zeros(0, np.float32), *(t[4][1] for t in told)]).astype(np.float32)
-        order = np.argsort(self.terms, kind="stable")
-        self.having = np.repeat(np.arange(len(told), dtype=np.int32), np.diff(self.ends))[order]
-        self.strength = self.parts[order]
-        self.lists = np.searchsorted(self.terms[order], np.arange(len(terms) + 1))
-        #: For each term that many examples have, the row of its largest weights by block; -1 for the others.
-        often = np.diff(self.lists) > _BLOCK
+        # By rare term: the examples that have it, in order, and its weights in them.
+        found = np.concatenate([np.zeros(0, np.int64), *(t[4][0] for t in told)])
+        weights = np.concatenate([np.zeros(0), *(t[4][1] for t in told)]).astype(np.float32)
+        having = np.repeat(np.arange(len(told)), [len(t[4][0]) for t in told])
+        often = np.bincount(found, minlength=len(terms)) * _OFTEN > len(told)
+        rare = np.flatnonzero(~often[found])
+        rare = rare[np.argsort(found[rare], kind="stable")]
+        self.having, self.strength = having[rare].astype(np.int32), weights[rare]
+        self.lists = np.searchsorted(found[rare], np.arange(len(terms) + 1))
+        #: The row of each frequent term in ``dense``, which holds its weights by block and example; -1 for rare terms.
         self.row = np.where(often, np.cumsum(often) - 1, -1)
-        self.most = np.zeros((int(often.sum()), -(-len(told) // _BLOCK)), np.float32)
-        row = self.row[self.terms[order]]
-        np.maximum.at(self.most, (row[row >= 0], self.having[row >= 0] // _BLOCK), self.strength[row >= 0])
+        self.dense = np.zeros((int(often.sum()), -(-len(told) // _BLOCK), _BLOCK), np.float32)
+        frequent = np.flatnonzero(often[found])
+        self.dense[self.row[found[frequent]], having[frequent] // _BLOCK, having[frequent] % _BLOCK] = weights[frequent]
+        self.most = self.dense.max(axis=2, initial=0)
         self.peak = self.most.max(axis=1, initial=0)
         self._calibrate(told)
 
@@ -103,43 +103,46 @@ class ExampleIndex:
         number = self.number.get
         return {t: n for w, n in Counter(_WORDS.findall(text.lower())).items() if (t := number(w)) is not None}
 
+    def _read(self, rows: np.ndarray, weights: np.ndarray, blocks: np.ndarray | slice) -> np.ndarray:
+        """What the frequent terms in ``rows`` add to the cosines of the examples in ``blocks``."""
+        part = self.dense[rows] if isinstance(blocks, slice) else self.dense[rows[:, None], blocks]
+        return (weights @ part.reshape(len(rows), part.shape[1] * _BLOCK)).reshape(part.shape[1:])
+
     def nearest(self, vector: Vector, k: int = NEIGHBOURS, without: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples with the largest cosine above 0, as (cosine, example), the first given first on ties.
 
         Rare terms and the weightiest frequent ones are looked up first. What the other terms could
-        add is bounded by their largest weights in each block. Only examples that could still be
-        among the ``k`` nearest by that bound are read in full.
+        add is bounded by their largest weights in each block. They are read only in the blocks that
+        could still hold one of the ``k`` nearest by that bound.
         """
         terms, weights = vector
         if not len(terms) or not len(self.ids):
             return []
         row = self.row[terms]
-        later = np.flatnonzero(row >= 0)
-        weight = weights[later] * self.peak[row[later]]
-        order = np.argsort(weight)
-        later = later[order[np.cumsum(weight[order]) <= _BOUNDED]]
-        now = np.ones(len(terms), bool)
-        now[later] = False
-        lists = self.lists[terms[now]], self.lists[terms[now] + 1]
-        cosines = np.bincount(_joined(self.having, *lists), _joined(self.strength, *lists, weights[now]), len(self.ids))
+        rare = row < 0
+        starts, ends = self.lists[terms[rare]], self.lists[terms[rare] + 1]
+        cosines = np.bincount(_joined(self.having, starts, ends),
+                              _joined(self.strength, starts, ends) * np.repeat(weights[rare], ends - starts),
+                              self.most.shape[1] * _BLOCK).reshape(-1, _BLOCK)
+        rows, asked = row[~rare], weights[~rare].astype(np.float32)
+        could = asked * self.peak[rows]
+        order = np.argsort(could)
+        split = int(np.searchsorted(np.cumsum(could[order]), _BOUNDED, side="right"))
+        later, now = order[:split], order[split:]
+        cosines = cosines + self._read(rows[now], asked[now], slice(None))
         if without >= 0:
-            cosines[without] = -np.inf
+            cosines[without // _BLOCK, without % _BLOCK] = -np.inf
+        near = np.arange(len(cosines))
         if len(later):
-            bounds = weights[later] @ self.most[row[later]]
-            least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0.0
-            near = np.flatnonzero(cosines + np.repeat(bounds, _BLOCK)[:len(cosines)] >= max(0.0, least) - 1e-6)
-            rows = self.ends[near], self.ends[near + 1]
-            asked = np.zeros(len(self.weights), np.float32)
-            asked[terms[later]] = weights[later]
-            more = np.bincount(np.repeat(np.arange(len(near)), rows[1] - rows[0]),
-                               asked[_joined(self.terms, *rows)] * _joined(self.parts, *rows), len(near))
-            cosines = cosines[near] + more
-        else:
-            near = np.arange(len(cosines))
+            least = np.partition(cosines, -k, axis=None)[-k] if k < cosines.size else 0.0
+            bounds = cosines.max(axis=1) + asked[later] @ self.most[rows[later]]
+            near = np.flatnonzero(bounds >= max(0.0, least) - 1e-6)
+            cosines = cosines[near] + self._read(rows[later], asked[later], near)
+        cosines = cosines.ravel()
         least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0.0
         best = np.flatnonzero((cosines > 0) & (cosines >= least))
         best = best[np.argsort(-cosines[best], kind="stable")][:k]
-        return [(float(cosines[i]), int(near[i])) for i in best]
+        return [(float(cosines[i]), int(near[i // _BLOCK]) * _BLOCK + int(i % _BLOCK)) for i in best]
 
     def _vote(self, found: list[tuple[float, int]]) -> float:
         """Share of toxic neighbours, nearer ones counting more, drawn to the prior if they are far away."""

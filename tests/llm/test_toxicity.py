@@ -28,17 +28,16 @@ def test_nearest_examples_are_exact(monkeypatch, bounded):
         assert np.allclose([cosines[index.ids[i]] for _, i in found], [c for c, _ in found], atol=1e-6)
 
 
-def test_frequent_terms_are_read_for_likely_examples_only(monkeypatch):
-    read = []
-    joined = toxicity._joined
-    monkeypatch.setattr(toxicity, "_joined", lambda *a: read.append(int((a[2] - a[1]).sum())) or joined(*a))
+def test_frequent_terms_are_read_in_likely_blocks_only(monkeypatch):
     # Every example has the common term 0, which says next to nothing; the others tell five kinds apart.
     examples = [(i, 1.0, int(i % 5 == 0), {0: 1 + i % 2, 1 + i % 5: 1}) for i in range(1000)]
     index = ExampleIndex({f"t{i}": 1.0 for i in range(6)}, [*examples, (1000, 1.0, 0, {2: 1})])
-    read.clear()
+    read = []
+    whole = ExampleIndex._read
+    monkeypatch.setattr(ExampleIndex, "_read", lambda *a: read.append(a[3]) or whole(*a))
     found = index.nearest(index.vector({0: 1, 1: 1}), k=5)
     assert {index.ids[i] % 5 for _, i in found} == {0}
-    assert sum(read[:2]) == 2 * 200 and sum(read) < 2 * 1200
+    assert len(read) == 2 and 0 < len(read[1]) <= 5 < len(index.most[0])
 
 
 def test_held_out_labels(spark):
