@@ -37,6 +37,19 @@ def pickups_by_zip(trips: DataFrame, dim: DataFrame, extra_keys=()) -> DataFrame
     return mapped.groupBy(F.col("zip"), *extra_keys).agg(F.sum("n").alias("n"))
 
 
+def trip_flows(trips: DataFrame, dim: DataFrame) -> DataFrame:
+    """Trips and passengers per pickup month from each pickup ZIP to each drop-off ZIP.
+
+    Trips are counted per pair of zones first; a zone without ZIP is counted under null.
+    """
+    keys = [F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month")]
+    per_zones = trips.groupBy(*keys, "pu_zone", "do_zone").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("passengers").alias("passengers"))
+    pu, do = (dim.select(F.col("zone").alias(f"{end}_zone"), F.col("zip").alias(f"{end}_zip")) for end in ("pu", "do"))
+    return per_zones.join(pu, "pu_zone", "left").join(do, "do_zone", "left").groupBy(
+        "year", "month", "pu_zip", "do_zip").agg(F.sum("trips").alias("trips"), F.sum("passengers").alias("passengers"))
+
+
 def active_licences_by_zip(licences: DataFrame) -> DataFrame:
     """Licences whose status is exactly 'Active', per ZIP, whatever their dates."""
     return (licences.where(F.col("status") == ACTIVE_STATUS)

@@ -9,8 +9,21 @@ from pyspark.sql import functions as F
 
 from citypulse.constants import DEFAULT_YEAR
 from citypulse.operators import airports as air
-from citypulse.operators import approx, cleaning, forecast, geocoding, intervals, maps, spatial, zips
+from citypulse.operators import (
+    approx,
+    cleaning,
+    demand,
+    earnings,
+    forecast,
+    geocoding,
+    intervals,
+    maps,
+    series,
+    spatial,
+    zips,
+)
 from citypulse.plans.inputs import Inputs
+from citypulse.sources.workspace import materialize
 
 
 def _in(spark: SparkSession, base: str) -> Inputs:
@@ -290,6 +303,31 @@ def forecast_airport_pickups(spark: SparkSession, base: str, year: int = 2020) -
     return forecast.forecast_pickups(i.flight_arrivals_daily, i.airport_pickups_daily, year)
 
 
+# demand and earnings
+def zip_trip_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Taxi trips and passengers from each pickup ZIP to each drop-off ZIP per month."""
+    i = _in(spark, base)
+    return zips.trip_flows(i.trips, i.zone_dim)
+
+
+def unusual_demand_days(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a ZIP had far more or fewer taxi pickups than usual, with the events permitted there."""
+    i = _in(spark, base)
+    return demand.unusual_days(series.detail(i.daily_zip_counts, "taxi", "pickups"), i.permits_with_zips)
+
+
+def pickups_after_landings(spark: SparkSession, base: str, max_lag: int = 6) -> DataFrame:
+    """How closely taxi pickups at each airport follow scheduled landings some hours later."""
+    i = _in(spark, base)
+    return demand.pickups_after_landings(i.trips, demand.landing_hours(i.raw("flights")), max_lag)
+
+
+def zone_earnings_outlook(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """What a taxi trip from each zone earns, and what the next ``k`` trips in a row will earn."""
+    flows = materialize(earnings.earnings_between_zones(_in(spark, base).raw("taxi_trips")))
+    return earnings.zone_outlook(flows, k)
+
+
 # series
 def permit_trip_series(spark: SparkSession, base: str) -> DataFrame:
     """Daily permits and pickups per ZIP on days both occur, with whole-series z-scores."""
