@@ -159,6 +159,11 @@ def clean_licences(raw: DataFrame) -> DataFrame:
 
     Inactive and expired licences are kept; the comparisons choose among them.
     """
+    return licences_with_industry(raw).select(*LICENCE_COLUMNS)
+
+
+def licences_with_industry(raw: DataFrame) -> DataFrame:
+    """The cleaned licences with their industry."""
     t = {c: strip_text(F.col(c)) for c in raw.columns}
     lic = raw.select(
         t["license_nbr"].alias("license_nbr"),
@@ -170,10 +175,11 @@ def clean_licences(raw: DataFrame) -> DataFrame:
         t["address_city"].alias("city"),
         t["address_state"].alias("state"),
         normalise_zip(F.col("address_zip")).alias("zip"),
+        t["industry"].alias("industry"),
     )
     return lic.where((F.col("kind") == BUSINESS_TYPE) & F.col("zip").isNotNull()
                      & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                     ).select(*LICENCE_COLUMNS)
+                     ).select(*LICENCE_COLUMNS, "industry")
 
 
 def clean_flights(raw: DataFrame) -> DataFrame:

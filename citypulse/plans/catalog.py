@@ -18,6 +18,7 @@ from citypulse.operators import (
     geocoding,
     intervals,
     maps,
+    nearby,
     series,
     spatial,
     zips,
@@ -328,6 +329,12 @@ def zone_earnings_outlook(spark: SparkSession, base: str, k: int = 10) -> DataFr
     return earnings.zone_outlook(flows, k)
 
 
+def rides_near_industries(spark: SparkSession, base: str) -> DataFrame:
+    """For each industry, the Uber and Lyft pickups that start close to one of its licensed businesses."""
+    i = _in(spark, base)
+    return nearby.rides_near_industries(nearby.located_businesses(i.raw("licences")), i.rides)
+
+
 # series
 def permit_trip_series(spark: SparkSession, base: str) -> DataFrame:
     """Daily permits and pickups per ZIP on days both occur, with whole-series z-scores."""
