@@ -21,7 +21,3 @@ def airport_code(zone: Column) -> Column:
     for name, z in AIRPORT_ZONES.items():
         expr = F.when(zone == z, F.lit(name)) if expr is None else expr.when(zone == z, F.lit(name))
     return expr
-
-
-def airport_zone_list() -> list[int]:
-    return list(AIRPORT_ZONES.values())
