@@ -10,12 +10,12 @@ share bring documents together.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.graph import connected_components
@@ -28,6 +28,10 @@ ORDERS = 3
 BLOCK_SETS = 1000
 #: So many words are told apart by their frequency, which only decides how fast the join is, not what it finds.
 FREQUENT_WORDS = 1_000_000
+#: So many tokens, at most, are looked through at a time for those that several sets have.
+PART_TOKENS = 2_000_000
+#: Tokens are told apart by so many of their 8 bytes while groups form. Two that look alike only make a group larger.
+_TOKEN_BYTES = 6
 _IN_BATCH = 2
 _RUN_BYTES = 1 << 17
 _COLUMNS = 4096
@@ -167,6 +171,79 @@ def similar_pairs(sets: list[tuple[np.ndarray, np.ndarray]], percent: int) -> np
     return likely
 
 
+def _bands(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Bands of size: sets can only be similar enough if they lie in the same or in neighbouring ones."""
+    step = 1.001 * max(math.log(100 / percent), 1e-6)
+    return np.floor(np.round(np.log(np.maximum(sizes, 1)) / step, 9)).astype(np.int32)
+
+
+def _dealt(sets: list[tuple[np.ndarray, np.ndarray]], percent: int, parts: int) -> Iterator[dict]:
+    """The first tokens of distinct sets, dealt over ``parts``: for each part the sets with tokens in it, and these tokens."""
+    unique = {_set_key(tokens): (tokens, ranks) for tokens, ranks in sets if len(tokens)}
+    if not unique:
+        return
+    keys = np.fromiter(unique, np.int64, len(unique))
+    bands = _bands(np.array([len(tokens) for tokens, _ in unique.values()]), percent)
+    first = [_first_tokens(*s, percent, 0) for s in unique.values()]
+    tokens, owner = np.concatenate(first), np.repeat(np.arange(len(first)), [len(f) for f in first])
+    part = (tokens % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    tokens, owner, part = tokens[order], owner[order], part[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        having, counts = np.unique(owner[a:b], return_counts=True)
+        yield {"part": int(part[a]), "keys": keys[having].tobytes(), "bands": bands[having].tobytes(),
+               "counts": counts.astype(np.int32).tobytes(),
+               "tokens": tokens[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES].tobytes()}
+
+
+def _meeting(part: pa.Table) -> pa.Table:
+    """Sets of one part that share a token within a window of two bands, each with the smallest set that has it.
+
+    Every set stands in two windows. A window's upper band is left to the next window if no set of
+    the lower one has the token.
+    """
+    read = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
+    counts = read("counts", np.int32)
+    keys, bands = np.repeat(read("keys", np.int64), counts), np.repeat(read("bands", np.int32), counts)
+    tokens = np.zeros((len(keys), 8), np.uint8)
+    tokens[:, :_TOKEN_BYTES] = read("tokens", np.uint8).reshape(-1, _TOKEN_BYTES)
+    tokens = tokens.view("<u8").ravel()
+    order = np.argsort(tokens)
+    same = np.diff(tokens[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)]
+    keys, bands, tokens = (np.concatenate([x[order]] * 2) for x in (keys, bands, tokens))
+    windows = bands - np.repeat(np.array([0, 1], np.int32), len(order))
+    order = np.lexsort((keys, windows, tokens))
+    keys, bands, tokens, windows = keys[order], bands[order], tokens[order], windows[order]
+    begins = np.flatnonzero(np.append(True, (np.diff(tokens) != 0) | (np.diff(windows) != 0))[:len(keys)])
+    sizes = np.diff(begins, append=len(keys))
+    lowest = np.repeat(np.minimum.reduceat(bands, begins) if len(begins) else bands, sizes)
+    least = np.repeat(keys[begins], sizes)
+    useful = (keys != least) & (lowest == windows)
+    return pa.table({"set_key": keys[useful], "least": least[useful], "window": windows[useful]}).group_by(
+        ["set_key", "least", "window"]).aggregate([])
+
+
+def _perhaps_among(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that every id of the one column ``ids`` passes and few others do, so that most rows needn't be exchanged."""
+    size = 1 << max(15, (16 * ids.count()).bit_length())
+    place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(size)) + 1
+    at = place(ids[ids.columns[0]])
+    found = ids.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toArrow()
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for bucket, own in zip(found.column("bucket").to_pylist(), found.column("bits").to_pylist(), strict=True):
+        bits[bucket - 1] = np.frombuffer(own, np.uint8)
+    bits = bits.ravel()
+
+    def known(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda c: F.arrow_udf(known, "boolean")(place(c))
+
+
 def _shingler(docs: DataFrame, words: int) -> Shingler:
     """A shingler that knows the most frequent words of all documents."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,33 +278,31 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [*shingler.sets(batch.column(1))]
-            first = [_first_tokens(*s, percent, 0).view(np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, first)]).astype(np.int32)
+            sizes = np.array([len(s) for s, _ in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s, _ in sets], pa.int64()),
-                 pa.array([_set_key(s) if len(s) else None for s, _ in sets], pa.int64()),
-                 pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *first]))],
-                names=["id", "n_shingles", "set_key", "tokens"])
-
-    described = materialize(texts.mapInArrow(describe, "id long, n_shingles long, set_key long, tokens array<long>"))
-    # Sets can only be linked if they lie in the same or in neighbouring bands of size. So every set
-    # stands in two windows of two bands each, and groups form within a window. A pair of the
-    # window's upper band is left to the next window.
-    band = F.floor(F.log("n_shingles") / (1.001 * max(math.log(100 / percent), 1e-6))).cast("int")
-    windows = F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("window")
-    postings = described.select("set_key", band.alias("band"), F.explode("tokens").alias("token"))
-    shared = (postings.groupBy("token").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
-              .where("least < most").select("token"))
-    near = materialize(postings.join(shared.hint("shuffle_hash"), "token").select("token", "set_key", "band", windows))
-    hubs = (near.groupBy("token", "window").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"),
-                                                F.min("band").alias("lowest"))
-            .where("least < most and lowest = window").select("token", "window", "least"))
-    groups = connected_components(near.join(hubs, ["token", "window"]).where("set_key <> least").select(
+                [batch.column(0), pa.array(sizes), pa.array([_set_key(s) if len(s) else None for s, _ in sets], pa.int64()),
+                 pa.array(_bands(sizes, percent))], names=["id", "n_shingles", "set_key", "band"])
+
+    described = materialize(texts.mapInArrow(describe, "id long, n_shingles long, set_key long, band int"))
+    tokens = described.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
+    parts = 1 + int(tokens) // PART_TOKENS
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if rows := [*_dealt([*shingler.sets(batch.column(0))], percent, parts)]:
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                    [("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "bands", "counts", "tokens"))]))
+
+    # The texts are cut up once more here, as storing all tokens would take far more disk than time.
+    meeting = (texts.select("_text").mapInArrow(deal, "part int, keys binary, bands binary, counts binary, tokens binary")
+               .groupBy("part").applyInArrow(_meeting, "set_key long, least long, window int"))
+    groups = connected_components(meeting.select(
         F.xxhash64("set_key", "window").alias("u"), F.xxhash64("least", "window").alias("v")))
 
     # Groups are cut into blocks, and each pair of blocks makes a cell. Small groups share cells.
     copies = described.where("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max(band).alias("band"))
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("band").alias("band"))
+    windows = F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("window")
     placed = materialize(copies.select("*", windows).withColumn("node", F.xxhash64("set_key", "window")).join(groups, "node")
                          .select("set_key", "root", "first_id", "copies", (F.col("band") == F.col("window")).alias("low")))
     sizes = materialize(placed.groupBy("root").agg(F.count(F.lit(1)).alias("size")))
@@ -264,7 +339,8 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
             out += [(keys[i], keys[label[i]], int(links[i])) for i in np.flatnonzero(links)]
         return pa.table({c: pa.array([o[i] for o in out], pa.int64()) for i, c in enumerate(("u", "v", "links"))})
 
-    links = materialize(members.join(texts, F.col("first_id") == F.col("_id")).select(
+    needed = _perhaps_among(placed.select("first_id").distinct())
+    links = materialize(members.join(texts.where(needed(F.col("_id"))), F.col("first_id") == F.col("_id")).select(
         "cell", "root", "low", "set_key", "copies", "block", "across", "_text")
         .groupBy("cell").applyInArrow(compare, "u long, v long, links long"))
     components = connected_components(links.select("u", "v"))
@@ -285,5 +361,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     Rows without an id stay, and so do all rows that repeat the id that stays.
     """
     groups = find_groups(docs, id_col=id_col, **options)
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(others, docs[id_col] == others["_copy"], "left_anti")
+    others = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct())
+    doubtful = _perhaps_among(others)(docs[id_col])
+    return docs.where(~doubtful).unionAll(docs.where(doubtful).join(others, docs[id_col] == others["_copy"], "left_anti"))

@@ -72,3 +72,18 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     out = connected_components(spark.createDataFrame(edges, "u long, v long")).collect()
     assert {r["node"]: r["root"] for r in out} == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)}
+
+
+def test_only_rows_of_documents_are_stored(spark, monkeypatch):
+    # Made-up texts: each shares most of its words with the next, so many documents have the same shingles.
+    docs = [(i, " ".join(f"w{n}" for n in range(i, i + 200))) for i in range(40)]
+    stored = []
+
+    def counted(df, keep=jaccard_join.materialize):
+        stored.append(keep(df))
+        return stored[-1]
+
+    monkeypatch.setattr(jaccard_join, "materialize", counted)
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame([*docs, (None, docs[0][1])], "doc_id long, text string"))
+    assert {r["doc_id"] for r in kept.collect()} == {0, None}
+    assert max(df.count() for df in stored) <= 2 * len(docs)
