@@ -42,9 +42,10 @@ def _evidence(counts: list[np.ndarray], labels: np.ndarray, terms: int) -> np.nd
     return (having[1] / sizes[1] - having[0] / sizes[0]) ** 2 / np.maximum(spread, 1e-12)
 
 
-def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The values in all the given ranges, one range after the other."""
-    return np.concatenate([values[:0], *(values[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True))])
+def _within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in all the given ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class ExampleIndex:
@@ -120,9 +121,10 @@ class ExampleIndex:
             return []
         row = self.row[terms]
         rare = row < 0
-        starts, ends = self.lists[terms[rare]], self.lists[terms[rare] + 1]
-        cosines = np.bincount(_joined(self.having, starts, ends),
-                              _joined(self.strength, starts, ends) * np.repeat(weights[rare], ends - starts),
+        starts = self.lists[terms[rare]]
+        sizes = self.lists[terms[rare] + 1] - starts
+        at = _within(starts, sizes)
+        cosines = np.bincount(self.having[at], self.strength[at] * np.repeat(weights[rare], sizes),
                               self.most.shape[1] * _BLOCK).reshape(-1, _BLOCK)
         rows, asked = row[~rare], weights[~rare].astype(np.float32)
         could = asked * self.peak[rows]
@@ -195,13 +197,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), batch.column(1).cast(pa.int32()),
                  pa.array([list(f) for f in found], pa.list_(pa.string())),
-                 pa.array([list(f.values()) for f in found], pa.list_(pa.float64()))],
+                 pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))],
                 names=["id", "label", "words", "counts"])
 
-    rows = sample.mapInArrow(words, "id long, label int, words array<string>, counts array<double>").toArrow()
+    rows = sample.mapInArrow(words, "id long, label int, words array<string>, counts array<int>").toArrow()
     number: dict[str, int] = {}
     learned = [(doc, label, {number.setdefault(w, len(number)): n for w, n in zip(own, counts, strict=True)})
-               for doc, label, own, counts in zip(*(c.to_pylist() for c in rows.columns), strict=True)]
+               for part in rows.to_batches(max_chunksize=100)
+               for doc, label, own, counts in zip(*(c.to_pylist() for c in part.columns), strict=True)]
+    del rows
     if not learned:
         return ExampleIndex({}, [])
 
