@@ -1,6 +1,6 @@
 """Ride pickups close to licensed businesses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions import strip_text
@@ -22,6 +22,36 @@ def located_businesses(raw: DataFrame) -> DataFrame:
         "industry", "start_date", "end_date", "_at.lat", "_at.lon")
 
 
+def _cell(millionths: str, reach: int) -> Column:
+    return F.floor(F.col(millionths) / F.lit(reach))
+
+
+def reached_cells(businesses: DataFrame, first: Column, last: Column, reach: int = REACH) -> DataFrame:
+    """What the businesses of each industry reach of the cells around them, from ``first`` to ``last``.
+
+    A business reaches all of its own cell, and of a neighbouring one the side towards itself: the
+    places whose ``up * lat`` and ``right * lon`` are at most ``top`` and ``side``. Where another business
+    of the industry reaches as much for as long, only one is kept, so that a crowd counts as a few.
+    """
+    around = lambda c: F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)])).alias(c)
+    dated = businesses.where("start_date is not null and end_date is not null")
+    places = dated.select("industry", F.greatest("start_date", first).alias("start_date"), F.least("end_date", last).alias("end_date"),
+                          _millionths(F.col("lat")).alias("lat"), _millionths(F.col("lon")).alias("lon")).where(
+        "start_date <= end_date and lat is not null and lon is not null").distinct()
+    cells = (places.select("*", around("up")).select("*", around("right"))
+             .groupBy("industry", (_cell("lat", reach) + F.col("up")).alias("row"), (_cell("lon", reach) + F.col("right")).alias("col"),
+                      "up", "right", "start_date", "end_date", (F.col("up") * F.col("lat") + reach).alias("top"))
+             .agg(F.max(F.col("right") * F.col("lon") + reach).alias("side")))
+    before = lambda keys, *order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    cell = ["industry", "row", "col"]
+    whole = (F.col("up") == 0) & (F.col("right") == 0)
+    further = before([*cell, "up", "right", "start_date", "end_date"], F.desc("top"))
+    longer = before(cell, "start_date", F.desc("end_date"), F.desc(whole))
+    return (cells.withColumn("_best", F.max("side").over(further)).where("_best is null or side > _best")
+            .withColumn("_until", F.max(F.when(whole, F.col("end_date"))).over(longer)).where("_until is null or end_date > _until")
+            .drop("_best", "_until"))
+
+
 def rides_near_industries(businesses: DataFrame, rides: DataFrame, reach: int = REACH) -> DataFrame:
     """Businesses and nearby rides of each industry: industry, businesses, rides, ride_share.
 
@@ -31,14 +61,12 @@ def rides_near_industries(businesses: DataFrame, rides: DataFrame, reach: int =
     """
     spots = rides.groupBy(F.to_date("pickup_ts").alias("day"), _millionths(F.col("lat")).alias("lat"),
                           _millionths(F.col("lon")).alias("lon")).agg(F.count(F.lit(1)).alias("n"))
-    cell = lambda c: F.floor(F.col(c) / F.lit(reach))
-    around = lambda c: F.explode(F.sequence(cell(c) - 1, cell(c) + 1))
-    places = businesses.select("industry", "start_date", "end_date", _millionths(F.col("lat")).alias("at_lat"),
-                               _millionths(F.col("lon")).alias("at_lon")).distinct()
-    places = places.select("*", around("at_lat").alias("row")).select("*", around("at_lon").alias("col"))
-    near = (spots.select("*", cell("lat").alias("row"), cell("lon").alias("col")).join(places, ["row", "col"])
+    day = F.to_date("pickup_ts")
+    period = rides.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    reached = reached_cells(businesses, period["first"], period["last"], reach)
+    near = (spots.select("*", _cell("lat", reach).alias("row"), _cell("lon", reach).alias("col")).join(reached, ["row", "col"])
             .where(F.col("day").between(F.col("start_date"), F.col("end_date"))
-                   & (F.abs(F.col("lat") - F.col("at_lat")) <= reach) & (F.abs(F.col("lon") - F.col("at_lon")) <= reach))
+                   & (F.col("up") * F.col("lat") <= F.col("top")) & (F.col("right") * F.col("lon") <= F.col("side")))
             .select("industry", "day", "lat", "lon", "n").distinct())
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     counted = businesses.select("industry", one.alias("businesses"), none.alias("rides")).unionAll(
