@@ -1,7 +1,8 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
 If two sets are similar enough, they share a token among the first few of each under *any* order
-of all tokens. Documents are first grouped by what they share under one order. Within a group, a
+of all tokens, and few other tokens come before the first that they share. Documents are first
+grouped by what they share so early under one order. Within a group, a
 pair is compared only if it passes the same test under every further order too. All orders begin
 with the shingles that hold a rare word, so neither common phrases nor lines that many documents
 share bring documents together.
@@ -31,7 +32,9 @@ FREQUENT_WORDS = 1_000_000
 #: So many tokens, at most, are looked through at a time for those that several sets have.
 PART_TOKENS = 2_000_000
 #: Tokens are told apart by so many of their 8 bytes while groups form. Two that look alike only make a group larger.
-_TOKEN_BYTES = 6
+_TOKEN_BYTES = 5
+#: So many texts are cut up at a time, as their shingles take more memory than they do.
+_TEXTS = 1000
 _IN_BATCH = 2
 _RUN_BYTES = 1 << 17
 _COLUMNS = 4096
@@ -119,13 +122,31 @@ class Shingler:
                     yield one, np.zeros(len(one), np.uint64)
 
 
+def _few_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS):
+            yield batch.slice(start, _TEXTS)
+
+
 def _first_tokens(tokens: np.ndarray, ranks: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """The tokens of a set one of which any set with ``percent`` similarity must share under this order."""
+    """The tokens of a set one of which any set with ``percent`` similarity must share under this order, in this order."""
     count = len(tokens) + percent * len(tokens) // -100 + 1
-    if count >= len(tokens):
-        return tokens
     place = (ranks << np.uint64(40)) | (_mixed(tokens, order + 1) >> np.uint64(24))
-    return tokens[np.argpartition(place, count - 1)[:count]]
+    first = np.argpartition(place, count - 1)[:count] if count < len(tokens) else np.arange(len(tokens))
+    return tokens[first[np.argsort(place[first])]]
+
+
+def _lateness(count: int, size: int, percent: int) -> np.ndarray:
+    """How late each of the first ``count`` tokens of a set comes, rounded down.
+
+    All tokens before the first that two sets share are missing in the other set. Sets of a and b
+    tokens with ``percent`` similarity differ in at most (100 - percent) / (100 + percent) * (a + b).
+    So the latenesses of the first token that they share add up to 0 at most.
+    """
+    late = np.arange(count) - (100 - percent) / (100 + percent) * size
+    with np.errstate(over="ignore"):  # beyond the range of the type nothing is ruled out
+        return np.nextafter(late.astype(np.float16), np.float16(-np.inf))
 
 
 def _set_key(tokens: np.ndarray) -> int:
@@ -183,24 +204,27 @@ def _dealt(sets: list[tuple[np.ndarray, np.ndarray]], percent: int, parts: int)
     if not unique:
         return
     keys = np.fromiter(unique, np.int64, len(unique))
-    bands = _bands(np.array([len(tokens) for tokens, _ in unique.values()]), percent)
+    sizes = [len(tokens) for tokens, _ in unique.values()]
+    bands = _bands(np.array(sizes), percent)
     first = [_first_tokens(*s, percent, 0) for s in unique.values()]
     tokens, owner = np.concatenate(first), np.repeat(np.arange(len(first)), [len(f) for f in first])
+    late = np.concatenate([_lateness(len(f), size, percent) for f, size in zip(first, sizes, strict=True)])
     part = (tokens % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
-    tokens, owner, part = tokens[order], owner[order], part[order]
+    tokens, owner, late, part = tokens[order], owner[order], late[order], part[order]
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
         having, counts = np.unique(owner[a:b], return_counts=True)
         yield {"part": int(part[a]), "keys": keys[having].tobytes(), "bands": bands[having].tobytes(),
-               "counts": counts.astype(np.int32).tobytes(),
+               "counts": counts.astype(np.int32).tobytes(), "late": late[a:b].tobytes(),
                "tokens": tokens[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES].tobytes()}
 
 
 def _meeting(part: pa.Table) -> pa.Table:
-    """Sets of one part that share a token within a window of two bands, each with the smallest set that has it.
+    """Sets of one part that share a token within a window of two bands, each with the set that has it earliest.
 
-    Every set stands in two windows. A window's upper band is left to the next window if no set of
+    A token that comes too late even for that set is too late for all others, and brings none of
+    them together. Every set stands in two windows. A window's upper band is left to the next window if no set of
     the lower one has the token.
     """
     read = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
@@ -208,21 +232,21 @@ def _meeting(part: pa.Table) -> pa.Table:
     keys, bands = np.repeat(read("keys", np.int64), counts), np.repeat(read("bands", np.int32), counts)
     tokens = np.zeros((len(keys), 8), np.uint8)
     tokens[:, :_TOKEN_BYTES] = read("tokens", np.uint8).reshape(-1, _TOKEN_BYTES)
-    tokens = tokens.view("<u8").ravel()
+    tokens, late = tokens.view("<u8").ravel(), read("late", np.float16)
     order = np.argsort(tokens)
     same = np.diff(tokens[order]) == 0
     order = order[np.append(same, False) | np.append(False, same)]
-    keys, bands, tokens = (np.concatenate([x[order]] * 2) for x in (keys, bands, tokens))
+    keys, bands, tokens, late = (np.concatenate([x[order]] * 2) for x in (keys, bands, tokens, late.astype(np.float32)))
     windows = bands - np.repeat(np.array([0, 1], np.int32), len(order))
-    order = np.lexsort((keys, windows, tokens))
-    keys, bands, tokens, windows = keys[order], bands[order], tokens[order], windows[order]
+    order = np.lexsort((keys, late, windows, tokens))
+    keys, bands, tokens, windows, late = keys[order], bands[order], tokens[order], windows[order], late[order]
     begins = np.flatnonzero(np.append(True, (np.diff(tokens) != 0) | (np.diff(windows) != 0))[:len(keys)])
     sizes = np.diff(begins, append=len(keys))
     lowest = np.repeat(np.minimum.reduceat(bands, begins) if len(begins) else bands, sizes)
-    least = np.repeat(keys[begins], sizes)
-    useful = (keys != least) & (lowest == windows)
-    return pa.table({"set_key": keys[useful], "least": least[useful], "window": windows[useful]}).group_by(
-        ["set_key", "least", "window"]).aggregate([])
+    earliest = np.repeat(keys[begins], sizes)
+    useful = (keys != earliest) & (lowest == windows) & (late + np.repeat(late[begins], sizes) <= 0)
+    return pa.table({"set_key": keys[useful], "earliest": earliest[useful], "window": windows[useful]}).group_by(
+        ["set_key", "earliest", "window"]).aggregate([])
 
 
 def _perhaps_among(ids: DataFrame) -> Callable[[Column], Column]:
@@ -248,8 +272,11 @@ def _shingler(docs: DataFrame, words: int) -> Shingler:
     """A shingler that knows the most frequent words of all documents."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [_word_hashes(data, starts)[0] for _, _, data, starts in byte_runs(batch.column(0), _RUN_BYTES)]
-            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+            counted = [np.unique(np.concatenate([np.zeros(0, np.uint64), *(
+                _word_hashes(data, starts)[0] for _, _, data, starts in byte_runs(few.column(0), _RUN_BYTES))]),
+                return_counts=True) for few in _few_texts([batch])]
+            found, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in counted)]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([np.zeros(0), *(c for _, c in counted)]), len(found))
             often = n >= _IN_BATCH
             yield pa.RecordBatch.from_pydict({"word": found[often].view(np.int64), "n": n[often].astype(np.int64)})
 
@@ -276,7 +303,7 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     shingler = _shingler(texts, words)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             sets = [*shingler.sets(batch.column(1))]
             sizes = np.array([len(s) for s, _ in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -288,16 +315,16 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERC
     parts = 1 + int(tokens) // PART_TOKENS
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             if rows := [*_dealt([*shingler.sets(batch.column(0))], percent, parts)]:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                    [("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "bands", "counts", "tokens"))]))
+                    [("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "bands", "counts", "late", "tokens"))]))
 
     # The texts are cut up once more here, as storing all tokens would take far more disk than time.
-    meeting = (texts.select("_text").mapInArrow(deal, "part int, keys binary, bands binary, counts binary, tokens binary")
-               .groupBy("part").applyInArrow(_meeting, "set_key long, least long, window int"))
+    meeting = (texts.select("_text").mapInArrow(deal, "part int, keys binary, bands binary, counts binary, late binary, tokens binary")
+               .groupBy("part").applyInArrow(_meeting, "set_key long, earliest long, window int"))
     groups = connected_components(meeting.select(
-        F.xxhash64("set_key", "window").alias("u"), F.xxhash64("least", "window").alias("v")))
+        F.xxhash64("set_key", "window").alias("u"), F.xxhash64("earliest", "window").alias("v")))
 
     # Groups are cut into blocks, and each pair of blocks makes a cell. Small groups share cells.
     copies = described.where("set_key is not null").groupBy("set_key").agg(

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from citypulse.llm import jaccard_join
@@ -56,6 +58,14 @@ def test_agrees_with_comparing_all_pairs(spark, monkeypatch, words, percent, blo
     assert found(spark, docs, words=words, percent=percent) == expected(docs, words, percent)
 
 
+@pytest.mark.parametrize(("place", "met"), [(0, 1), (10, 1), (20, 0)])
+def test_sets_meet_only_where_similar_ones_can(place, met):
+    ranks = np.arange(100, dtype=np.uint64)
+    sets = [(np.where(ranks == place, 7, first + ranks).astype(np.uint64), ranks) for first in (1000, 2000)]
+    dealt = pa.Table.from_pylist([*jaccard_join._dealt(sets, 80, 1)])
+    assert len(jaccard_join._meeting(dealt)) == met
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(100))
     docs = [(9, text), (4, text + " more"), (5, "something else entirely, of course"), (None, text), (6, None), (7, None)]
