@@ -28,6 +28,18 @@ _BOUNDED = 0.1
 _WORDS = re.compile(r"[^\W\d_]+")
 
 Vector = tuple[np.ndarray, np.ndarray]
+#: How often terms occur in a text, by their number, or as one array of numbers and one of how often.
+Counts = dict[int, float] | tuple[np.ndarray, np.ndarray]
+
+
+def _arrays(counts: Counts) -> tuple[np.ndarray, np.ndarray]:
+    if isinstance(counts, tuple):
+        return counts
+    return np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), float, len(counts))
+
+
+def _numbers(terms: pa.Array) -> dict[str, int]:
+    return {t: i for i, t in enumerate(terms.to_pylist())}
 
 
 def _evidence(counts: list[np.ndarray], labels: np.ndarray, terms: int) -> np.ndarray:
@@ -51,11 +63,11 @@ def _within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class ExampleIndex:
     """Labelled examples as unit vectors of terms, in blocks that know their largest weights."""
 
-    def __init__(self, terms: dict[str, float], examples: list[tuple[int, float, int, dict[int, float]]]):
+    def __init__(self, terms: dict[str, float], examples: list[tuple[int, float, int, Counts]]):
         """``terms``: inverse document frequencies. ``examples``: id, weight of its class, label, term counts."""
         self.idf = np.array(list(terms.values()), float)
         self.number = {t: i for i, t in enumerate(terms)}
-        known = [np.fromiter(counts, np.int64, len(counts)) for *_, counts in examples]
+        known = [_arrays(counts)[0] for *_, counts in examples]
         self.weights = self.idf * _evidence(known, np.array([e[2] for e in examples], int), len(terms))
         vectors = [(self.vector(counts), key, share, label) for key, share, label, counts in examples]
         empty = [(share, label) for v, _, share, label in vectors if not len(v[0])]
@@ -92,10 +104,17 @@ class ExampleIndex:
         total = sum(share for share, _ in found)
         return (sum(share * label for share, label in found) + prior) / (total + 1)
 
-    def vector(self, counts: dict[int, float]) -> Vector:
+    def __getstate__(self) -> dict:
+        # As one Arrow array the words take a fraction of the memory that pickling each of them does.
+        return vars(self) | {"number": pa.array([*self.number], pa.string())}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, number=_numbers(state["number"]))
+
+    def vector(self, counts: Counts) -> Vector:
         """Unit vector of term counts: the terms that weigh anything, and their weights."""
-        terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[terms]
+        terms, often = _arrays(counts)
+        weights = (1 + np.log(often)) * self.weights[terms]
         told = weights > 0
         return terms[told], weights[told] / np.sqrt((weights * weights).sum() or 1)
 
@@ -201,15 +220,20 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                 names=["id", "label", "words", "counts"])
 
     rows = sample.mapInArrow(words, "id long, label int, words array<string>, counts array<int>").toArrow()
-    number: dict[str, int] = {}
-    learned = [(doc, label, {number.setdefault(w, len(number)): n for w, n in zip(own, counts, strict=True)})
-               for part in rows.to_batches(max_chunksize=100)
-               for doc, label, own, counts in zip(*(c.to_pylist() for c in part.columns), strict=True)]
+    # Terms are numbered within Arrow, as a dict of counts for every text would take many times the memory.
+    ids, classes, own, often = (c.combine_chunks() for c in rows.columns)
     del rows
-    if not learned:
+    if not len(ids):
         return ExampleIndex({}, [])
+    cuts = own.offsets.to_numpy()[1:-1] - own.offsets[0].as_py()
+    numbered, often = own.flatten().dictionary_encode(), often.flatten().to_numpy().astype(float)
+    terms = numbered.dictionary
+    learned = [*zip(ids.to_pylist(), classes.to_pylist(), zip(
+        np.split(numbered.indices.to_numpy(), cuts), np.split(often, cuts), strict=True), strict=True)]
+    del own, often, numbered
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = _numbers(terms)
         having = np.zeros(len(number) + 1, np.int64)  # the last one counts documents
         for batch in batches:
             for text in batch.column(0):
@@ -220,13 +244,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     counted = (docs.where(F.col("_text").isNotNull()).select("_text").mapInArrow(frequencies, "term int, n long")
                .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
-    having = np.ones(len(number) + 1)
+    having = np.ones(len(terms) + 1)
     having[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
     idf = 1 + np.log(having[-1] / having[:-1])
     taught = Counter(label for _, label, _ in learned)
     weight = {c: sizes[c] / taught[c] for c in taught}
     least = min(weight.values())
-    return ExampleIndex(dict(zip(number, idf.tolist(), strict=True)), [
+    return ExampleIndex(dict(zip(terms.to_pylist(), idf.tolist(), strict=True)), [
         (doc, weight[label] / least, label, counts) for doc, label, counts in sorted(learned, key=lambda e: e[:2])])
 
 

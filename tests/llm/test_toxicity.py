@@ -1,8 +1,10 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from citypulse.llm import toxicity
@@ -86,3 +88,20 @@ def test_nothing_to_learn_or_score(spark, made_up):
     index = fit(docs.drop("toxic"), labels.limit(0))
     assert {r["toxicity"] for r in score_documents(docs, index).collect()} == {0.0}
     assert score_documents(docs.limit(0), index).collect() == []
+
+
+def test_learning_takes_little_memory_for_each_text(spark):
+    # Made-up texts of 3000 words each; the words themselves are few, so the texts' counts take the memory.
+    texts = spark.range(800).selectExpr(
+        "id as doc_id", "cast(id % 2 as int) as toxic",
+        "concat_ws(' ', transform(sequence(1, 3000), i -> translate(cast(1000 + (i + id) % 4000 as string), '0123456789', 'abcdefghij'))) as text")
+    tracemalloc.start()
+    try:
+        index = fit(texts, texts)
+        taken = tracemalloc.get_traced_memory()[1]
+        sent = cloudpickle.loads(cloudpickle.dumps(index))
+    finally:
+        tracemalloc.stop()
+    assert taken < 800 * 3000 * 45
+    text = texts.where("doc_id = 7").first()["text"]
+    assert sent.number == index.number and sent.score(text) == index.score(text)
