@@ -68,6 +68,7 @@ def run_cleaning(spark: SparkSession, raw_base: str, out: str, with_address_map:
     i = Inputs(spark, raw_base, tables)
     for name, (_, attr) in CLEANED.items():
         write_table(getattr(i, attr), f"{out}/{name}")
+        setattr(i, attr, spark.read.parquet(f"{out}/{name}"))  # so that later tables don't clean it again
     write_table(cleaning.taxi_rejects(i.raw("taxi_trips")), f"{out}/taxi_rejects")
     if with_address_map:
         write_table(i.address_zip_map, f"{out}/address_zip")
@@ -118,9 +119,11 @@ def run_analysis(spark: SparkSession, raw_base: str, clean_dir: str, out: str) -
     Each aggregate is also exported as one sorted, headered CSV file. Returns (output, rows).
     """
     i = Inputs(spark, raw_base, cleaned=cleaned_tables(spark, clean_dir))
+    write_table(i.rides_with_zips, f"{out}/enrich_rides_with_zips", ("provider",))
+    # Both counts below need the rides in their ZIPs, which are found by testing every ride against the areas.
+    i.rides_with_zips = spark.read.schema(i.rides_with_zips.schema).parquet(f"{out}/enrich_rides_with_zips")
     tables = {
         "enrich_trips_with_zips": (i.trips_with_zips, ()),
-        "enrich_rides_with_zips": (i.rides_with_zips, ("provider",)),
         "enrich_permits_with_zips": (i.permits_with_zips, ()),
         "pickups_vs_active_licences": (i.pickups_vs_active_licences, ()),
         "airport_pickups_daily": (i.airport_pickups_daily, ()),

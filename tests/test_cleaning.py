@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from citypulse.constants import TAXI_TIME_FORMATS
+from citypulse.functions import parse_wallclock
 from citypulse.operators import cleaning
 from citypulse.plans import catalog
 from citypulse.schemas import FLIGHTS_RAW, LICENCES_RAW, LYFT_RAW, PERMITS_RAW, TAXI_RAW, UBER_RAW
@@ -53,6 +55,16 @@ def test_wall_clock_kept_in_any_session_zone(spark):
     assert row.dropoff_ts == dt.datetime(2018, 3, 11, 2, 45)
 
 
+def test_plain_times_are_read_strictly(spark):
+    good = ["2018-03-11 02:30:00", "2016-02-29 00:00:00", "2019-12-31 23:59:59"]
+    bad = ["2018-02-29 10:00:00", "2018-13-01 10:00:00", "2018-00-10 10:00:00", "2018-01-01 24:00:00", "2018-01-01 10:60:00",
+           "2018-01-01 10:00:60", "2018-01-01 10:00:00\n", " 2018-01-01 10:00:00", "2018-01-01 10:00:00 ", "2018-01-01T10:00:00",
+           "2018-1-1 10:00:00", "2018-01-01 10:00", "2018-01-01 10:00:00Z", "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(
+        "t", parse_wallclock(F.col("t"), TAXI_TIME_FORMATS).alias("ts")).collect()
+    assert {r["t"]: str(r["ts"]) for r in rows if r["ts"] is not None} == {t: t for t in good}
+
+
 def test_rides(spark):
     uber = spark.createDataFrame([
         ('"4/1/2014 0:11:00"', "40.75", "-73.99", '"B001"'),

@@ -46,6 +46,18 @@ def test_lookups_read_stored_tables_only(spark, small):
     assert files and not any(f"/{small.strip('/')}/" in f for f in files)
 
 
+def test_stages_clean_and_place_rides_once(spark, small, scratch, monkeypatch):
+    read = {}
+    write = stages.write_table
+    monkeypatch.setattr(stages, "write_table", lambda df, path, *a: (
+        read.update({path.rsplit("/", 1)[-1]: " ".join(df.inputFiles())}), write(df, path, *a)))
+    stages.run_cleaning(spark, small, f"{scratch}/clean", with_address_map=True)
+    stages.run_analysis(spark, small, f"{scratch}/clean", f"{scratch}/analysis")
+    assert "zip_areas" in read["enrich_rides_with_zips"] and "/permits.parquet" in read["permits"]
+    assert "/permits.parquet" not in read["address_zip"]
+    assert "zip_areas" not in read["counts_by_zip"] + read["counts_by_year"]
+
+
 def test_exported_files(spark, small):
     lines = stages.export_exploration_counts(spark, small).collect()
     folder = stages.exported_files(spark, small).removeprefix("file:")
